@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import MONEY, month_start, weekday_sunday_zero
-from tillbook.operators.model import v_products, v_sellers
+from tillbook.functions.sql_text import sql_cents, sql_decimal_ratio, sql_month
+from tillbook.operators.model import FACTS_CTE, v_products, v_sellers
 
 
 def _units_per_order(fact_items: DataFrame) -> DataFrame:
@@ -258,3 +259,93 @@ def order_anomalies(fact_orders: DataFrame, fact_items: DataFrame, threshold: fl
         .withColumn("diff_pct", pct)
         .orderBy(F.abs(F.col("diff")).desc(), F.col("order_id").asc_nulls_last())
     )
+
+
+# DuckDB statements over the raw tables that state what each mart returns.
+_UNITS = "units AS (SELECT order_id, sum(quantity) AS units FROM fact_items WHERE order_id IS NOT NULL GROUP BY order_id)"
+
+TOPLINE_MONTHLY_SQL = f"""{FACTS_CTE}, {_UNITS},
+r AS (SELECT {sql_month('o.order_date')} AS month, o.user_id, o.total_amount, u.units
+      FROM fact_orders o LEFT JOIN units u ON o.order_id = u.order_id),
+g AS (SELECT month, CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue, count(*) AS orders,
+             count(DISTINCT user_id) AS customers, CAST(coalesce(sum(units), 0) AS BIGINT) AS units_sold
+      FROM r GROUP BY month)
+SELECT month, revenue, orders, customers, units_sold,
+       {sql_decimal_ratio(sql_cents('revenue'), 'orders', 6, 'DECIMAL(38,6)')} AS aov
+FROM g ORDER BY month NULLS LAST"""
+
+ORDER_FACTS_SQL = f"""{FACTS_CTE}, {_UNITS}
+SELECT o.order_id, o.user_id, CAST(o.order_date AS DATE) AS order_date, o.total_amount,
+       CAST(coalesce(u.units, 0) AS INTEGER) AS items_count,
+       CAST(dayofweek(o.order_date) AS INTEGER) AS dow, CAST(hour(o.order_date) AS INTEGER) AS hour
+FROM fact_orders o LEFT JOIN units u ON o.order_id = u.order_id"""
+
+PRODUCT_UNITS_SQL = f"""{FACTS_CTE}
+SELECT p.product_id, p.product_name, p.category, p.seller_id, CAST(sum(i.quantity) AS BIGINT) AS units_sold,
+       min(CAST(o.order_date AS DATE)) AS first_sale_date, max(CAST(o.order_date AS DATE)) AS last_sale_date
+FROM fact_items i JOIN fact_orders o ON i.order_id = o.order_id
+JOIN v_products p ON p.product_id = i.product_id
+GROUP BY p.product_id, p.product_name, p.category, p.seller_id"""
+
+SELLER_UNITS_SQL = f"""{FACTS_CTE}
+SELECT s.seller_id, s.seller_name, s.location, CAST(sum(i.quantity) AS BIGINT) AS units_sold,
+       count(DISTINCT o.order_id) AS orders, count(DISTINCT o.user_id) AS customers
+FROM fact_items i JOIN fact_orders o ON i.order_id = o.order_id
+JOIN v_products p ON p.product_id = i.product_id
+JOIN v_sellers s ON s.seller_id = p.seller_id
+GROUP BY s.seller_id, s.seller_name, s.location"""
+
+# Recency is measured from this date in every stated result.
+SQL_AS_OF = "DATE '2025-08-08'"
+
+CUSTOMER_SUMMARY_SQL = f"""{FACTS_CTE},
+g AS (SELECT user_id, count(*) AS orders_count, CAST(sum(total_amount) AS DECIMAL(18,2)) AS total_spend,
+             min(CAST(order_date AS DATE)) AS first_order_date, max(CAST(order_date AS DATE)) AS last_order_date
+      FROM fact_orders GROUP BY user_id)
+SELECT user_id, orders_count, total_spend,
+       {sql_decimal_ratio(sql_cents('total_spend'), 'orders_count', 2, 'DECIMAL(18,2)')} AS avg_order_value,
+       first_order_date, last_order_date,
+       CAST(date_diff('day', last_order_date, {SQL_AS_OF}) AS INTEGER) AS recency_days
+FROM g"""
+
+COHORTS_MONTHLY_SQL = f"""{FACTS_CTE},
+pairs AS (SELECT DISTINCT user_id, {sql_month('order_date')} AS order_month FROM fact_orders WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(order_month) AS cohort_month FROM pairs GROUP BY user_id)
+SELECT c.cohort_month, p.order_month, count(*) AS users
+FROM pairs p JOIN c ON p.user_id = c.user_id
+GROUP BY c.cohort_month, p.order_month
+ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
+
+PRODUCT_EST_REVENUE_SQL = f"""{FACTS_CTE}
+SELECT p.product_id, p.product_name, p.category, CAST(sum(i.est_revenue) AS DECIMAL(18,2)) AS est_revenue
+FROM fact_items i JOIN v_products p ON p.product_id = i.product_id
+GROUP BY p.product_id, p.product_name, p.category"""
+
+DIM_DATE_DAYS_SQL = f"""{FACTS_CTE},
+b AS (SELECT min(CAST(order_date AS DATE)) AS lo, max(CAST(order_date AS DATE)) AS hi FROM fact_orders),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS dt FROM b WHERE lo IS NOT NULL)"""
+
+DIM_DATE_SQL = f"""{DIM_DATE_DAYS_SQL}
+SELECT dt, CAST(year(dt) AS INTEGER) AS year, CAST(month(dt) AS INTEGER) AS month, CAST(day(dt) AS INTEGER) AS day,
+       strftime(dt, '%Y-%m') AS yyyymm, strftime(dt, '%Y') || '-Q' || CAST(quarter(dt) AS VARCHAR) AS year_quarter,
+       CAST(quarter(dt) AS INTEGER) AS quarter, CAST(dayofweek(dt) AS INTEGER) AS dow_num,
+       strftime(dt, '%a') AS dow_name_short, rpad(dayname(dt), 9, ' ') AS dow_name_full,
+       dayofweek(dt) IN (0, 6) AS is_weekend,
+       CAST(date_trunc('month', dt) AS DATE) AS month_start, CAST(last_day(dt) AS DATE) AS month_end,
+       CAST(date_trunc('quarter', dt) AS DATE) AS quarter_start,
+       CAST(last_day(CAST(date_trunc('quarter', dt) + INTERVAL 2 MONTH AS DATE)) AS DATE) AS quarter_end
+FROM d"""
+
+ORDER_ANOMALIES_BODY_SQL = f"""{FACTS_CTE},
+est AS (SELECT order_id, sum(est_revenue) AS est FROM fact_items WHERE order_id IS NOT NULL GROUP BY order_id),
+r AS (SELECT o.order_id, o.order_date, o.total_amount, CAST(coalesce(e.est, 0) AS DECIMAL(18,2)) AS items_est_sum
+      FROM fact_orders o LEFT JOIN est e ON o.order_id = e.order_id),
+d AS (SELECT *, CAST(total_amount - items_est_sum AS DECIMAL(18,2)) AS diff FROM r),
+anomalies AS (
+  SELECT order_id, order_date, total_amount, items_est_sum, diff,
+         CASE WHEN total_amount <> 0 THEN
+           {sql_decimal_ratio(sql_cents('diff') + ' * 10000', sql_cents('total_amount'), 2, 'DECIMAL(38,2)')} END AS diff_pct
+  FROM d WHERE abs(diff) >= 50)"""
+
+ORDER_ANOMALIES_SQL = f"""{ORDER_ANOMALIES_BODY_SQL}
+SELECT * FROM anomalies ORDER BY abs(diff) DESC, order_id"""

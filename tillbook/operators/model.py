@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import MONEY, as_timestamp, money
+from tillbook.functions.sql_text import sql_money, sql_time
 
 
 def v_orders(orders: DataFrame) -> DataFrame:
@@ -97,3 +98,30 @@ def fact_items(items: DataFrame, products: DataFrame) -> DataFrame:
         price.alias("price"),
         (quantity.cast("decimal(10,0)") * price).try_cast(MONEY).alias("est_revenue"),
     )
+
+
+# DuckDB statements over the raw tables that state what each view returns.
+
+V_ORDERS_SQL = (
+    f"SELECT order_id, user_id, {sql_time('order_date')} AS order_date, "
+    f"{sql_money('total_amount')} AS total_amount FROM shop_orders"
+)
+V_ORDER_ITEMS_SQL = "SELECT order_id, product_id, try_cast(quantity AS INTEGER) AS quantity FROM order_items"
+V_PRODUCTS_SQL = (
+    f"SELECT product_id, product_name, category, {sql_money('price')} AS price, seller_id FROM products"
+)
+V_SELLERS_SQL = "SELECT seller_id, seller_name, coalesce(location, 'unknown') AS location FROM sellers"
+FACT_ORDERS_SQL = (
+    "SELECT order_id, user_id, order_date, coalesce(total_amount, CAST(0 AS DECIMAL(18,2))) AS total_amount "
+    f"FROM ({V_ORDERS_SQL})"
+)
+FACT_ITEMS_SQL = f"""SELECT i.order_id, i.product_id, coalesce(i.quantity, 0) AS quantity,
+  coalesce(p.price, CAST(0 AS DECIMAL(18,2))) AS price,
+  CAST(coalesce(i.quantity, 0) * coalesce(p.price, 0) AS DECIMAL(18,2)) AS est_revenue
+FROM ({V_ORDER_ITEMS_SQL}) i JOIN ({V_PRODUCTS_SQL}) p ON i.product_id = p.product_id"""
+
+# Common prefix that defines the facts and views as CTEs.
+FACTS_CTE = (
+    f"WITH fact_orders AS ({FACT_ORDERS_SQL}), fact_items AS ({FACT_ITEMS_SQL}), "
+    f"v_products AS ({V_PRODUCTS_SQL}), v_sellers AS ({V_SELLERS_SQL})"
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.ranking import global_row_number, tile_of_rank
+from tillbook.operators.marts import CUSTOMER_SUMMARY_SQL
 
 # Segment labels, first matching rule wins (see rfm_segments).
 SEGMENT_LABELS = (
@@ -71,3 +72,22 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
     return scores.select(
         "*", (r + f + m).cast("int").alias("rfm_total"), label.alias("rfm_segment")
     )
+
+
+# DuckDB statements over the raw tables that state the scores and segments.
+RFM_SCORES_SQL = f"""WITH cs AS ({CUSTOMER_SUMMARY_SQL})
+SELECT user_id, recency_days AS recency, CAST(orders_count AS INTEGER) AS frequency, total_spend AS monetary,
+  CAST(ntile(5) OVER (ORDER BY recency_days ASC NULLS LAST, user_id ASC NULLS LAST) AS INTEGER) AS r_score,
+  CAST(ntile(5) OVER (ORDER BY orders_count DESC, user_id ASC NULLS LAST) AS INTEGER) AS f_score,
+  CAST(ntile(5) OVER (ORDER BY total_spend DESC, user_id ASC NULLS LAST) AS INTEGER) AS m_score
+FROM cs"""
+
+RFM_SEGMENTS_SQL = f"""WITH s AS ({RFM_SCORES_SQL})
+SELECT *, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_total,
+  CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+       WHEN r_score >= 4 AND f_score >= 3 THEN 'Loyal'
+       WHEN r_score >= 3 AND m_score >= 4 THEN 'Big Spenders'
+       WHEN r_score >= 3 AND f_score >= 3 THEN 'Potential Loyalist'
+       WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'At Risk'
+       ELSE 'Regular' END AS rfm_segment
+FROM s"""

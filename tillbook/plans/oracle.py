@@ -1,11 +1,34 @@
 """DuckDB SQL that states what each query returns, for testing the Spark jobs.
 
 The statements live next to the operators they describe; this module only
-gathers them by query name.
+gathers them by query name. They run over the raw tables registered as
+views under their own names, with the same pinned report parameters as the
+jobs in ``tillbook.plans.jobs``.
 """
 
 from __future__ import annotations
 
+from tillbook.operators import marts, model, rfm
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    return {
+        "v_orders": model.V_ORDERS_SQL,
+        "v_order_items": model.V_ORDER_ITEMS_SQL,
+        "v_products": model.V_PRODUCTS_SQL,
+        "v_sellers": model.V_SELLERS_SQL,
+        "fact_orders": model.FACT_ORDERS_SQL,
+        "fact_items": model.FACT_ITEMS_SQL,
+        "topline_monthly": marts.TOPLINE_MONTHLY_SQL,
+        "order_facts": marts.ORDER_FACTS_SQL,
+        "product_units": marts.PRODUCT_UNITS_SQL,
+        "seller_units": marts.SELLER_UNITS_SQL,
+        "customer_summary": marts.CUSTOMER_SUMMARY_SQL,
+        "cohorts_monthly": marts.COHORTS_MONTHLY_SQL,
+        "product_est_revenue": marts.PRODUCT_EST_REVENUE_SQL,
+        "dim_date": marts.DIM_DATE_SQL,
+        "order_anomalies": marts.ORDER_ANOMALIES_SQL,
+        "rfm_scores": rfm.RFM_SCORES_SQL,
+        "rfm_segments": rfm.RFM_SEGMENTS_SQL,
+        "rfm_segment_build": rfm.RFM_SEGMENTS_SQL,
+    }
