@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tillbook.functions.columns import as_timestamp, missing
+from tillbook.functions.sql_text import sql_time
+from tillbook.tables import RAW_COLUMNS
 
 
 def _sampled(df: DataFrame, sample: int | None) -> DataFrame:
@@ -253,3 +255,100 @@ def value_minimums(orders: DataFrame, items: DataFrame, products: DataFrame) ->
 def parsed_order_date_nulls(orders: DataFrame) -> Column:
     """Count of order rows whose order time is missing or unparsable."""
     return F.count_if(as_timestamp(orders, "order_date").isNull())
+
+
+# DuckDB statements over the raw tables that state each profile.
+def _sql_missing(col: str, floating: bool) -> str:
+    return f"({col} IS NULL OR isnan({col}))" if floating else f"({col} IS NULL)"
+
+
+def _sql_present_value(col: str, floating: bool) -> str:
+    return f"(CASE WHEN NOT isnan({col}) THEN {col} END)" if floating else col
+
+
+TABLE_PREVIEW_SQL = (
+    "SELECT * FROM shop_orders ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c, _ in RAW_COLUMNS["shop_orders"])
+    + " LIMIT 5"
+)
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in RAW_COLUMNS
+)
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {i + 1} AS position, "
+    f"count(*) FILTER (WHERE {_sql_missing(c, fl)}) AS nulls FROM {t}"
+    for t, cols in RAW_COLUMNS.items()
+    for i, (c, fl) in enumerate(cols)
+)
+
+UNIQUE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(DISTINCT {_sql_present_value(c, fl)}) AS distinct_values, "
+    f"count(DISTINCT {_sql_present_value(c, fl)}) = count(*) AS is_unique FROM {t}"
+    for t, cols in RAW_COLUMNS.items()
+    for c, fl in cols
+)
+
+DELIMITER_IN_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE contains(CAST({c} AS VARCHAR), ';')) AS rows_with_token, "
+    f"count(*) FILTER (WHERE contains(CAST({c} AS VARCHAR), ';')) > 0 AS has_token FROM {t}"
+    for t, cols in RAW_COLUMNS.items()
+    for c, fl in cols
+)
+
+
+def _raw_audit_row_sql(t: str, cols) -> str:
+    keys = ", ".join(f"'{c}'" for c, _ in cols)
+    values = ", ".join(f"count(*) FILTER (WHERE {_sql_missing(c, fl)})" for c, fl in cols)
+    notes = []
+    for c, fl in cols:
+        notes.append(
+            f"CASE WHEN count(DISTINCT {_sql_present_value(c, fl)}) = count(*) THEN 'Column ''{c}'' has unique values' END"
+        )
+        notes.append(
+            f"CASE WHEN count(*) FILTER (WHERE contains(CAST({c} AS VARCHAR), ';')) > 0 "
+            f"THEN 'Column ''{c}'' contains a semicolon' END"
+        )
+    return (
+        f"SELECT '{t}' AS table_name, count(*) AS rows, map([{keys}], [{values}]) AS null_counts, "
+        f"concat_ws('; ', {', '.join(notes)}) AS notes FROM {t}"
+    )
+
+
+RAW_AUDIT_REPORT_SQL = "\nUNION ALL\n".join(_raw_audit_row_sql(t, cols) for t, cols in RAW_COLUMNS.items())
+
+# Columns the cleaning rules change, and how NULLs there are counted after cleaning.
+_FILLED = {("sellers", "location"), ("products", "stock_quantity"), ("web_events", "product_id"), ("web_events", "seller_id")}
+_PARSED = {("shop_orders", "order_date"), ("sellers", "join_date"), ("users", "registration_date")}
+
+
+def _clean_null_sql(t: str, c: str, fl: bool) -> str:
+    if (t, c) in _FILLED:
+        return "0"
+    if (t, c) in _PARSED:
+        return f"count(*) FILTER (WHERE {sql_time(c)} IS NULL)"
+    return f"count(*) FILTER (WHERE {_sql_missing(c, fl)})"
+
+
+CLEAN_AUDIT_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+    f"CAST({_clean_null_sql(t, c, fl)} AS BIGINT) AS nulls FROM {t}"
+    for t, cols in RAW_COLUMNS.items()
+    for c, fl in cols
+)
+
+TOTAL_NULL_CELLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST("
+    + " + ".join(f"count(*) FILTER (WHERE {_sql_missing(c, fl)})" for c, fl in RAW_COLUMNS[t])
+    + f" AS BIGINT) AS null_cells FROM {t}"
+    for t in ("shop_orders", "order_items")
+)
+
+KEY_IS_UNIQUE_SQL = """SELECT count(*) = 0 AS is_unique, count(*) AS repeated_keys
+FROM (SELECT order_id FROM shop_orders GROUP BY order_id HAVING count(*) > 1)"""
+
+VALUE_MINIMUMS_SQL = """SELECT 'total_amount' AS measure, min(CASE WHEN NOT isnan(total_amount) THEN total_amount END) AS min_value FROM shop_orders
+UNION ALL SELECT 'quantity', CAST(min(quantity) AS DOUBLE) FROM order_items
+UNION ALL SELECT 'price', min(CASE WHEN NOT isnan(price) THEN price END) FROM products"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillbook.functions.columns import TIMESTAMP_TEXT_PATTERN, parse_timestamp_text
+from tillbook.functions.sql_text import sql_time
 
 # Substrings that mark a column as holding dates or times (case-sensitive).
 DATE_KEYWORDS = ("date", "time")
@@ -182,3 +183,53 @@ __all__ = [
     "fill_product_stock",
     "fill_seller_location",
 ]
+
+
+# DuckDB statements over the raw tables that state what each rule returns.
+DROP_MALFORMED_COLUMNS_SQL = "SELECT * FROM sellers"
+FILL_SELLER_LOCATION_SQL = (
+    "SELECT seller_id, seller_name, coalesce(location, 'unknown') AS location, rating, city, join_date FROM sellers"
+)
+FILL_PRODUCT_STOCK_SQL = (
+    "SELECT product_id, seller_id, product_name, category, price, "
+    "CAST(coalesce(stock_quantity, 0) AS BIGINT) AS stock_quantity, stock FROM products"
+)
+FILL_EVENT_KEYS_SQL = (
+    "SELECT event_id, session_id, event_type, event_timestamp, "
+    "CAST(coalesce(product_id, -1) AS BIGINT) AS product_id, CAST(coalesce(seller_id, -1) AS BIGINT) AS seller_id "
+    "FROM web_events"
+)
+COERCE_DATETIME_COLUMNS_SQL = (
+    f"SELECT order_id, user_id, {sql_time('order_date')} AS order_date, status, seller_id, total_amount FROM shop_orders"
+)
+
+_REPORT = {
+    # table: (columns after cleaning, filled-cell count expression, converted columns)
+    "shop_orders": (6, "0", ["order_date"]),
+    "order_items": (5, "0", []),
+    "products": (7, "count(*) FILTER (WHERE stock_quantity IS NULL)", []),
+    "sellers": (6, "count(*) FILTER (WHERE location IS NULL)", ["join_date"]),
+    "users": (7, "0", ["registration_date"]),
+    "web_sessions": (8, "0", []),
+    "web_events": (6, "count(*) FILTER (WHERE product_id IS NULL) + count(*) FILTER (WHERE seller_id IS NULL)", []),
+}
+
+
+def _sql_list(names) -> str:
+    return "CAST([" + ", ".join(f"'{n}'" for n in names) + "] AS VARCHAR[])"
+
+
+CLEANING_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, {cols} AS columns, {_sql_list([])} AS dropped_columns, "
+    f"CAST({filled} AS BIGINT) AS filled_cells, {_sql_list(conv)} AS converted_columns FROM {t}"
+    for t, (cols, filled, conv) in _REPORT.items()
+)
+
+CLEAN_LAYER_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, {cols} AS columns, 'written' AS status FROM {t}"
+    for t, (cols, _, _) in _REPORT.items()
+)
+
+TABLE_LAYOUT_REWRITE_SQL = (
+    f"SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM ({COERCE_DATETIME_COLUMNS_SQL})"
+)

@@ -13,6 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import MONEY, as_timestamp, month_start
+from tillbook.functions.sql_text import sql_month, sql_time
+from tillbook.operators.marts import (
+    CUSTOMER_SUMMARY_SQL,
+    ORDER_FACTS_SQL,
+    PRODUCT_UNITS_SQL,
+    SELLER_UNITS_SQL,
+    TOPLINE_MONTHLY_SQL,
+)
+from tillbook.operators.model import FACT_ORDERS_SQL
 
 
 def check_critical_nulls(orders: DataFrame) -> DataFrame:
@@ -182,3 +191,67 @@ MART_KEYS = {
     "product_est_revenue": ["product_id"],
     "dim_date": ["dt"],
 }
+
+
+# DuckDB statements over the raw tables that state each check on freshly built marts.
+CHECK_CRITICAL_NULLS_SQL = f"""WITH c AS (
+  SELECT 'orders.order_date nulls' AS "check", count(*) FILTER (WHERE {sql_time('order_date')} IS NULL) AS cnt FROM shop_orders
+  UNION ALL
+  SELECT 'orders.total_amount nulls', count(*) FILTER (WHERE total_amount IS NULL OR isnan(total_amount)) FROM shop_orders)
+SELECT "check", CAST(cnt AS BIGINT) AS cnt FROM c WHERE cnt > 0"""
+
+
+def _dups_sql(mart_sql: str, key: str, check: str) -> str:
+    return (
+        f"SELECT '{check}' AS \"check\", CAST({key} AS VARCHAR) AS key_value, count(*) AS cnt "
+        f"FROM ({mart_sql}) GROUP BY {key} HAVING count(*) > 1"
+    )
+
+
+CHECK_DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    [
+        _dups_sql(ORDER_FACTS_SQL, "order_id", "order_facts dup order_id"),
+        _dups_sql(PRODUCT_UNITS_SQL, "product_id", "product_units dup product_id"),
+        _dups_sql(SELLER_UNITS_SQL, "seller_id", "seller_units dup seller_id"),
+        _dups_sql(CUSTOMER_SUMMARY_SQL, "user_id", "customer_summary dup user_id"),
+    ]
+)
+
+CHECK_MONTHLY_REVENUE_SQL = f"""WITH t AS ({TOPLINE_MONTHLY_SQL}), fo AS ({FACT_ORDERS_SQL}),
+r AS (SELECT {sql_month('order_date')} AS month, CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue_orders
+      FROM fo WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT t.month, t.revenue AS revenue_view, r.revenue_orders, CAST(t.revenue - r.revenue_orders AS DECIMAL(18,2)) AS diff
+FROM t JOIN r ON t.month = r.month WHERE t.revenue <> r.revenue_orders ORDER BY 1"""
+
+CHECK_PRODUCT_UNITS_SQL = f"""WITH pu AS ({PRODUCT_UNITS_SQL}),
+i AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units_in_items FROM order_items GROUP BY product_id)
+SELECT pu.product_id, pu.units_sold AS units_in_view, i.units_in_items, pu.units_sold - i.units_in_items AS diff
+FROM pu JOIN i ON pu.product_id = i.product_id
+WHERE pu.units_sold IS NOT NULL AND i.units_in_items IS NOT NULL AND pu.units_sold <> i.units_in_items
+ORDER BY diff DESC, product_id"""
+
+CHECK_MONTH_COUNT_SQL = f"""WITH a AS (SELECT count(*) AS months_in_view FROM ({TOPLINE_MONTHLY_SQL})),
+b AS (SELECT count(DISTINCT {sql_month('order_date')}) AS months_in_orders FROM ({FACT_ORDERS_SQL}))
+SELECT 'topline_monthly vs fact_orders count mismatch' AS "check", months_in_view, months_in_orders
+FROM a CROSS JOIN b WHERE months_in_view <> months_in_orders"""
+
+REVENUE_CONSISTENCY_SQL = """WITH o AS (SELECT sum(CASE WHEN NOT isnan(total_amount) THEN total_amount END) AS order_revenue FROM shop_orders),
+i AS (SELECT sum(line_total * quantity) AS items_revenue, sum(line_total) AS line_total_sum FROM order_items)
+SELECT order_revenue, items_revenue, line_total_sum,
+  NOT coalesce(order_revenue IS NOT NULL AND items_revenue IS NOT NULL AND order_revenue <> 0 AND items_revenue <> 0
+               AND abs(order_revenue - items_revenue) > 0.05 * order_revenue, false) AS consistent
+FROM o CROSS JOIN i"""
+
+ENFORCE_MART_GRAIN_SQL = f"""SELECT order_id, count(*) AS cnt FROM ({ORDER_FACTS_SQL})
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
+
+QUALITY_CHECK_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"check\", count(*) AS violations FROM ({sql}) HAVING count(*) > 0"
+    for name, sql in [
+        ("check_critical_nulls", CHECK_CRITICAL_NULLS_SQL),
+        ("check_duplicate_keys", CHECK_DUPLICATE_KEYS_SQL),
+        ("check_monthly_revenue", CHECK_MONTHLY_REVENUE_SQL),
+        ("check_product_units", CHECK_PRODUCT_UNITS_SQL),
+        ("check_month_count", CHECK_MONTH_COUNT_SQL),
+    ]
+)

@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.binning import equal_width_histogram
 from tillbook.functions.columns import MONEY
+from tillbook.functions.sql_text import histogram_sql, sql_cents, sql_decimal_ratio
+from tillbook.operators.marts import (
+    DIM_DATE_SQL,
+    ORDER_ANOMALIES_BODY_SQL,
+    ORDER_FACTS_SQL,
+    PRODUCT_UNITS_SQL,
+    SELLER_UNITS_SQL,
+)
+from tillbook.operators.model import FACTS_CTE
+from tillbook.operators.rfm import RFM_SEGMENTS_SQL
 
 # Page titles of the product details page.
 PRODUCT_TITLE_PREFIX = "Product details: "
@@ -192,3 +202,71 @@ def seller_drillthrough(fact_items: DataFrame, order_facts: DataFrame, products:
     return product_lines(lines, order_facts).select(
         "product_id", "product_name", "order_id", "order_date", "user_id", "quantity", "price", "est_revenue"
     )
+
+
+# DuckDB statements over the raw tables that state each report dataset, with
+# the parameters the dashboard jobs use (product 1, customer 1, seller 1, top 10).
+REVENUE_MEASURE_SQL = f"""WITH of AS ({ORDER_FACTS_SQL}), cal AS ({DIM_DATE_SQL})
+SELECT cal.yyyymm, CAST(sum(of.total_amount) AS DECIMAL(18,2)) AS revenue
+FROM of LEFT JOIN cal ON cal.dt = of.order_date GROUP BY cal.yyyymm ORDER BY 1 NULLS LAST"""
+
+REVENUE_PREV_MONTH_SQL = f"""WITH of AS ({ORDER_FACTS_SQL}), cal AS ({DIM_DATE_SQL}),
+months AS (SELECT DISTINCT month_start AS month FROM cal),
+rev AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue
+        FROM of WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT m.month, r.revenue, p.revenue AS revenue_prev_month, CAST(r.revenue - p.revenue AS DECIMAL(18,2)) AS mom_change
+FROM months m LEFT JOIN rev r ON r.month = m.month
+LEFT JOIN rev p ON p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+ORDER BY 1"""
+
+SELECTED_PRODUCT_SQL = f"""WITH n AS (SELECT count(DISTINCT product_name) AS k, max(product_name) AS name
+                  FROM products WHERE product_id = 1 AND product_name IS NOT NULL)
+SELECT CASE WHEN k = 1 THEN name END AS selected_name,
+       coalesce('{PRODUCT_TITLE_PREFIX}' || CASE WHEN k = 1 THEN name END, '{PRODUCT_PROMPT}') AS title FROM n"""
+
+OVERVIEW_KPIS_SQL = f"""{FACTS_CTE},
+units AS (SELECT order_id, sum(quantity) AS units FROM fact_items WHERE order_id IS NOT NULL GROUP BY order_id),
+g AS (SELECT CAST(sum(o.total_amount) AS DECIMAL(18,2)) AS revenue, count(*) AS orders,
+             count(DISTINCT o.user_id) AS customers, CAST(coalesce(sum(u.units), 0) AS BIGINT) AS units_sold
+      FROM fact_orders o LEFT JOIN units u ON o.order_id = u.order_id)
+SELECT revenue, orders, customers, units_sold,
+       CASE WHEN orders > 0 THEN {sql_decimal_ratio(sql_cents('revenue'), 'orders', 6, 'DECIMAL(38,6)')} END AS aov
+FROM g"""
+
+SEGMENT_ACTIVITY_SQL = f"""WITH s AS ({RFM_SEGMENTS_SQL})
+SELECT rfm_segment, count(*) AS customers, CAST(sum(frequency) AS BIGINT) AS orders,
+       CAST(sum(monetary) AS DECIMAL(18,2)) AS spend, avg(CAST(recency AS DOUBLE)) AS mean_recency
+FROM s GROUP BY rfm_segment ORDER BY rfm_segment"""
+
+TOP_N_RANKING_SQL = f"""WITH pu AS ({PRODUCT_UNITS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY units_sold DESC NULLS LAST, product_id) AS INTEGER) AS rank,
+       product_id, product_name, category, units_sold
+FROM pu ORDER BY rank LIMIT 10"""
+
+SELLER_PERFORMANCE_DISTRIBUTION_SQL = histogram_sql(
+    f"WITH su AS ({SELLER_UNITS_SQL}) SELECT units_sold AS v FROM su", 10, "sellers"
+)
+
+CATEGORY_SHARE_SQL = f"""WITH pu AS ({PRODUCT_UNITS_SQL}),
+c AS (SELECT category, CAST(sum(units_sold) AS BIGINT) AS units_sold FROM pu GROUP BY category)
+SELECT category, units_sold,
+       CASE WHEN sum(units_sold) OVER () <> 0 THEN units_sold / sum(units_sold) OVER () END AS share
+FROM c"""
+
+DISCREPANCY_HISTOGRAM_SQL = histogram_sql(
+    f"{ORDER_ANOMALIES_BODY_SQL} SELECT diff AS v FROM anomalies", 20, "orders"
+)
+
+CUSTOMER_DRILLTHROUGH_SQL = f"""WITH of AS ({ORDER_FACTS_SQL})
+SELECT order_id, order_date, total_amount, items_count FROM of WHERE user_id = 1"""
+
+_LINES_WITH_ORDERS = f"""{FACTS_CTE},
+of AS (SELECT o.order_id, CAST(o.order_date AS DATE) AS order_date, o.user_id FROM fact_orders o WHERE o.order_id IS NOT NULL),
+lines AS (SELECT i.*, of.order_date, of.user_id FROM fact_items i LEFT JOIN of ON of.order_id = i.order_id)"""
+
+PRODUCT_DRILLTHROUGH_SQL = f"""{_LINES_WITH_ORDERS}
+SELECT order_id, order_date, user_id, quantity, price, est_revenue FROM lines WHERE product_id = 1"""
+
+SELLER_DRILLTHROUGH_SQL = f"""{_LINES_WITH_ORDERS}
+SELECT l.product_id, p.product_name, l.order_id, l.order_date, l.user_id, l.quantity, l.price, l.est_revenue
+FROM lines l JOIN products p ON p.product_id = l.product_id WHERE p.seller_id = 1"""

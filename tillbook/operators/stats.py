@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.binning import equal_width_histogram, histogram_bounds
 from tillbook.functions.columns import as_timestamp, finite_or_null, month_start
+from tillbook.functions.sql_text import histogram_sql, sql_month, sql_time
 from tillbook.operators.cleaning import fill_product_stock
 
 
@@ -229,3 +230,72 @@ def order_value_stats(orders: DataFrame, approx_accuracy: int | None = None) ->
         F.round(F.col("p")[0].cast("double"), 2).alias("median"),
         F.round(F.col("p")[1].cast("double"), 2).alias("p99"),
     )
+
+
+# DuckDB statements over the raw tables that state each statistic.
+_AMOUNTS_SQL = "SELECT total_amount AS v FROM shop_orders WHERE total_amount IS NOT NULL AND NOT isnan(total_amount)"
+_DATED_AMOUNTS_SQL = (
+    f"SELECT {sql_month(sql_time('order_date'))} AS month, "
+    "CASE WHEN NOT isnan(total_amount) THEN total_amount END AS amount FROM shop_orders"
+)
+
+ORDER_VALUE_HISTOGRAM_SQL = histogram_sql(_AMOUNTS_SQL, 40, "orders")
+
+ORDER_VALUE_DENSITY_SQL = f"""WITH v AS ({_AMOUNTS_SQL}),
+s AS (SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM v),
+p AS (SELECT n, sd * pow(n, -0.2) AS h, lo, hi FROM s WHERE n >= 2 AND hi > lo AND sd > 0),
+g AS (SELECT CAST(range AS INTEGER) AS point, lo + range * (hi - lo) / 199.0 AS x, n, h, lo, hi FROM range(200) CROSS JOIN p),
+k AS (SELECT g.point, sum(exp(-pow((g.x - v.v) / g.h, 2) / 2)) AS ks FROM g CROSS JOIN v GROUP BY g.point)
+SELECT g.point, g.x, k.ks / (g.n * g.h * sqrt(2 * pi())) AS density,
+       k.ks / (g.n * g.h * sqrt(2 * pi())) * g.n * (g.hi - g.lo) / 40.0 AS expected_orders
+FROM g JOIN k ON g.point = k.point ORDER BY g.point"""
+
+MONTHLY_REVENUE_AOV_SQL = f"""SELECT month, coalesce(sum(amount), 0.0) AS revenue, count(amount) AS orders_cnt,
+  CASE WHEN count(amount) > 0 THEN coalesce(sum(amount), 0.0) / count(amount) END AS aov
+FROM ({_DATED_AMOUNTS_SQL}) WHERE month IS NOT NULL AND month <= DATE '2025-07-01'
+GROUP BY month ORDER BY month"""
+
+MONTHLY_REVENUE_SQL = f"""SELECT month, coalesce(sum(amount), 0.0) AS revenue
+FROM ({_DATED_AMOUNTS_SQL}) WHERE month IS NOT NULL GROUP BY month ORDER BY month"""
+
+TOP_PRODUCTS_BY_NAME_SQL = """WITH t AS (
+  SELECT p.product_name, CAST(sum(i.quantity) AS BIGINT) AS total_quantity
+  FROM order_items i JOIN products p ON i.product_id = p.product_id GROUP BY p.product_name)
+SELECT CAST(row_number() OVER (ORDER BY total_quantity DESC NULLS FIRST, product_name ASC NULLS LAST) AS INTEGER) AS rank,
+       product_name, total_quantity
+FROM t ORDER BY rank LIMIT 10"""
+
+TOP_SELLERS_BY_NAME_SQL = """WITH t AS (
+  SELECT s.seller_name, CAST(sum(i.quantity) AS BIGINT) AS total_quantity
+  FROM order_items i JOIN products p ON i.product_id = p.product_id JOIN sellers s ON s.seller_id = p.seller_id
+  GROUP BY s.seller_name)
+SELECT CAST(row_number() OVER (ORDER BY total_quantity DESC NULLS FIRST, seller_name ASC NULLS LAST) AS INTEGER) AS rank,
+       seller_name, total_quantity
+FROM t ORDER BY rank LIMIT 10"""
+
+TOP_PRODUCTS_BY_ID_SQL = """WITH t AS (
+  SELECT product_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity
+  FROM order_items WHERE product_id IS NOT NULL GROUP BY product_id
+  ORDER BY total_quantity DESC, product_id LIMIT 10)
+SELECT t.product_id, p.product_name, t.total_quantity FROM t JOIN products p ON p.product_id = t.product_id"""
+
+TOP_SELLERS_BY_ID_SQL = f"""WITH l AS (SELECT p.seller_id, i.quantity FROM order_items i JOIN products p ON i.product_id = p.product_id),
+t AS (SELECT seller_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity FROM l
+      WHERE seller_id IS NOT NULL GROUP BY seller_id ORDER BY total_quantity DESC, seller_id LIMIT 10)
+SELECT s.seller_id, s.seller_name, coalesce(s.location, 'unknown') AS location, s.rating, s.city,
+       {sql_time('s.join_date')} AS join_date, t.total_quantity
+FROM t JOIN sellers s ON s.seller_id = t.seller_id"""
+
+ORDERS_PER_USER_HISTOGRAM_SQL = histogram_sql(
+    "SELECT count(*) AS v FROM shop_orders WHERE user_id IS NOT NULL GROUP BY user_id", 30, "users"
+)
+
+PRODUCT_STATS_SQL = """SELECT 'stock_quantity' AS column_name, count(v) AS count, avg(v) AS mean,
+       quantile_cont(v, 0.5) AS median, min(v) AS min, max(v) AS max
+FROM (SELECT CAST(coalesce(stock_quantity, 0) AS DOUBLE) AS v FROM products)
+UNION ALL
+SELECT 'price', count(v), avg(v), quantile_cont(v, 0.5), min(v), max(v)
+FROM (SELECT price AS v FROM products WHERE price IS NOT NULL)"""
+
+ORDER_VALUE_STATS_SQL = f"""SELECT round(avg(v), 2) AS mean, round(quantile_cont(v, 0.5), 2) AS median,
+       round(quantile_cont(v, 0.99), 2) AS p99 FROM ({_AMOUNTS_SQL})"""

@@ -187,3 +187,33 @@ def store_mart(spark: SparkSession, df: DataFrame, database: str, mart: str, key
         raise GrainViolation(f"{mart}: repeated {keys}")
     publish(spark, database, mart, path)
     return spark.table(f"{quote(database)}.{quote(mart)}")
+
+
+def _manifest_sql(action_ok: str) -> str:
+    from tillbook.operators import marts as sqlm
+
+    statements = {
+        "topline_monthly": sqlm.TOPLINE_MONTHLY_SQL,
+        "order_facts": sqlm.ORDER_FACTS_SQL,
+        "product_units": sqlm.PRODUCT_UNITS_SQL,
+        "seller_units": sqlm.SELLER_UNITS_SQL,
+        "customer_summary": sqlm.CUSTOMER_SUMMARY_SQL,
+        "cohorts_monthly": sqlm.COHORTS_MONTHLY_SQL,
+        "product_est_revenue": sqlm.PRODUCT_EST_REVENUE_SQL,
+        "dim_date": sqlm.DIM_DATE_SQL,
+    }
+    parts = []
+    for mart, sql in statements.items():
+        keys = MART_KEYS[mart]
+        not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        parts.append(
+            f"SELECT '{mart}' AS mart, (SELECT count(*) FROM ({sql})) AS rows, "
+            f"CASE WHEN EXISTS (SELECT 1 FROM ({sql}) WHERE {not_null} GROUP BY {', '.join(keys)} HAVING count(*) > 1) "
+            f"THEN 'rejected' ELSE '{action_ok}' END AS action"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statements stating the manifests of a fresh build and of a refresh.
+ANALYTICS_LAYER_BUILD_SQL = _manifest_sql("created")
+MART_REFRESH_SQL = _manifest_sql("switched").replace(" AS action", " AS outcome")
