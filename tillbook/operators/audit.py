@@ -95,22 +95,20 @@ def null_profile(tables: dict[str, DataFrame], sample: int | None = None) -> Dat
     return _union(frames)
 
 
+def _distinct_expr(df: DataFrame, name: str) -> Column:
+    """Exact distinct count of the present (non-NULL, non-NaN) values of one column."""
+    return F.count_distinct(F.when(_present(df, name), F.col(f"`{name}`")))
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Distinct non-missing values per column, as (column_name, position, distinct_values).
 
-    One small aggregate per column instead of one aggregate with many
-    distinct counts: Spark would expand every row once per distinct column,
-    while separate per-column scans read only that column from Parquet.
+    All columns are counted in one aggregate: Spark expands each row once per
+    column and de-duplicates (column, value) pairs in a single shuffle, with
+    map-side pre-aggregation, instead of running one job per column.
     """
-    frames = []
-    for i, c in enumerate(df.columns):
-        values = df.select(F.col(f"`{c}`").alias("v")).where(_present(df, c)).distinct()
-        frames.append(
-            values.agg(F.count(F.lit(1)).alias("distinct_values")).select(
-                F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), "distinct_values"
-            )
-        )
-    return _union(frames)
+    row = df.agg(*[_distinct_expr(df, c).alias(c) for c in df.columns])
+    return _unpivot_counts(row, df.columns, "distinct_values")
 
 
 def unique_columns(tables: dict[str, DataFrame], sample: int | None = None) -> DataFrame:
@@ -118,15 +116,19 @@ def unique_columns(tables: dict[str, DataFrame], sample: int | None = None) -> D
     frames = []
     for name, df in tables.items():
         d = _sampled(df, sample)
-        rows = d.agg(F.count(F.lit(1)).alias("rows"))
+        row = d.agg(F.count(F.lit(1)).alias("__rows"), *[_distinct_expr(d, c).alias(c) for c in d.columns])
+        counts = row.select(
+            "__rows",
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("distinct_values")) for c in d.columns])
+            ).alias("e"),
+        )
         frames.append(
-            distinct_counts(d)
-            .crossJoin(F.broadcast(rows))
-            .select(
+            counts.select(
                 F.lit(name).alias("table_name"),
-                "column_name",
-                "distinct_values",
-                (F.col("distinct_values") == F.col("rows")).alias("is_unique"),
+                "e.column_name",
+                "e.distinct_values",
+                (F.col("e.distinct_values") == F.col("__rows")).alias("is_unique"),
             )
         )
     return _union(frames)
@@ -171,22 +173,19 @@ def audit_summary(
     for name, df in tables.items():
         d = _sampled(df, sample)
         cols = d.columns
-        nulls = _null_counts_row(d).select(
-            F.create_map(*[x for c in cols for x in (F.lit(c), F.col(f"`{c}`").cast("bigint"))]).alias("null_counts")
-        )
-        tokens = _token_counts_row(d, token).select(
-            F.array(*[F.col(f"`{c}`") for c in cols]).alias("token_counts")
-        )
-        distinct = distinct_counts(d).agg(
-            F.sort_array(F.collect_list(F.struct("position", "distinct_values"))).alias("distinct")
+        one = d.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.create_map(
+                *[x for c in cols for x in (F.lit(c), F.count_if(missing(F.col(f"`{c}`"), d.schema[c].dataType)))]
+            ).alias("null_counts"),
+            F.array(*[F.count_if(F.col(f"`{c}`").cast("string").contains(token)) for c in cols]).alias("token_counts"),
+            F.array(*[_distinct_expr(d, c) for c in cols]).alias("distinct_counts"),
         )
-        rows = d.agg(F.count(F.lit(1)).alias("rows"))
-        one = rows.crossJoin(nulls).crossJoin(tokens).crossJoin(distinct)
         notes = []
         for i, c in enumerate(cols):
             notes.append(
                 F.when(
-                    F.col("distinct")[i]["distinct_values"] == F.col("rows"),
+                    F.col("distinct_counts")[i] == F.col("rows"),
                     F.lit(f"Column '{c}' has unique values"),
                 )
             )

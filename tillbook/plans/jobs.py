@@ -119,21 +119,25 @@ def mart_refresh_job(spark, data_dir):
     return warehouse.refresh_marts(spark, clean, db, as_of=AS_OF)
 
 
-def _stored_marts(spark, data_dir):
+def _stored_marts(spark, data_dir, names):
+    """Build and store the named marts (without a grain gate, so checks can see repeats)."""
     fo, fi, products = _facts(spark, data_dir)
     (sellers,) = _raw(spark, data_dir, "sellers")
-    return {
-        "topline_monthly": _stored(spark, marts.topline_monthly(fo, fi), "topline"),
-        "order_facts": _stored(spark, marts.order_facts(fo, fi), "order-facts"),
-        "product_units": _stored(spark, marts.product_units(fo, fi, products), "product-units"),
-        "seller_units": _stored(spark, marts.seller_units(fo, fi, products, sellers), "seller-units"),
-        "customer_summary": _stored(spark, marts.customer_summary(fo, AS_OF), "customers"),
-    }, fo
+    builders = {
+        "topline_monthly": lambda: marts.topline_monthly(fo, fi),
+        "order_facts": lambda: marts.order_facts(fo, fi),
+        "product_units": lambda: marts.product_units(fo, fi, products),
+        "seller_units": lambda: marts.seller_units(fo, fi, products, sellers),
+        "customer_summary": lambda: marts.customer_summary(fo, AS_OF),
+    }
+    return {n: _stored(spark, builders[n](), n.replace("_", "-")) for n in names}, fo
 
 
 def quality_check_run_job(spark, data_dir):
     """Run every quality check over freshly stored marts; list the checks that fire."""
-    stored, fo = _stored_marts(spark, data_dir)
+    stored, fo = _stored_marts(
+        spark, data_dir, ["topline_monthly", "order_facts", "product_units", "seller_units", "customer_summary"]
+    )
     (orders, items) = _raw(spark, data_dir, "shop_orders", "order_items")
     clean_orders = cleaning.clean_table("shop_orders", orders)
     checks = {
@@ -404,7 +408,7 @@ def check_critical_nulls_job(spark, data_dir):
 
 
 def check_duplicate_keys_job(spark, data_dir):
-    stored, _ = _stored_marts(spark, data_dir)
+    stored, _ = _stored_marts(spark, data_dir, ["order_facts", "product_units", "seller_units", "customer_summary"])
     return quality.check_duplicate_keys(
         stored["order_facts"], stored["product_units"], stored["seller_units"], stored["customer_summary"]
     )
