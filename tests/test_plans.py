@@ -33,3 +33,22 @@ def test_drillthrough_filter_reaches_the_scan(spark, data_root):
 def test_scans_read_only_needed_columns(spark, data_root):
     plan = _plan(jobs.topline_monthly_job(spark, f"{data_root}/sf0.001"))
     assert "line_total" not in plan and "status" not in plan
+
+
+def test_bucketed_layout_joins_orders_and_lines_without_shuffle(spark, data_root, scratch):
+    from tillbook.operators import cleaning, marts, model
+    from tillbook.plans import layout
+    from tillbook.tables import read_raw_tables
+
+    clean = cleaning.clean_tables(read_raw_tables(spark, f"{data_root}/sf0.001"))
+    laid = layout.layout_tables(spark, clean, "colocated_test", location=f"{scratch}/db", buckets=4)
+    fo = model.fact_orders(laid["shop_orders"])
+    fi = model.fact_items(laid["order_items"], laid["products"])
+    plan = _plan(marts.order_facts(fo, fi))
+    join_subtree = plan[plan.index("SortMergeJoin"):]
+    assert "Exchange hashpartitioning(order_id" not in join_subtree
+    fo0 = model.fact_orders(clean["shop_orders"])
+    fi0 = model.fact_items(clean["order_items"], clean["products"])
+    got = marts.order_facts(fo, fi)
+    want = marts.order_facts(fo0, fi0)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, marts, model
-from tillbook.plans import jobs, layers, warehouse
+from tillbook.plans import jobs, layers, layout, warehouse
 from tillbook.sources import catalog, csv, jdbc
 
 SELLERS = "seller_id bigint, seller_name string, location string, rating double, city string, join_date string"
@@ -96,7 +96,7 @@ def test_warehouse_build_keeps_and_refresh_switches(spark, scratch, data_root):
 
 def test_layout_rewrite_keeps_rows(spark, scratch, data_root):
     orders = cleaning.clean_table("shop_orders", spark.read.parquet(f"{data_root}/odd/shop_orders.parquet"))
-    stored = jobs.layout_orders(spark, orders, "layout_test", "orders", f"{scratch}/layout", buckets=4)
+    stored = layout.layout_orders(spark, orders, "layout_test", "orders", f"{scratch}/layout", buckets=4)
     expected = orders.withColumn("order_month", F.trunc(F.col("order_date").cast("date"), "month"))
     assert stored.columns == expected.columns
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0

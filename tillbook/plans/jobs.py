@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import audit, cleaning, marts, model, quality, reporting, rfm, stats
-from tillbook.plans import layers, warehouse
+from tillbook.plans import layers, layout, warehouse
 from tillbook.session import new_work_dir
 from tillbook.sources import catalog, csv
 from tillbook.streaming import events as events_stream
@@ -164,34 +164,11 @@ def quality_run_summary(checks: dict[str, DataFrame]) -> DataFrame:
 def table_layout_rewrite_job(spark, data_dir):
     """Rewrite the clean orders partitioned by order month, bucketed by order id, sorted by user."""
     (orders,) = _raw(spark, data_dir, "shop_orders")
-    return layout_orders(
+    return layout.layout_orders(
         spark, cleaning.clean_table("shop_orders", orders), _database("layout"), "orders", new_work_dir(spark, "layout")
     )
 
 
-def layout_orders(spark, clean_orders: DataFrame, database: str, name: str, location: str | None = None, buckets: int | None = None) -> DataFrame:
-    """Store clean orders for access by order month, order id and user; no value changes.
-
-    Rows are hash-partitioned into exactly the bucket count before the write,
-    so each task writes one bucket and each month gets ``buckets`` files.
-    """
-    from tillbook.session import shuffle_partitions
-
-    n = buckets or shuffle_partitions(spark)
-    catalog.ensure_database(spark, database, location)
-    with_month = clean_orders.withColumn("order_month", F.trunc(F.col("order_date").cast("date"), "month"))
-    (
-        with_month.repartition(n, "order_id")
-        .write.mode("overwrite")
-        .format("parquet")
-        .partitionBy("order_month")
-        .bucketBy(n, "order_id")
-        .sortBy("user_id")
-        .saveAsTable(f"{catalog.quote(database)}.{catalog.quote(name)}")
-    )
-    return spark.table(f"{catalog.quote(database)}.{catalog.quote(name)}")
-
-
 def rfm_segment_build_job(spark, data_dir):
     """From raw orders to a stored, grain-checked customer summary and a stored segment table."""
     (orders,) = _raw(spark, data_dir, "shop_orders")
