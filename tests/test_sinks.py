@@ -25,12 +25,24 @@ def test_csv_round_trip_with_byte_order_mark(spark, scratch):
     assert open(part, "rb").read(3) == b"\xef\xbb\xbf"
     back = csv.csv_scan(spark, f"{scratch}/sellers", df.schema)
     assert back.columns == df.columns
-    expected = df.withColumn("location", F.when(F.col("location") != "", F.col("location")))
+    expected = df
     got = {tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in back.collect()}
     want = {tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in expected.collect()}
     assert got == want
 
 
+def test_exports_round_trip_every_table(spark, scratch, data_root):
+    raw = jobs.read_raw_tables(spark, f"{data_root}/odd")
+    for bom, tables in ((True, raw), (False, cleaning.clean_tables(raw))):
+        out = f"{scratch}/{'raw' if bom else 'clean'}"
+        manifest = {r["table_name"]: r for r in layers.export_tables_csv(spark, tables, out, bom=bom).collect()}
+        for name, df in tables.items():
+            back = csv.csv_scan(spark, manifest[name]["path"], df.schema)
+            assert manifest[name]["rows"] == df.count()
+            assert back.columns == df.columns
+            assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0, name
+
+
 def test_replace_table_replaces_schema_and_rows(spark, scratch):
     old = spark.createDataFrame([(1, "a", 9)], "product_id bigint, name string, extra int")
     new = spark.createDataFrame([(2, "b"), (3, "c")], "product_id bigint, name string")

@@ -8,13 +8,28 @@ file starts with it; Spark's CSV reader drops it again on read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 BYTE_ORDER_MARK = "﻿"
 
-# Layout of timestamps in exported text.
+# Layout of timestamps in exported text; microseconds follow only when non-zero.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
+# Read-side marker for a field with nothing in it. A NULL is written as an
+# empty field and an empty string as "", and Spark's reader would turn both
+# into NULL; naming the empty field explicitly keeps "" as an empty string.
+_UNQUOTED_EMPTY = "\u0000"
+
+
+def timestamp_text(col: Column) -> Column:
+    """'YYYY-MM-DD HH:MM:SS', with '.ffffff' appended only when the time has microseconds."""
+    whole = F.date_format(col, TIMESTAMP_TEXT_FORMAT)
+    return F.when(
+        F.date_format(col, "SSSSSS") == "000000", whole
+    ).otherwise(F.date_format(col, TIMESTAMP_TEXT_FORMAT + ".SSSSSS"))
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False, mode: str = "overwrite") -> None:
@@ -23,10 +38,17 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, mode: str = "overwrit
     Values keep their surrounding blanks, quotes inside values are doubled,
     and timestamps are written as 'YYYY-MM-DD HH:MM:SS'.
     """
-    out = df
+    out = df.select(
+        *[
+            timestamp_text(F.col(f"`{f.name}`")).alias(f.name)
+            if isinstance(f.dataType, (TimestampType, TimestampNTZType))
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
     if bom and df.columns:
         first = df.columns[0]
-        out = df.withColumnRenamed(first, BYTE_ORDER_MARK + first)
+        out = out.withColumnRenamed(first, BYTE_ORDER_MARK + first)
     (
         out.write.mode(mode)
         .option("header", True)
@@ -34,8 +56,6 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, mode: str = "overwrit
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
-        .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
         .csv(path)
     )
 
@@ -44,16 +64,18 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     """Read a CSV file or folder with a header, with a given schema or inferred types.
 
     A leading byte-order mark is removed from the first column name, quoted
-    fields may hold separators, quotes and line breaks, and empty fields
-    read as NULL.
+    fields may hold separators, quotes and line breaks, empty fields read as
+    NULL and a quoted empty string ("") reads as an empty string.
     """
     reader = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
         .option("multiLine", True)
-        .option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
-        .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
+        .option("nullValue", _UNQUOTED_EMPTY)
+        .option("emptyValue", "")
+        .option("timestampFormat", TIMESTAMP_READ_FORMAT)
+        .option("timestampNTZFormat", TIMESTAMP_READ_FORMAT)
     )
     if schema is not None:
         reader = reader.schema(schema)
