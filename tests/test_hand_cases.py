@@ -208,7 +208,7 @@ def test_previous_month_is_never_bridged(spark):
         [],
     )
     of = marts.order_facts(fo, fi)
-    rows = {r["month"]: r for r in reporting.revenue_prev_month(of, marts.dim_date(fo)).collect()}
+    rows = {r["month"]: r for r in reporting.revenue_prev_month(of).collect()}
     assert rows[dt.date(2024, 2, 1)]["revenue"] is None
     assert rows[dt.date(2024, 3, 1)]["revenue_prev_month"] is None
     assert rows[dt.date(2024, 3, 1)]["mom_change"] is None

@@ -89,26 +89,44 @@ def order_facts(fact_orders: DataFrame, fact_items: DataFrame) -> DataFrame:
     )
 
 
-def _line_order_pairs(fact_orders: DataFrame, fact_items: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Each known-product line paired with each order row of its order id."""
-    orders = fact_orders.where(F.col("order_id").isNotNull()).select("order_id", *order_cols)
-    lines = fact_items.where(F.col("order_id").isNotNull()).select("order_id", "product_id", "quantity")
-    return lines.join(orders, "order_id", "inner")
+def _order_rows(fact_orders: DataFrame) -> DataFrame:
+    """One row per order id: how many order rows carry it and their first/last date.
+
+    A line pairs with every order row of its order id, so each paired
+    quantity counts ``n_rows`` times. Reducing the order side to one row per
+    id first means a repeated (even hot) order id never multiplies rows in a
+    join; the multiplication happens arithmetically afterwards.
+    """
+    return (
+        fact_orders.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min(F.col("order_date").cast("date")).alias("first_date"),
+            F.max(F.col("order_date").cast("date")).alias("last_date"),
+        )
+    )
 
 
 def product_units(fact_orders: DataFrame, fact_items: DataFrame, products: DataFrame) -> DataFrame:
     """Units sold and first/last sale date per product that has sold.
 
-    Lines without an order drop out and repeated order rows multiply their
-    lines, which is what the reconciliation check against raw lines detects.
+    Each line pairs with each order row of its order id: lines without an
+    order drop out and repeated order rows multiply their lines, which is
+    what the reconciliation check against raw lines detects. Lines are summed
+    per (order, product) and order rows counted per order before the join,
+    so no pair is ever materialised.
     """
-    pairs = _line_order_pairs(
-        fact_orders, fact_items, [F.col("order_date").cast("date").alias("sale_date")]
+    lines = (
+        fact_items.where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "product_id")
+        .agg(F.sum("quantity").alias("q"))
     )
+    pairs = lines.join(_order_rows(fact_orders), "order_id", "inner")
     per_product = pairs.groupBy("product_id").agg(
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.min("sale_date").alias("first_sale_date"),
-        F.max("sale_date").alias("last_sale_date"),
+        F.sum(F.col("q") * F.col("n_rows")).cast("bigint").alias("units_sold"),
+        F.min("first_date").alias("first_sale_date"),
+        F.max("last_date").alias("last_sale_date"),
     )
     names = v_products(products).select("product_id", "product_name", "category", "seller_id")
     return per_product.join(names, "product_id", "inner").select(
@@ -123,6 +141,9 @@ def seller_units(
     """Units, distinct orders and distinct customers per seller of the products sold.
 
     The seller is the product's seller, never the one named on the order.
+    Lines are reduced to (order, seller) and order rows to one row per order
+    and to distinct (order, user) pairs before joining, so the joins grow
+    with distinct combinations, not with line x order-row pairs.
     """
     product_seller = (
         v_products(products).where(F.col("seller_id").isNotNull()).select("product_id", "seller_id")
@@ -131,13 +152,27 @@ def seller_units(
         fact_items.where(F.col("order_id").isNotNull())
         .select("order_id", "product_id", "quantity")
         .join(product_seller, "product_id", "inner")
+        .groupBy("order_id", "seller_id")
+        .agg(F.sum("quantity").alias("q"))
+    )
+    per_order = lines.join(_order_rows(fact_orders).select("order_id", "n_rows"), "order_id", "inner")
+    units = per_order.groupBy("seller_id").agg(
+        F.sum(F.col("q") * F.col("n_rows")).cast("bigint").alias("units_sold"),
+        F.count(F.lit(1)).alias("orders"),
+    )
+    order_users = (
+        fact_orders.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull())
+        .select("order_id", "user_id")
+        .distinct()
+    )
+    customers = (
+        lines.select("order_id", "seller_id")
+        .join(order_users, "order_id", "inner")
+        .groupBy("seller_id")
+        .agg(F.count_distinct("user_id").alias("customers"))
     )
-    orders = fact_orders.where(F.col("order_id").isNotNull()).select("order_id", "user_id")
-    pairs = lines.join(orders, "order_id", "inner")
-    per_seller = pairs.groupBy("seller_id").agg(
-        F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("user_id").alias("customers"),
+    per_seller = units.join(customers, "seller_id", "left").select(
+        "seller_id", "units_sold", "orders", F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers")
     )
     return per_seller.join(v_sellers(sellers), "seller_id", "inner").select(
         "seller_id", "seller_name", "location", "units_sold", "orders", "customers"
@@ -203,6 +238,29 @@ def product_est_revenue(fact_items: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+def calendar_attributes(day: Column | str) -> list[Column]:
+    """The calendar's report attributes of a date, as named columns (without the date)."""
+    dt = F.col(day) if isinstance(day, str) else day
+    dow = weekday_sunday_zero(dt)
+    quarter_start = F.trunc(dt, "quarter")
+    return [
+        F.year(dt).alias("year"),
+        F.month(dt).alias("month"),
+        F.dayofmonth(dt).alias("day"),
+        F.date_format(dt, "yyyy-MM").alias("yyyymm"),
+        F.concat(F.year(dt).cast("string"), F.lit("-Q"), F.quarter(dt).cast("string")).alias("year_quarter"),
+        F.quarter(dt).alias("quarter"),
+        dow.alias("dow_num"),
+        F.date_format(dt, "EEE").alias("dow_name_short"),
+        F.rpad(F.date_format(dt, "EEEE"), 9, " ").alias("dow_name_full"),
+        dow.isin(0, 6).alias("is_weekend"),
+        F.trunc(dt, "month").alias("month_start"),
+        F.last_day(dt).alias("month_end"),
+        quarter_start.alias("quarter_start"),
+        F.last_day(F.add_months(quarter_start, 2)).alias("quarter_end"),
+    ]
+
+
 def dim_date(fact_orders: DataFrame) -> DataFrame:
     """A gap-free calendar from the first to the last order date, with report attributes."""
     bounds = fact_orders.agg(
@@ -210,25 +268,7 @@ def dim_date(fact_orders: DataFrame) -> DataFrame:
         F.max(F.col("order_date").cast("date")).alias("hi"),
     ).where(F.col("lo").isNotNull())
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("dt"))
-    dow = weekday_sunday_zero("dt")
-    quarter_start = F.trunc("dt", "quarter")
-    return days.select(
-        "dt",
-        F.year("dt").alias("year"),
-        F.month("dt").alias("month"),
-        F.dayofmonth("dt").alias("day"),
-        F.date_format("dt", "yyyy-MM").alias("yyyymm"),
-        F.concat(F.year("dt").cast("string"), F.lit("-Q"), F.quarter("dt").cast("string")).alias("year_quarter"),
-        F.quarter("dt").alias("quarter"),
-        dow.alias("dow_num"),
-        F.date_format("dt", "EEE").alias("dow_name_short"),
-        F.rpad(F.date_format("dt", "EEEE"), 9, " ").alias("dow_name_full"),
-        dow.isin(0, 6).alias("is_weekend"),
-        F.trunc("dt", "month").alias("month_start"),
-        F.last_day("dt").alias("month_end"),
-        quarter_start.alias("quarter_start"),
-        F.last_day(F.add_months(quarter_start, 2)).alias("quarter_end"),
-    )
+    return days.select("dt", *calendar_attributes("dt"))
 
 
 def order_anomalies(fact_orders: DataFrame, fact_items: DataFrame, threshold: float = 50) -> DataFrame:

@@ -14,6 +14,7 @@ from tillbook.functions.binning import equal_width_histogram
 from tillbook.functions.columns import MONEY
 from tillbook.functions.sql_text import histogram_sql, sql_cents, sql_decimal_ratio
 from tillbook.operators.marts import (
+    calendar_attributes,
     DIM_DATE_SQL,
     ORDER_ANOMALIES_BODY_SQL,
     ORDER_FACTS_SQL,
@@ -28,19 +29,24 @@ PRODUCT_TITLE_PREFIX = "Product details: "
 PRODUCT_PROMPT = "Select a product on the Products page"
 
 
-def _with_calendar(order_facts: DataFrame, dim_date: DataFrame) -> DataFrame:
+def _with_calendar(order_facts: DataFrame) -> DataFrame:
     """Order facts with the calendar attributes of their order date (NULL for NULL dates).
 
-    The calendar has one row per day of the order span, so it is bounded by
-    the number of days, not by order volume, and joins by broadcast.
+    The attributes are functions of the date, computed in place: the same
+    values a join with the calendar would give, without a join or a broadcast.
     """
-    cal = dim_date.withColumnRenamed("dt", "order_date")
-    return order_facts.join(F.broadcast(cal), "order_date", "left")
+    return order_facts.select("*", *calendar_attributes(F.col("order_date")))
 
 
-def revenue_measure(order_facts: DataFrame, dim_date: DataFrame, by=(), where: Column | None = None) -> DataFrame:
-    """Sum of ``total_amount`` per group of calendar attributes, under a filter."""
-    rows = _with_calendar(order_facts, dim_date)
+def revenue_measure(order_facts: DataFrame, by=(), where: Column | None = None) -> DataFrame:
+    """Sum of ``total_amount`` per group of calendar attributes, under a filter.
+
+    ``by`` names calendar attributes (``yyyymm``, ``year``, ``quarter``,
+    ``dow_name_short`` ...) or order fact columns; ``where`` may use either.
+    Rows with a NULL order date have NULL attributes: they count in
+    unfiltered totals and fail any calendar filter.
+    """
+    rows = _with_calendar(order_facts)
     if where is not None:
         rows = rows.where(where)
     by = list(by)
@@ -50,17 +56,19 @@ def revenue_measure(order_facts: DataFrame, dim_date: DataFrame, by=(), where: C
     return rows.groupBy(*by).agg(agg).orderBy(*[F.col(c).asc_nulls_last() for c in by])
 
 
-def revenue_prev_month(order_facts: DataFrame, dim_date: DataFrame) -> DataFrame:
+def revenue_prev_month(order_facts: DataFrame) -> DataFrame:
     """Each calendar month's revenue next to the previous calendar month's and the change.
 
-    The previous month is found by shifting the month key by one calendar
-    month, so a month without orders is never bridged to an older one.
+    Months run from the first to the last order date, months without orders
+    included. The previous month is found by shifting the month key by one
+    calendar month, so a month without orders is never bridged to an older one.
     """
-    months = dim_date.select(F.col("month_start").alias("month")).distinct()
-    revenue = (
-        order_facts.where(F.col("order_date").isNotNull())
-        .groupBy(F.trunc("order_date", "month").alias("month"))
-        .agg(F.sum("total_amount").cast(MONEY).alias("revenue"))
+    dated = order_facts.where(F.col("order_date").isNotNull())
+    months = dated.agg(
+        F.trunc(F.min("order_date"), "month").alias("lo"), F.trunc(F.max("order_date"), "month").alias("hi")
+    ).select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    revenue = dated.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.sum("total_amount").cast(MONEY).alias("revenue")
     )
     prev = revenue.select(
         F.add_months("month", 1).alias("month"), F.col("revenue").alias("revenue_prev_month")

@@ -426,13 +426,13 @@ def _order_facts_and_calendar(spark, data_dir):
 
 
 def revenue_measure_job(spark, data_dir):
-    of, cal = _order_facts_and_calendar(spark, data_dir)
-    return reporting.revenue_measure(of, cal, by=["yyyymm"])
+    of, _ = _order_facts_and_calendar(spark, data_dir)
+    return reporting.revenue_measure(of, by=["yyyymm"])
 
 
 def revenue_prev_month_job(spark, data_dir):
-    of, cal = _order_facts_and_calendar(spark, data_dir)
-    return reporting.revenue_prev_month(of, cal)
+    of, _ = _order_facts_and_calendar(spark, data_dir)
+    return reporting.revenue_prev_month(of)
 
 
 def selected_product_job(spark, data_dir):
