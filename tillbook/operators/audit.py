@@ -351,3 +351,61 @@ FROM (SELECT order_id FROM shop_orders GROUP BY order_id HAVING count(*) > 1)"""
 VALUE_MINIMUMS_SQL = """SELECT 'total_amount' AS measure, min(CASE WHEN NOT isnan(total_amount) THEN total_amount END) AS min_value FROM shop_orders
 UNION ALL SELECT 'quantity', CAST(min(quantity) AS DOUBLE) FROM order_items
 UNION ALL SELECT 'price', min(CASE WHEN NOT isnan(price) THEN price END) FROM products"""
+
+
+# Documented links between the raw tables: (child, child column, parent, parent column).
+TABLE_LINKS = (
+    ("shop_orders", "user_id", "users", "user_id"),
+    ("shop_orders", "seller_id", "sellers", "seller_id"),
+    ("order_items", "order_id", "shop_orders", "order_id"),
+    ("order_items", "product_id", "products", "product_id"),
+    ("products", "seller_id", "sellers", "seller_id"),
+    ("web_sessions", "user_id", "users", "user_id"),
+    ("web_events", "session_id", "web_sessions", "session_id"),
+    ("web_events", "product_id", "products", "product_id"),
+    ("web_events", "seller_id", "sellers", "seller_id"),
+)
+
+# Key value an older exporter wrote for "no key"; it counts as missing, not as an orphan.
+MISSING_KEY_PLACEHOLDER = -1
+
+
+def _keyed(col):
+    return col.isNotNull() & (col.cast("string") != str(MISSING_KEY_PLACEHOLDER))
+
+
+def referential_integrity(tables: dict[str, DataFrame], links=TABLE_LINKS) -> DataFrame:
+    """Per documented link: rows that carry a key and how many point to no parent row.
+
+    NULL keys and the -1 placeholder are missing keys and are not checked.
+    Each link is an anti join of the child's keys against the parent's
+    distinct keys; Spark broadcasts the parent when it is small (products,
+    sellers) and shuffles both sides otherwise.
+    """
+    frames = []
+    for child, ccol, parent, pcol in links:
+        c = tables[child]
+        key = F.col(ccol)
+        keyed = c.select(key.alias("k")).where(_keyed(F.col("k")))
+        parents = tables[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull()).distinct()
+        orphans = keyed.join(parents, "k", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
+        checked = keyed.agg(F.count(F.lit(1)).alias("keyed_rows"))
+        frames.append(
+            checked.crossJoin(orphans).select(
+                F.lit(child).alias("child_table"),
+                F.lit(ccol).alias("child_column"),
+                F.lit(parent).alias("parent_table"),
+                "keyed_rows",
+                "orphan_rows",
+            )
+        )
+    return _union(frames)
+
+
+REFERENTIAL_INTEGRITY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS child_table, '{cc}' AS child_column, '{p}' AS parent_table,
+  count(*) AS keyed_rows,
+  count(*) FILTER (WHERE {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)) AS orphan_rows
+FROM {c} WHERE {cc} IS NOT NULL AND CAST({cc} AS VARCHAR) <> '{MISSING_KEY_PLACEHOLDER}'"""
+    for c, cc, p, pc in TABLE_LINKS
+)

@@ -252,6 +252,11 @@ def total_null_cells_job(spark, data_dir):
     return audit.total_null_cells({"shop_orders": orders, "order_items": items})
 
 
+def referential_integrity_job(spark, data_dir):
+    """Orphan keys along every documented link between the raw tables."""
+    return audit.referential_integrity(read_raw_tables(spark, data_dir))
+
+
 def key_is_unique_job(spark, data_dir):
     (orders,) = _raw(spark, data_dir, "shop_orders")
     return audit.key_is_unique(orders, "order_id")

@@ -26,6 +26,7 @@ def reference_sql() -> dict[str, str]:
         "clean_audit_summary": audit.CLEAN_AUDIT_SUMMARY_SQL,
         "total_null_cells": audit.TOTAL_NULL_CELLS_SQL,
         "key_is_unique": audit.KEY_IS_UNIQUE_SQL,
+        "referential_integrity": audit.REFERENTIAL_INTEGRITY_SQL,
         "value_minimums": audit.VALUE_MINIMUMS_SQL,
         "raw_audit_report": audit.RAW_AUDIT_REPORT_SQL,
         "drop_malformed_columns": cleaning.DROP_MALFORMED_COLUMNS_SQL,

@@ -32,11 +32,13 @@ def timestamp_text(col: Column) -> Column:
     ).otherwise(F.date_format(col, TIMESTAMP_TEXT_FORMAT + ".SSSSSS"))
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = False, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, bom: bool = False, mode: str = "errorifexists") -> None:
     """Write ``df`` as a CSV folder with a header; NULL becomes an empty field.
 
     Values keep their surrounding blanks, quotes inside values are doubled,
-    and timestamps are written as 'YYYY-MM-DD HH:MM:SS'.
+    and timestamps are written as 'YYYY-MM-DD HH:MM:SS' (plus '.ffffff' when
+    the time has microseconds). An existing folder is an error unless
+    ``mode`` says otherwise.
     """
     out = df.select(
         *[
