@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.binning import equal_width_histogram, histogram_bounds
 from tillbook.functions.columns import as_timestamp, finite_or_null, month_start
+from tillbook.functions.quantiles import exact_percentiles
 from tillbook.functions.sql_text import histogram_sql, sql_month, sql_time
 from tillbook.operators.cleaning import fill_product_stock
 
@@ -190,22 +191,25 @@ def orders_per_user_histogram(orders: DataFrame, bins: int = 30) -> DataFrame:
 
 def _describe(df: DataFrame, name: str, value: Column, approx_accuracy: int | None) -> DataFrame:
     v = value.cast("double")
-    return df.select(v.alias("v")).where(F.col("v").isNotNull()).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("v").alias("mean"),
-        (F.percentile("v", 0.5) if approx_accuracy is None else F.percentile_approx("v", 0.5, approx_accuracy))
-        .cast("double")
-        .alias("median"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    ).select(F.lit(name).alias("column_name"), "count", "mean", "median", "min", "max")
+    values = df.select(v.alias("v")).where(F.col("v").isNotNull())
+    moments = values.agg(
+        F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max")
+    )
+    if approx_accuracy is None:
+        median = exact_percentiles(values, "v", {"median": 0.5})
+    else:
+        median = values.agg(F.percentile_approx("v", 0.5, approx_accuracy).cast("double").alias("median"))
+    return moments.crossJoin(median).select(
+        F.lit(name).alias("column_name"), "count", "mean", "median", "min", "max"
+    )
 
 
 def product_stats(products: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Count, mean, median, min and max of stock_quantity (NULL as 0) and price (NULL left out).
 
-    The median is exact by default; pass ``approx_accuracy`` for a
-    percentile sketch with rank error about 1/accuracy instead.
+    The median is exact by default (see ``tillbook.functions.quantiles``);
+    pass ``approx_accuracy`` for a percentile sketch with rank error about
+    1/accuracy instead.
     """
     clean = fill_product_stock(products)
     return _describe(clean, "stock_quantity", F.col("stock_quantity"), approx_accuracy).unionByName(
@@ -216,19 +220,23 @@ def product_stats(products: DataFrame, approx_accuracy: int | None = None) -> Da
 def order_value_stats(orders: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Mean, median and 99th percentile of order amounts, to 2 decimals.
 
-    Exact percentiles interpolate linearly at position (n - 1) * p. With
-    ``approx_accuracy`` the percentiles come from a mergeable sketch whose
-    rank error is about 1/accuracy, and only the mean stays exact.
+    Exact percentiles interpolate linearly at position (n - 1) * p and are
+    computed without gathering the values in one task. With
+    ``approx_accuracy`` they come from a mergeable sketch whose rank error is
+    about 1/accuracy, and only the mean stays exact.
     """
     values = _amounts(orders)
+    mean = values.agg(F.avg("v").alias("mean"))
     if approx_accuracy is None:
-        pct = F.percentile("v", [0.5, 0.99])
+        pct = exact_percentiles(values, "v", {"median": 0.5, "p99": 0.99})
     else:
-        pct = F.percentile_approx("v", [0.5, 0.99], approx_accuracy)
-    return values.agg(F.avg("v").alias("mean"), pct.alias("p")).select(
+        pct = values.agg(F.percentile_approx("v", [0.5, 0.99], approx_accuracy).alias("p")).select(
+            F.col("p")[0].cast("double").alias("median"), F.col("p")[1].cast("double").alias("p99")
+        )
+    return mean.crossJoin(pct).select(
         F.round("mean", 2).alias("mean"),
-        F.round(F.col("p")[0].cast("double"), 2).alias("median"),
-        F.round(F.col("p")[1].cast("double"), 2).alias("p99"),
+        F.round("median", 2).alias("median"),
+        F.round("p99", 2).alias("p99"),
     )
 
 
