@@ -39,3 +39,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's configured shuffle width, used to size explicit repartitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def cluster_settings(input_bytes: int | None = None) -> dict[str, str]:
+    """Session settings these jobs are designed for, to pass when building the session.
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed
+    ones (a hot product, customer or order id) and re-plans joins from
+    measured sizes. The initial shuffle width is sized so that a partition of
+    the largest input stays near the advisory size; AQE shrinks it when the
+    data turns out smaller.
+    """
+    advisory = 256 * 1024 * 1024
+    partitions = 2000 if input_bytes is None else max(200, min(100_000, input_bytes // advisory + 1))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advisory),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(advisory),
+        # Products, sellers and one-row bounds fit well under this; order-sized tables never do.
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.sources.bucketing.enabled": "true",
+    }
