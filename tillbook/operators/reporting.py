@@ -35,7 +35,7 @@ def _with_calendar(order_facts: DataFrame) -> DataFrame:
     The attributes are functions of the date, computed in place: the same
     values a join with the calendar would give, without a join or a broadcast.
     """
-    return order_facts.select("*", *calendar_attributes(F.col("order_date")))
+    return order_facts.select("*", *calendar_attributes(F.col("order_date").cast("date")))
 
 
 def revenue_measure(order_facts: DataFrame, by=(), where: Column | None = None) -> DataFrame:
@@ -63,12 +63,15 @@ def revenue_prev_month(order_facts: DataFrame) -> DataFrame:
     included. The previous month is found by shifting the month key by one
     calendar month, so a month without orders is never bridged to an older one.
     """
-    dated = order_facts.where(F.col("order_date").isNotNull())
-    months = dated.agg(
-        F.trunc(F.min("order_date"), "month").alias("lo"), F.trunc(F.max("order_date"), "month").alias("hi")
-    ).select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    revenue = dated.groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        F.sum("total_amount").cast(MONEY).alias("revenue")
+    revenue = (
+        order_facts.where(F.col("order_date").isNotNull())
+        .groupBy(F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("total_amount").cast(MONEY).alias("revenue"))
+    )
+    # The first and last order months bound the calendar's months; derived
+    # from the (small) monthly table, so the orders are scanned once.
+    months = revenue.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
     prev = revenue.select(
         F.add_months("month", 1).alias("month"), F.col("revenue").alias("revenue_prev_month")

@@ -431,13 +431,15 @@ def _order_facts_and_calendar(spark, data_dir):
 
 
 def revenue_measure_job(spark, data_dir):
-    of, _ = _order_facts_and_calendar(spark, data_dir)
-    return reporting.revenue_measure(of, by=["yyyymm"])
+    # Order amounts and dates are those of the order facts; the line units
+    # that order_facts adds are not needed here, so the line join is skipped.
+    fo, _, _ = _facts(spark, data_dir)
+    return reporting.revenue_measure(fo, by=["yyyymm"])
 
 
 def revenue_prev_month_job(spark, data_dir):
-    of, _ = _order_facts_and_calendar(spark, data_dir)
-    return reporting.revenue_prev_month(of)
+    fo, _, _ = _facts(spark, data_dir)
+    return reporting.revenue_prev_month(fo)
 
 
 def selected_product_job(spark, data_dir):
