@@ -123,3 +123,38 @@ def test_preview_is_ordered(spark, data_root, n):
     assert len(rows) == n
     keys = [r["order_id"] for r in rows]
     assert keys == sorted(keys, key=lambda k: (k is not None, k))
+
+
+def test_refresh_stopped_part_way_leaves_whole_marts_and_reruns_cleanly(spark, scratch, data_root, monkeypatch):
+    clean = dict(jobs.read_raw_tables(spark, f"{data_root}/sf0.001"))
+    db = "refresh_stop_test"
+    warehouse.build_analytics(spark, clean, db, reset=True, location=f"{scratch}/wh", as_of="2025-08-08")
+    old = {m: sorted(spark.table(f"{db}.{m}").collect(), key=str) for m in ("topline_monthly", "seller_units")}
+
+    newer = dict(clean)
+    newer["shop_orders"] = clean["shop_orders"].where(~F.col("order_id").endswith("3"))
+    real = warehouse.mart_queries
+
+    def failing(c, as_of=None):
+        # Stands in for a job that dies while computing the fourth mart.
+        q = real(c, as_of)
+        q["seller_units"] = q["seller_units"].withColumn("units_sold", F.assert_true(F.lit(False)).cast("bigint"))
+        return q
+
+    monkeypatch.setattr(warehouse, "mart_queries", failing)
+    with pytest.raises(Exception):
+        warehouse.refresh_marts(spark, newer, db, as_of="2025-08-08")
+    # Marts before the failure switched wholly; the failing one still serves its old version.
+    assert sorted(spark.table(f"{db}.seller_units").collect(), key=str) == old["seller_units"]
+    fo = model.fact_orders(newer["shop_orders"])
+    fi = model.fact_items(newer["order_items"], newer["products"])
+    assert sorted(spark.table(f"{db}.topline_monthly").collect(), key=str) == sorted(
+        marts.topline_monthly(fo, fi).collect(), key=str
+    )
+
+    monkeypatch.setattr(warehouse, "mart_queries", real)
+    manifest = {r["mart"]: r["outcome"] for r in warehouse.refresh_marts(spark, newer, db, as_of="2025-08-08").collect()}
+    assert manifest["seller_units"] == "switched"
+    assert sorted(spark.table(f"{db}.seller_units").collect(), key=str) == sorted(
+        marts.seller_units(fo, fi, newer["products"], newer["sellers"]).collect(), key=str
+    )
