@@ -27,7 +27,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the whole result here as Parquet")
     args = parser.parse_args(argv)
     if args.job == "list":
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, f"{name}_job").__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
     if args.job not in job_names() or not args.data_dir:
         parser.error(f"unknown job or missing data_dir; known jobs: {', '.join(job_names())}")

@@ -222,32 +222,39 @@ def orders_stream_critical_nulls_job(spark, data_dir):
 
 
 def table_preview_job(spark, data_dir):
+    """First five orders by order id (then every other column), for a quick look at raw values."""
     (orders,) = _raw(spark, data_dir, "shop_orders")
     order = [F.col(c).asc_nulls_first() for c in orders.columns]
     return audit.table_preview(orders, 5, order)
 
 
 def table_row_counts_job(spark, data_dir):
+    """Exact row count of every raw table."""
     return audit.table_row_counts(read_raw_tables(spark, data_dir))
 
 
 def null_profile_job(spark, data_dir):
+    """Missing values (NULL, or NaN in floating columns) per raw table and column."""
     return audit.null_profile(read_raw_tables(spark, data_dir))
 
 
 def unique_columns_job(spark, data_dir):
+    """Per raw table and column: distinct values and whether every row is distinct."""
     return audit.unique_columns(read_raw_tables(spark, data_dir))
 
 
 def delimiter_in_values_job(spark, data_dir):
+    """Per raw table and column: values whose text holds the CSV delimiter ';'."""
     return audit.delimiter_in_values(read_raw_tables(spark, data_dir))
 
 
 def clean_audit_summary_job(spark, data_dir):
+    """Rows and missing values per column after cleaning, to confirm the rules worked."""
     return audit.clean_audit_summary(cleaning.clean_tables(read_raw_tables(spark, data_dir)))
 
 
 def total_null_cells_job(spark, data_dir):
+    """Total missing cells of the orders and order-lines tables."""
     orders, items = _raw(spark, data_dir, "shop_orders", "order_items")
     return audit.total_null_cells({"shop_orders": orders, "order_items": items})
 
@@ -258,39 +265,48 @@ def referential_integrity_job(spark, data_dir):
 
 
 def key_is_unique_job(spark, data_dir):
+    """Whether order_id identifies orders uniquely, and how many ids repeat."""
     (orders,) = _raw(spark, data_dir, "shop_orders")
     return audit.key_is_unique(orders, "order_id")
 
 
 def value_minimums_job(spark, data_dir):
+    """Smallest order amount, line quantity and list price, to reveal negatives and zeros."""
     return audit.value_minimums(*_raw(spark, data_dir, "shop_orders", "order_items", "products"))
 
 
 def drop_malformed_columns_job(spark, data_dir):
+    """Sellers without columns whose names hold ';' (left by broken CSV imports)."""
     return cleaning.drop_malformed_columns(*_raw(spark, data_dir, "sellers"))
 
 
 def fill_seller_location_job(spark, data_dir):
+    """Sellers with missing locations shown as 'unknown'."""
     return cleaning.fill_seller_location(*_raw(spark, data_dir, "sellers"))
 
 
 def fill_product_stock_job(spark, data_dir):
+    """Products with missing stock_quantity set to 0 (stock untouched)."""
     return cleaning.fill_product_stock(*_raw(spark, data_dir, "products"))
 
 
 def fill_event_keys_job(spark, data_dir):
+    """Web events with missing product and seller ids set to -1."""
     return cleaning.fill_event_keys(*_raw(spark, data_dir, "web_events"))
 
 
 def coerce_datetime_columns_job(spark, data_dir):
+    """Orders with order_date parsed to a timestamp; unparsable values become NULL."""
     return cleaning.coerce_datetime_columns(*_raw(spark, data_dir, "shop_orders"))
 
 
 def convert_datetime_if_valid_job(spark, data_dir):
+    """Sellers with join_date parsed only if every value parses, else left as text."""
     return cleaning.convert_datetime_if_valid(*_raw(spark, data_dir, "sellers"))
 
 
 def cleaning_report_job(spark, data_dir):
+    """Per raw table: rows, columns, dropped columns, filled cells and parsed date columns."""
     return cleaning.cleaning_report(read_raw_tables(spark, data_dir))
 
 
@@ -298,86 +314,104 @@ def cleaning_report_job(spark, data_dir):
 
 
 def v_orders_job(spark, data_dir):
+    """Typed orders: parsed order time and the amount as money."""
     return model.v_orders(*_raw(spark, data_dir, "shop_orders"))
 
 
 def v_order_items_job(spark, data_dir):
+    """Typed order lines: order, product and integer quantity."""
     return model.v_order_items(*_raw(spark, data_dir, "order_items"))
 
 
 def v_products_job(spark, data_dir):
+    """Typed products with the list price as money."""
     return model.v_products(*_raw(spark, data_dir, "products"))
 
 
 def v_sellers_job(spark, data_dir):
+    """Sellers with 'unknown' for missing locations."""
     return model.v_sellers(*_raw(spark, data_dir, "sellers"))
 
 
 def fact_orders_job(spark, data_dir):
+    """Order fact: every order row, missing amounts counted as 0."""
     return model.fact_orders(*_raw(spark, data_dir, "shop_orders"))
 
 
 def fact_items_job(spark, data_dir):
+    """Line fact: lines of known products with price and estimated revenue."""
     return model.fact_items(*_raw(spark, data_dir, "order_items", "products"))
 
 
 def topline_monthly_job(spark, data_dir):
+    """Monthly revenue, orders, customers, units and average order value."""
     fo, fi, _ = _facts(spark, data_dir)
     return marts.topline_monthly(fo, fi)
 
 
 def topline_monthly_approx_customers_job(spark, data_dir):
+    """Monthly topline with a sketch-based customer count for very large volumes."""
     fo, fi, _ = _facts(spark, data_dir)
     return marts.topline_monthly(fo, fi, approx_customers=True)
 
 
 def order_facts_job(spark, data_dir):
+    """Per order row: date, amount, units, weekday and hour."""
     fo, fi, _ = _facts(spark, data_dir)
     return marts.order_facts(fo, fi)
 
 
 def product_units_job(spark, data_dir):
+    """Per sold product: units and first/last sale date."""
     fo, fi, products = _facts(spark, data_dir)
     return marts.product_units(fo, fi, products)
 
 
 def seller_units_job(spark, data_dir):
+    """Per seller of the products sold: units, distinct orders and customers."""
     fo, fi, products = _facts(spark, data_dir)
     (sellers,) = _raw(spark, data_dir, "sellers")
     return marts.seller_units(fo, fi, products, sellers)
 
 
 def customer_summary_job(spark, data_dir):
+    """Per customer: orders, spend, average order value, first/last order and recency."""
     fo, _, _ = _facts(spark, data_dir)
     return marts.customer_summary(fo, AS_OF)
 
 
 def cohorts_monthly_job(spark, data_dir):
+    """Distinct buyers per month of first order and month of activity."""
     fo, _, _ = _facts(spark, data_dir)
     return marts.cohorts_monthly(fo)
 
 
 def product_est_revenue_job(spark, data_dir):
+    """Per product: estimated revenue (quantity x list price)."""
     _, fi, products = _facts(spark, data_dir)
     return marts.product_est_revenue(fi, products)
 
 
 def dim_date_job(spark, data_dir):
+    """Calendar from the first to the last order date with report attributes."""
     fo, _, _ = _facts(spark, data_dir)
     return marts.dim_date(fo)
 
 
 def order_anomalies_job(spark, data_dir):
+    """Orders whose paid total is at least 50 PLN away from their line estimate."""
     fo, fi, _ = _facts(spark, data_dir)
     return marts.order_anomalies(fo, fi, ANOMALY_THRESHOLD)
 
 
 def rfm_scores_job(spark, data_dir):
+    """Recency, frequency and monetary values with global quintile scores."""
     fo, _, _ = _facts(spark, data_dir)
     return rfm.rfm_scores(marts.customer_summary(fo, AS_OF))
 
 
 def rfm_segments_job(spark, data_dir):
+    """RFM scores with their segment labels."""
     return rfm.rfm_segments(rfm_scores_job(spark, data_dir))
 
 
@@ -385,11 +419,13 @@ def rfm_segments_job(spark, data_dir):
 
 
 def check_critical_nulls_job(spark, data_dir):
+    """Missing order dates and amounts in the clean orders."""
     (orders,) = _raw(spark, data_dir, "shop_orders")
     return quality.check_critical_nulls(cleaning.clean_table("shop_orders", orders))
 
 
 def check_duplicate_keys_job(spark, data_dir):
+    """Repeated keys in the stored order, product, seller and customer marts."""
     stored, _ = _stored_marts(spark, data_dir, ["order_facts", "product_units", "seller_units", "customer_summary"])
     return quality.check_duplicate_keys(
         stored["order_facts"], stored["product_units"], stored["seller_units"], stored["customer_summary"]
@@ -397,22 +433,26 @@ def check_duplicate_keys_job(spark, data_dir):
 
 
 def check_monthly_revenue_job(spark, data_dir):
+    """Stored monthly revenue that differs from the order fact."""
     fo, fi, _ = _facts(spark, data_dir)
     return quality.check_monthly_revenue(_stored(spark, marts.topline_monthly(fo, fi), "topline"), fo)
 
 
 def check_product_units_job(spark, data_dir):
+    """Stored product units that differ from the raw order lines."""
     fo, fi, products = _facts(spark, data_dir)
     (items,) = _raw(spark, data_dir, "order_items")
     return quality.check_product_units(_stored(spark, marts.product_units(fo, fi, products), "product-units"), items)
 
 
 def check_month_count_job(spark, data_dir):
+    """Stored topline row count against the distinct order months."""
     fo, fi, _ = _facts(spark, data_dir)
     return quality.check_month_count(_stored(spark, marts.topline_monthly(fo, fi), "topline"), fo)
 
 
 def revenue_consistency_job(spark, data_dir):
+    """Order revenue against line totals x quantity, within 5%."""
     return quality.revenue_consistency(*_raw(spark, data_dir, "shop_orders", "order_items"))
 
 
@@ -431,6 +471,7 @@ def _order_facts_and_calendar(spark, data_dir):
 
 
 def revenue_measure_job(spark, data_dir):
+    """Revenue per 'YYYY-MM' month label (the report's revenue measure)."""
     # Order amounts and dates are those of the order facts; the line units
     # that order_facts adds are not needed here, so the line join is skipped.
     fo, _, _ = _facts(spark, data_dir)
@@ -438,25 +479,30 @@ def revenue_measure_job(spark, data_dir):
 
 
 def revenue_prev_month_job(spark, data_dir):
+    """Each month's revenue, the previous calendar month's, and the change."""
     fo, _, _ = _facts(spark, data_dir)
     return reporting.revenue_prev_month(fo)
 
 
 def selected_product_job(spark, data_dir):
+    """Product page title for product 1."""
     (products,) = _raw(spark, data_dir, "products")
     return reporting.selected_product(model.v_products(products), F.col("product_id") == 1)
 
 
 def overview_kpis_job(spark, data_dir):
+    """Headline revenue, orders, customers, units and average order value."""
     fo, fi, _ = _facts(spark, data_dir)
     return reporting.overview_kpis(fo, fi)
 
 
 def segment_activity_job(spark, data_dir):
+    """Customers, orders, spend and mean recency per RFM segment."""
     return reporting.segment_activity(rfm_segments_job(spark, data_dir))
 
 
 def top_n_ranking_job(spark, data_dir):
+    """Top 10 products by units sold."""
     fo, fi, products = _facts(spark, data_dir)
     pu = marts.product_units(fo, fi, products)
     return reporting.top_n(
@@ -465,28 +511,34 @@ def top_n_ranking_job(spark, data_dir):
 
 
 def seller_performance_distribution_job(spark, data_dir):
+    """Sellers binned by units sold (10 bins)."""
     return reporting.seller_performance_distribution(seller_units_job(spark, data_dir), 10)
 
 
 def category_share_job(spark, data_dir):
+    """Each category's units and share of all units."""
     return reporting.category_share(product_units_job(spark, data_dir))
 
 
 def discrepancy_histogram_job(spark, data_dir):
+    """Flagged orders binned by their gap (20 bins)."""
     return reporting.discrepancy_histogram(order_anomalies_job(spark, data_dir), 20)
 
 
 def customer_drillthrough_job(spark, data_dir):
+    """Orders of customer 1 with date, amount and units."""
     of, _ = _order_facts_and_calendar(spark, data_dir)
     return reporting.customer_drillthrough(of, 1)
 
 
 def product_drillthrough_job(spark, data_dir):
+    """Order lines of product 1 with the order's date and buyer."""
     fo, fi, _ = _facts(spark, data_dir)
     return reporting.product_drillthrough(fi, marts.order_facts(fo, fi), 1)
 
 
 def seller_drillthrough_job(spark, data_dir):
+    """Order lines of every product of seller 1."""
     fo, fi, products = _facts(spark, data_dir)
     return reporting.seller_drillthrough(fi, marts.order_facts(fo, fi), products, 1)
 
@@ -495,52 +547,65 @@ def seller_drillthrough_job(spark, data_dir):
 
 
 def order_value_histogram_job(spark, data_dir):
+    """Order amounts in 40 equal-width bins."""
     return stats.order_value_histogram(*_raw(spark, data_dir, "shop_orders"), bins=40)
 
 
 def order_value_density_job(spark, data_dir):
+    """Kernel density of order amounts on 200 points, scaled to the histogram."""
     return stats.order_value_density(*_raw(spark, data_dir, "shop_orders"), points=200, bins=40)
 
 
 def monthly_revenue_aov_job(spark, data_dir):
+    """Monthly revenue, paid orders and average order value up to 2025-07."""
     return stats.monthly_revenue_aov(*_raw(spark, data_dir, "shop_orders"), through=THROUGH)
 
 
 def monthly_revenue_job(spark, data_dir):
+    """Revenue per month over all dated orders."""
     return stats.monthly_revenue(*_raw(spark, data_dir, "shop_orders"))
 
 
 def top_products_by_name_job(spark, data_dir):
+    """Top 10 product names by units, same-named products merged."""
     return stats.top_products_by_name(*_raw(spark, data_dir, "order_items", "products"), n=TOP_N)
 
 
 def top_sellers_by_name_job(spark, data_dir):
+    """Top 10 seller names by units of their products."""
     return stats.top_sellers_by_name(*_raw(spark, data_dir, "order_items", "products", "sellers"), n=TOP_N)
 
 
 def top_products_by_id_job(spark, data_dir):
+    """Top 10 product ids by units, then named."""
     return stats.top_products_by_id(*_raw(spark, data_dir, "order_items", "products"), n=TOP_N)
 
 
 def top_sellers_by_id_job(spark, data_dir):
+    """Top 10 sellers by units of their products, with their details."""
     return stats.top_sellers_by_id(*_raw(spark, data_dir, "order_items", "products", "sellers"), n=TOP_N)
 
 
 def orders_per_user_histogram_job(spark, data_dir):
+    """Customers binned by their number of orders (30 bins)."""
     return stats.orders_per_user_histogram(*_raw(spark, data_dir, "shop_orders"), bins=30)
 
 
 def product_stats_job(spark, data_dir):
+    """Count, mean, exact median, min and max of stock_quantity and price."""
     return stats.product_stats(*_raw(spark, data_dir, "products"))
 
 
 def product_stats_approx_job(spark, data_dir):
+    """Product statistics with a sketch-based median."""
     return stats.product_stats(*_raw(spark, data_dir, "products"), approx_accuracy=10000)
 
 
 def order_value_stats_job(spark, data_dir):
+    """Mean, exact median and 99th percentile of order amounts."""
     return stats.order_value_stats(*_raw(spark, data_dir, "shop_orders"))
 
 
 def order_value_stats_approx_job(spark, data_dir):
+    """Order amount statistics with sketch-based percentiles."""
     return stats.order_value_stats(*_raw(spark, data_dir, "shop_orders"), approx_accuracy=10000)
