@@ -234,3 +234,19 @@ def test_grain_violation_blocks_publishing(spark):
     except quality.GrainViolation:
         raised = True
     assert raised
+
+
+def test_best_is_high_mirrors_scores(spark):
+    summary = spark.createDataFrame(
+        [(u, 10 - u, Decimal(1000 - 100 * u), u) for u in range(1, 6)],
+        "user_id bigint, orders_count bigint, total_spend decimal(18,2), recency_days int",
+    )
+    seg = rfm.rfm_segments(rfm.rfm_scores(summary, best_is_high=True)).orderBy("user_id").collect()
+    assert [r["r_score"] for r in seg] == [5, 4, 3, 2, 1]
+    assert seg[0]["rfm_segment"] == "Champions" and seg[-1]["rfm_segment"] == "At Risk"
+
+
+def test_explicit_date_columns(spark):
+    df = spark.createDataFrame([("2024-01-02 03:04:05", "2024-01-02")], "session_start string, order_date string")
+    out = cleaning.coerce_datetime_columns(df, columns=["session_start"])
+    assert dict(out.dtypes) == {"session_start": "timestamp_ntz", "order_date": "string"}

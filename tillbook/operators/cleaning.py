@@ -64,23 +64,29 @@ def fill_event_keys(events: DataFrame) -> DataFrame:
     return out
 
 
-def date_like_columns(df: DataFrame, keywords=DATE_KEYWORDS) -> list[str]:
-    """Text columns whose name contains one of ``keywords``, in column order."""
+def date_like_columns(df: DataFrame, keywords=DATE_KEYWORDS, columns=None) -> list[str]:
+    """Text columns whose name contains one of ``keywords`` (or is listed in ``columns``), in column order.
+
+    Name matching is a case-sensitive substring test, so it misses names such
+    as ``session_start``; pass ``columns`` to name them explicitly.
+    """
+    listed = set(columns or ())
     return [
         f.name
         for f in df.schema.fields
-        if isinstance(f.dataType, StringType) and any(k in f.name for k in keywords)
+        if isinstance(f.dataType, StringType)
+        and (f.name in listed if columns is not None else any(k in f.name for k in keywords))
     ]
 
 
-def coerce_datetime_columns(df: DataFrame, keywords=DATE_KEYWORDS) -> DataFrame:
+def coerce_datetime_columns(df: DataFrame, keywords=DATE_KEYWORDS, columns=None) -> DataFrame:
     """Parse each date-like text column to ``timestamp_ntz``; bad values become NULL.
 
     Already-parsed and non-text columns are left alone, so the rule is
     idempotent. Only the accepted layouts are parsed (see
     ``parse_timestamp_text``); there is no format guessing.
     """
-    targets = set(date_like_columns(df, keywords))
+    targets = set(date_like_columns(df, keywords, columns))
     if not targets:
         return df
     return df.select(
@@ -100,7 +106,7 @@ def unparsable_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def convert_datetime_if_valid(df: DataFrame, keywords=DATE_KEYWORDS) -> DataFrame:
+def convert_datetime_if_valid(df: DataFrame, keywords=DATE_KEYWORDS, columns=None) -> DataFrame:
     """Convert a date-like text column only if every value in it parses.
 
     One aggregate over the table counts the failing values of all candidate
@@ -108,7 +114,7 @@ def convert_datetime_if_valid(df: DataFrame, keywords=DATE_KEYWORDS) -> DataFram
     ``timestamp_ntz`` (empty text and NULL give NULL). Deciding the output
     schema needs that one-row answer on the driver.
     """
-    candidates = date_like_columns(df, keywords)
+    candidates = date_like_columns(df, keywords, columns)
     if not candidates:
         return df
     failures = unparsable_counts(df, candidates).first().asDict()

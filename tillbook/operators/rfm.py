@@ -24,12 +24,14 @@ SEGMENT_LABELS = (
 )
 
 
-def rfm_scores(customer_summary: DataFrame, tiles: int = 5) -> DataFrame:
+def rfm_scores(customer_summary: DataFrame, tiles: int = 5, best_is_high: bool = False) -> DataFrame:
     """Recency, frequency and monetary values with a global tile for each.
 
     Tile 1 holds the most recent (lowest recency, NULL last), the most
     frequent and the highest-spending customers; ties break by ``user_id``
-    ascending with the NULL user last, so the scores are reproducible.
+    ascending with the NULL user last, so the scores are reproducible. With
+    ``best_is_high`` the scores are mirrored (tiles + 1 - tile), so that the
+    best customers score highest and the segment labels read the right way.
     """
     base = customer_summary.select(
         "user_id",
@@ -42,14 +44,19 @@ def rfm_scores(customer_summary: DataFrame, tiles: int = 5) -> DataFrame:
     ranked = global_row_number(ranked, [F.col("frequency").desc_nulls_last(), user], "_f")
     ranked = global_row_number(ranked, [F.col("monetary").desc_nulls_last(), user], "_m")
     n = F.col("_n")
+
+    def score(rank_col: str):
+        tile = tile_of_rank(F.col(rank_col), n, tiles)
+        return (F.lit(tiles + 1) - tile).cast("int") if best_is_high else tile
+
     return ranked.select(
         "user_id",
         "recency",
         "frequency",
         "monetary",
-        tile_of_rank(F.col("_r"), n, tiles).alias("r_score"),
-        tile_of_rank(F.col("_f"), n, tiles).alias("f_score"),
-        tile_of_rank(F.col("_m"), n, tiles).alias("m_score"),
+        score("_r").alias("r_score"),
+        score("_f").alias("f_score"),
+        score("_m").alias("m_score"),
     )
 
 
