@@ -158,3 +158,11 @@ def test_refresh_stopped_part_way_leaves_whole_marts_and_reruns_cleanly(spark, s
     assert sorted(spark.table(f"{db}.seller_units").collect(), key=str) == sorted(
         marts.seller_units(fo, fi, newer["products"], newer["sellers"]).collect(), key=str
     )
+
+
+def test_clean_export_skips_temporary_views(spark, scratch, data_root):
+    raw = {n: df for n, df in jobs.read_raw_tables(spark, f"{data_root}/sf0.001").items() if n in ("sellers", "users")}
+    layers.build_clean_layer(spark, raw, "clean_view_test", f"{scratch}/c")
+    raw["sellers"].createOrReplaceTempView("not_a_clean_table")
+    manifest = layers.export_clean_csv(spark, "clean_view_test", f"{scratch}/out")
+    assert sorted(r["table_name"] for r in manifest.collect()) == ["sellers", "users"]
