@@ -15,17 +15,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import ensure_checkpoint_dir, shuffle_partitions
+from tillbook.session import ensure_checkpoint_dir
 
 
 def ranked_distinct_values(values: DataFrame, value: str = "v", num_partitions: int | None = None) -> DataFrame:
     """Distinct values with their count ``w`` and ``start``, the number of smaller values."""
     spark = values.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or shuffle_partitions(spark)
     counts = values.groupBy(value).agg(F.count(F.lit(1)).alias("w"))
+    by_range = (
+        counts.repartitionByRange(num_partitions, F.col(value).asc())
+        if num_partitions
+        else counts.repartitionByRange(F.col(value).asc())
+    )
     ranged = (
-        counts.repartitionByRange(parts, F.col(value).asc())
+        by_range
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )

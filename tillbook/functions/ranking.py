@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import ensure_checkpoint_dir, shuffle_partitions
+from tillbook.session import ensure_checkpoint_dir
 
 # monotonically_increasing_id keeps the partition index in the upper 31 bits
 # and the row's position inside the partition in the lower 33 bits.
@@ -36,9 +36,12 @@ def global_row_number(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or shuffle_partitions(spark)
+    # Without an explicit count the width comes from the session and adaptive
+    # execution may merge neighbouring ranges of small data; merged ranges stay
+    # in order, so partition ids still follow the sort order.
+    by_range = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(parts, *order)
+        by_range
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())

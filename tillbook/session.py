@@ -12,15 +12,14 @@ def shared_root(spark: SparkSession) -> str:
 
     Checkpoints, stream progress and job scratch output must survive the loss
     of any executor, so they go to the folder the cluster names for that
-    purpose and never to a machine-local temporary directory.
+    purpose and never to a machine-local temporary directory. When the
+    session names none, a folder under the session's warehouse directory
+    (where the cluster keeps its tables) is used instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_tillbook_work"
     return root.rstrip("/")
 
 
