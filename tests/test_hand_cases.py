@@ -250,3 +250,16 @@ def test_explicit_date_columns(spark):
     df = spark.createDataFrame([("2024-01-02 03:04:05", "2024-01-02")], "session_start string, order_date string")
     out = cleaning.coerce_datetime_columns(df, columns=["session_start"])
     assert dict(out.dtypes) == {"session_start": "timestamp_ntz", "order_date": "string"}
+
+
+def test_previous_month_filter_applies_after_the_shift(spark):
+    fo, fi, *_ = _facts(
+        spark,
+        [("o1", 1, "2024-12-10", "c", 1, 10.0), ("o2", 1, "2025-01-10", "c", 1, 30.0)],
+        [],
+        [],
+    )
+    rows = reporting.revenue_prev_month(fo, F.col("month") >= F.lit("2025-01-01").cast("date")).collect()
+    assert [(r["month"], r["revenue_prev_month"], r["mom_change"]) for r in rows] == [
+        (dt.date(2025, 1, 1), Decimal("10.00"), Decimal("20.00"))
+    ]

@@ -56,12 +56,14 @@ def revenue_measure(order_facts: DataFrame, by=(), where: Column | None = None)
     return rows.groupBy(*by).agg(agg).orderBy(*[F.col(c).asc_nulls_last() for c in by])
 
 
-def revenue_prev_month(order_facts: DataFrame) -> DataFrame:
+def revenue_prev_month(order_facts: DataFrame, where: Column | None = None) -> DataFrame:
     """Each calendar month's revenue next to the previous calendar month's and the change.
 
     Months run from the first to the last order date, months without orders
     included. The previous month is found by shifting the month key by one
     calendar month, so a month without orders is never bridged to an older one.
+    ``where`` (a filter on ``month``) applies after the shift, so the first
+    selected month still shows the revenue of the month before it.
     """
     revenue = (
         order_facts.where(F.col("order_date").isNotNull())
@@ -76,7 +78,7 @@ def revenue_prev_month(order_facts: DataFrame) -> DataFrame:
     prev = revenue.select(
         F.add_months("month", 1).alias("month"), F.col("revenue").alias("revenue_prev_month")
     )
-    return (
+    rows = (
         months.join(revenue, "month", "left")
         .join(prev, "month", "left")
         .select(
@@ -85,8 +87,10 @@ def revenue_prev_month(order_facts: DataFrame) -> DataFrame:
             "revenue_prev_month",
             (F.col("revenue") - F.col("revenue_prev_month")).cast(MONEY).alias("mom_change"),
         )
-        .orderBy("month")
     )
+    if where is not None:
+        rows = rows.where(where)
+    return rows.orderBy("month")
 
 
 def selected_product(v_products: DataFrame, where: Column | None = None) -> DataFrame:
