@@ -52,3 +52,17 @@ def test_bucketed_layout_joins_orders_and_lines_without_shuffle(spark, data_root
     got = marts.order_facts(fo, fi)
     want = marts.order_facts(fo0, fi0)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_month_filter_prunes_layout_partitions(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from tillbook.operators import cleaning
+    from tillbook.plans import layout
+
+    orders = cleaning.clean_table("shop_orders", spark.read.parquet(f"{data_root}/sf0.001/shop_orders.parquet"))
+    stored = layout.layout_orders(spark, orders, "prune_test", location=f"{scratch}/db", buckets=2)
+    march = stored.where(F.col("order_month") == F.lit("2025-03-01").cast("date"))
+    plan = _plan(march)
+    assert "PartitionFilters: [isnotnull(order_month" in plan
+    assert march.count() == orders.where(F.trunc(F.col("order_date").cast("date"), "month") == F.lit("2025-03-01").cast("date")).count()
