@@ -64,12 +64,9 @@ def csv_table_scan_job(spark, data_dir):
 
 
 def table_replace_job(spark, data_dir):
-    """Store products in a database twice over (replacing) and return the stored table."""
+    """Store products in a database (created if missing), replacing any earlier table; return it read back."""
     (products,) = _raw(spark, data_dir, "products")
-    db = _database("replace")
-    location = new_work_dir(spark, "replace")
-    catalog.replace_table(products.limit(0).drop("stock"), db, "products", location)
-    return catalog.replace_table(products, db, "products", location)
+    return catalog.replace_table(products, _database("replace"), "products", new_work_dir(spark, "replace"))
 
 
 def raw_csv_export_job(spark, data_dir):
@@ -465,11 +462,6 @@ def enforce_mart_grain_job(spark, data_dir):
 # ---- report measures and datasets ------------------------------------------------
 
 
-def _order_facts_and_calendar(spark, data_dir):
-    fo, fi, products = _facts(spark, data_dir)
-    return marts.order_facts(fo, fi), marts.dim_date(fo)
-
-
 def revenue_measure_job(spark, data_dir):
     """Revenue per 'YYYY-MM' month label (the report's revenue measure)."""
     # Order amounts and dates are those of the order facts; the line units
@@ -527,8 +519,8 @@ def discrepancy_histogram_job(spark, data_dir):
 
 def customer_drillthrough_job(spark, data_dir):
     """Orders of customer 1 with date, amount and units."""
-    of, _ = _order_facts_and_calendar(spark, data_dir)
-    return reporting.customer_drillthrough(of, 1)
+    fo, fi, _ = _facts(spark, data_dir)
+    return reporting.customer_drillthrough(marts.order_facts(fo, fi), 1)
 
 
 def product_drillthrough_job(spark, data_dir):
