@@ -263,3 +263,13 @@ def test_previous_month_filter_applies_after_the_shift(spark):
     assert [(r["month"], r["revenue_prev_month"], r["mom_change"]) for r in rows] == [
         (dt.date(2025, 1, 1), Decimal("10.00"), Decimal("20.00"))
     ]
+
+
+def test_delimiter_counts_on_text_and_numbers(spark):
+    from tillbook.operators import audit
+
+    df = spark.createDataFrame([(11, "a;b", 1.5), (2, "c", None), (21, None, 10.0)], "id bigint, name string, v double")
+    semi = {r["column_name"]: r["rows_with_token"] for r in audit.delimiter_in_values({"t": df}).collect()}
+    assert semi == {"id": 0, "name": 1, "v": 0}
+    ones = {r["column_name"]: r["rows_with_token"] for r in audit.delimiter_in_values({"t": df}, token="1").collect()}
+    assert ones == {"id": 2, "name": 0, "v": 2}

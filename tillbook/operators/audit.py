@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from tillbook.functions.columns import as_timestamp, missing
 from tillbook.functions.sql_text import sql_time
@@ -134,13 +134,25 @@ def unique_columns(tables: dict[str, DataFrame], sample: int | None = None) -> D
     return _union(frames)
 
 
+# Every character that can occur in the text form of a number, boolean, date
+# or timestamp ("-1.5E10", "NaN", "-Infinity", "true", "2024-01-02 03:04:05.6").
+_NON_TEXT_CHARACTERS = set("0123456789+-.:E TNaInfinityruefals")
+
+
+def _token_count(df: DataFrame, name: str, token: str) -> Column:
+    """Values of one column whose text form contains ``token``.
+
+    Only text columns can hold a token with characters that never occur in
+    the text of numbers, booleans, dates or timestamps; other columns are
+    counted as 0 without casting every value to text.
+    """
+    if not isinstance(df.schema[name].dataType, StringType) and not set(token) <= _NON_TEXT_CHARACTERS:
+        return F.lit(0).cast("bigint")
+    return F.count_if(F.col(f"`{name}`").cast("string").contains(token))
+
+
 def _token_counts_row(df: DataFrame, token: str) -> DataFrame:
-    return df.agg(
-        *[
-            F.count_if(F.col(f"`{c}`").cast("string").contains(token)).alias(c)
-            for c in df.columns
-        ]
-    )
+    return df.agg(*[_token_count(df, c, token).alias(c) for c in df.columns])
 
 
 def delimiter_in_values(
@@ -178,7 +190,7 @@ def audit_summary(
             F.create_map(
                 *[x for c in cols for x in (F.lit(c), F.count_if(missing(F.col(f"`{c}`"), d.schema[c].dataType)))]
             ).alias("null_counts"),
-            F.array(*[F.count_if(F.col(f"`{c}`").cast("string").contains(token)) for c in cols]).alias("token_counts"),
+            F.array(*[_token_count(d, c, token) for c in cols]).alias("token_counts"),
             F.array(*[_distinct_expr(d, c) for c in cols]).alias("distinct_counts"),
         )
         notes = []
