@@ -166,3 +166,18 @@ def test_clean_export_skips_temporary_views(spark, scratch, data_root):
     raw["sellers"].createOrReplaceTempView("not_a_clean_table")
     manifest = layers.export_clean_csv(spark, "clean_view_test", f"{scratch}/out")
     assert sorted(r["table_name"] for r in manifest.collect()) == ["sellers", "users"]
+
+
+def test_bucketed_build_gives_the_same_marts(spark, scratch, data_root):
+    clean = dict(jobs.read_raw_tables(spark, f"{data_root}/odd"))
+    plain = {r["mart"]: (r["rows"], r["action"]) for r in warehouse.build_analytics(
+        spark, clean, "plain_build_test", reset=True, location=f"{scratch}/p", as_of="2025-08-08").collect()}
+    laid = {r["mart"]: (r["rows"], r["action"]) for r in warehouse.build_analytics(
+        spark, clean, "bucketed_build_test", reset=True, location=f"{scratch}/b", as_of="2025-08-08",
+        layout_buckets=4).collect()}
+    assert plain == laid
+    for mart, (_, action) in plain.items():
+        if action == "created":
+            a = spark.table(f"plain_build_test.{mart}")
+            b = spark.table(f"bucketed_build_test.{mart}")
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, mart

@@ -106,6 +106,16 @@ def _grain_ok(stored: DataFrame, mart: str) -> bool:
     return grain_violations(stored, MART_KEYS[mart]).limit(1).count() == 0
 
 
+def _laid_out(spark: SparkSession, clean: dict[str, DataFrame], database: str, buckets: int | None):
+    """The clean tables, with orders and lines bucketed by order id when ``buckets`` is given."""
+    if not buckets:
+        return clean
+    from tillbook.plans.layout import layout_tables
+
+    root = database_location(spark, database)
+    return layout_tables(spark, clean, f"{database}_layout", location=f"{root}/_layout", buckets=buckets)
+
+
 def build_analytics(
     spark: SparkSession,
     clean: dict[str, DataFrame],
@@ -113,17 +123,22 @@ def build_analytics(
     reset: bool = False,
     location: str | None = None,
     as_of=None,
+    layout_buckets: int | None = None,
 ) -> DataFrame:
     """Define the views and store every mart that does not exist yet.
 
     With ``reset`` the analytics database is dropped first. Each new mart is
     written as a version and published only when its key is unique; a mart
-    with a repeated key is marked 'rejected' and not published.
+    with a repeated key is marked 'rejected' and not published. With
+    ``layout_buckets`` the clean orders and lines are first stored bucketed by
+    order id, so the marts join them without shuffling either table.
     """
     if reset:
         spark.sql(f"DROP DATABASE IF EXISTS {quote(database)} CASCADE")
+        spark.sql(f"DROP DATABASE IF EXISTS {quote(database + '_layout')} CASCADE")
     ensure_database(spark, database, location)
     root = database_location(spark, database)
+    clean = _laid_out(spark, clean, database, layout_buckets)
     define_views(clean, prefix=f"{database}_")
     manifest = []
     for mart, query in mart_queries(clean, as_of).items():
@@ -141,15 +156,22 @@ def build_analytics(
 
 
 def refresh_marts(
-    spark: SparkSession, clean: dict[str, DataFrame], database: str, as_of=None, marts=MART_NAMES
+    spark: SparkSession,
+    clean: dict[str, DataFrame],
+    database: str,
+    as_of=None,
+    marts=MART_NAMES,
+    layout_buckets: int | None = None,
 ) -> DataFrame:
     """Recompute every mart (the calendar included) and switch readers per mart.
 
     A version whose key repeats is 'rejected' and the previous version stays
     published; otherwise it is 'switched'. Old versions are kept.
+    ``layout_buckets`` works as in ``build_analytics``.
     """
     ensure_database(spark, database)
     root = database_location(spark, database)
+    clean = _laid_out(spark, clean, database, layout_buckets)
     queries = mart_queries(clean, as_of)
     manifest = []
     for mart in marts:
