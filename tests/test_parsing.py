@@ -55,3 +55,21 @@ def test_parser_matches_brute_force(spark):
     got = {r["i"]: r["p"] for r in df.select("i", parse_timestamp_text(F.col("t")).alias("p")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == brute_force(t), (t, got[i], brute_force(t))
+
+
+def test_money_rounds_half_away_from_zero_on_decimal_text(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tillbook.functions.columns import money
+
+    rng = random.Random(5)
+    values = [round(rng.uniform(-5000, 5000), rng.choice([2, 3])) for _ in range(2000)]
+    values += [1.005, 2.675, -1.005, 0.125, 1e-7, float("nan"), float("inf"), 1e20, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = {r["i"]: r["m"] for r in df.select("i", money("v").alias("m")).collect()}
+    for i, v in enumerate(values):
+        if v is None or v != v or v in (float("inf"), 1e20):
+            want = None
+        else:
+            want = Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert got[i] == want, (v, got[i], want)
