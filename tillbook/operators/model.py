@@ -82,9 +82,11 @@ def fact_items(items: DataFrame, products: DataFrame) -> DataFrame:
     Lines with a NULL or unknown product id drop out; lines whose order is
     missing stay. NULL quantity and price count as 0. The products table is a
     reference table sized by catalogue, not by order volume, so Spark
-    broadcasts it when its estimated size is under the broadcast threshold
-    and otherwise shuffles both sides; either way the hot best-selling
-    product never lands on a single reducer of a broadcast join.
+    broadcasts it when its estimated size is under the broadcast threshold;
+    a broadcast join streams the lines where they are, so the hot
+    best-selling product costs nothing extra. Beyond the threshold both sides
+    shuffle on product id and adaptive execution splits the hot product's
+    partition.
     """
     lines = v_order_items(items)
     prices = v_products(products).select("product_id", "price")
