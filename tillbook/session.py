@@ -61,4 +61,7 @@ def cluster_settings(input_bytes: int | None = None) -> dict[str, str]:
         # Products, sellers and one-row bounds fit well under this; order-sized tables never do.
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.sources.bucketing.enabled": "true",
+        # Ranking and exact percentiles checkpoint intermediate rows; let Spark
+        # remove those files once nothing refers to them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
