@@ -73,3 +73,31 @@ def test_money_rounds_half_away_from_zero_on_decimal_text(spark):
         else:
             want = Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert got[i] == want, (v, got[i], want)
+
+
+def test_binning_matches_brute_force(spark):
+    import math
+
+    from tillbook.functions.binning import equal_width_histogram
+
+    rng = random.Random(23)
+    cases = [
+        [rng.uniform(-50, 50) for _ in range(500)],
+        [float(rng.randrange(0, 7)) for _ in range(300)],
+        [3.0] * 10,
+        [1.0, 2.0, float("nan"), None, 2.0],
+    ]
+    for values in cases:
+        for bins in (1, 3, 7, 40):
+            df = spark.createDataFrame([(v,) for v in values], "v double")
+            got = [(r["bin"], r["c"]) for r in equal_width_histogram(df, "v", bins, "c").collect()]
+            present = [v for v in values if v is not None and not math.isnan(v)]
+            lo, hi = min(present), max(present)
+            if lo == hi:
+                lo, hi = lo - 0.5, hi + 0.5
+            w = (hi - lo) / bins
+            want = [0] * bins
+            for v in present:
+                want[min(int(math.floor((v - lo) / w)), bins - 1)] += 1
+            assert got == list(enumerate(want)), (values[:5], bins)
+            assert sum(c for _, c in got) == len(present)
