@@ -101,3 +101,27 @@ def test_binning_matches_brute_force(spark):
                 want[min(int(math.floor((v - lo) / w)), bins - 1)] += 1
             assert got == list(enumerate(want)), (values[:5], bins)
             assert sum(c for _, c in got) == len(present)
+
+
+def test_density_matches_direct_sum(spark):
+    import math
+    import statistics
+
+    from tillbook.operators import stats
+
+    rng = random.Random(29)
+    values = [round(rng.uniform(0, 300), 2) for _ in range(120)] + [50.0] * 10
+    df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),)], "total_amount double")
+    rows = stats.order_value_density(df, points=7, bins=4).collect()
+    n, s = len(values), statistics.stdev(values)
+    h = s * n ** (-0.2)
+    lo, hi = min(values), max(values)
+    assert [r["point"] for r in rows] == list(range(7))
+    for r in rows:
+        x = lo + r["point"] * (hi - lo) / 6
+        dens = sum(math.exp(-(((x - v) / h) ** 2) / 2) for v in values) / (n * h * math.sqrt(2 * math.pi))
+        assert math.isclose(r["x"], x, rel_tol=1e-12)
+        assert math.isclose(r["density"], dens, rel_tol=1e-9)
+        assert math.isclose(r["expected_orders"], dens * n * (hi - lo) / 4, rel_tol=1e-9)
+    single = spark.createDataFrame([(5.0,)], "total_amount double")
+    assert stats.order_value_density(single).count() == 0
