@@ -273,3 +273,22 @@ def test_delimiter_counts_on_text_and_numbers(spark):
     assert semi == {"id": 0, "name": 1, "v": 0}
     ones = {r["column_name"]: r["rows_with_token"] for r in audit.delimiter_in_values({"t": df}, token="1").collect()}
     assert ones == {"id": 2, "name": 0, "v": 2}
+
+
+def test_referential_integrity_counts_orphans_not_missing_keys(spark):
+    from tillbook.operators import audit
+
+    events = spark.createDataFrame(
+        [("e1", "s1", 1), ("e2", "s9", -1), ("e3", "s1", None), ("e4", "s1", 99), ("e4", "s1", 99)],
+        "event_id string, session_id string, product_id bigint",
+    )
+    sessions = spark.createDataFrame([("s1",), ("s1",), (None,)], "session_id string")
+    products = spark.createDataFrame([(1,), (2,)], "product_id bigint")
+    links = (("web_events", "session_id", "web_sessions", "session_id"), ("web_events", "product_id", "products", "product_id"))
+    rows = {
+        r["child_column"]: (r["keyed_rows"], r["orphan_rows"])
+        for r in audit.referential_integrity(
+            {"web_events": events, "web_sessions": sessions, "products": products}, links
+        ).collect()
+    }
+    assert rows == {"session_id": (5, 1), "product_id": (3, 2)}
