@@ -292,3 +292,36 @@ def test_referential_integrity_counts_orphans_not_missing_keys(spark):
         ).collect()
     }
     assert rows == {"session_id": (5, 1), "product_id": (3, 2)}
+
+
+def test_overview_kpis_under_a_date_range(spark):
+    fo, fi, *_ = _facts(
+        spark,
+        [
+            ("o1", 1, "2024-01-10", "c", 1, 10.0),
+            ("o2", 1, "2024-02-10", "c", 1, 20.0),
+            ("o3", 2, "2024-02-11", "c", 1, 30.0),
+            ("o4", None, "not a date", "c", 1, 40.0),
+        ],
+        [(1, "o2", 10, 2, 1.0), (2, "o3", 10, 1, 1.0), (3, "o4", 10, 5, 1.0)],
+        [(10, 1, "A", "X", 1.0, None, 1)],
+    )
+    feb = reporting.order_date_range("2024-02-01", "2024-02-29")
+    k = reporting.overview_kpis(fo, fi, feb).first()
+    assert (k["revenue"], k["orders"], k["customers"], k["units_sold"]) == (Decimal("50.00"), 2, 2, 3)
+    assert k["aov"] == Decimal("25.000000")
+    everything = reporting.overview_kpis(fo, fi).first()
+    assert (everything["orders"], everything["units_sold"], everything["customers"]) == (4, 8, 2)
+    none = reporting.overview_kpis(fo, fi, reporting.order_date_range("2030-01-01", None)).first()
+    assert none["orders"] == 0 and none["aov"] is None and none["units_sold"] == 0
+
+
+def test_top_n_over_other_marts(spark):
+    mart = spark.createDataFrame(
+        [(1, "S1", Decimal("5.00")), (2, "S2", Decimal("9.00")), (3, "S3", Decimal("9.00"))],
+        "seller_id bigint, seller_name string, est_revenue decimal(18,2)",
+    )
+    rows = reporting.top_n(mart, "est_revenue", 2, "seller_id").collect()
+    assert [(r["rank"], r["seller_id"]) for r in rows] == [(1, 2), (2, 3)]
+    filtered = reporting.top_n(mart, "est_revenue", 5, "seller_id", where=F.col("seller_id") != 2).collect()
+    assert [(r["rank"], r["seller_id"]) for r in filtered] == [(1, 3), (2, 1)]
