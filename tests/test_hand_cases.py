@@ -325,3 +325,26 @@ def test_top_n_over_other_marts(spark):
     assert [(r["rank"], r["seller_id"]) for r in rows] == [(1, 2), (2, 3)]
     filtered = reporting.top_n(mart, "est_revenue", 5, "seller_id", where=F.col("seller_id") != 2).collect()
     assert [(r["rank"], r["seller_id"]) for r in filtered] == [(1, 3), (2, 1)]
+
+
+def test_customer_summary_null_groups_and_dates(spark):
+    fo, *_ = _facts(
+        spark,
+        [
+            ("o1", None, "2025-08-01", "c", 1, 10.0),
+            ("o2", None, "bad", "c", 1, 5.0),
+            ("o3", 3, None, "c", 1, None),
+            ("o4", 4, "2025-08-07 23:00:00", "c", 1, 1.0),
+            ("o4", 4, "2025-08-07 23:00:00", "c", 1, 1.0),
+        ],
+        [],
+        [],
+    )
+    rows = {r["user_id"]: r for r in marts.customer_summary(fo, "2025-08-08").collect()}
+    assert rows[None]["orders_count"] == 2 and rows[None]["total_spend"] == Decimal("15.00")
+    assert rows[None]["recency_days"] == 7 and rows[None]["avg_order_value"] == Decimal("7.50")
+    assert rows[3]["last_order_date"] is None and rows[3]["recency_days"] is None
+    assert rows[3]["total_spend"] == Decimal("0.00")
+    assert rows[4]["orders_count"] == 2 and rows[4]["recency_days"] == 1
+    activity = reporting.segment_activity(rfm.rfm_segments(rfm.rfm_scores(marts.customer_summary(fo, "2025-08-08"))))
+    assert sum(r["customers"] for r in activity.collect()) == 3
