@@ -78,7 +78,7 @@ def database_location(spark: SparkSession, database: str) -> str:
 
 
 def table_exists(spark: SparkSession, database: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, database)
+    return spark.catalog.tableExists(f"{database}.{name}")
 
 
 def _new_version_path(root: str, mart: str) -> str:
