@@ -32,12 +32,18 @@ BLOCK = 1_000
 Batches = Iterator[pa.RecordBatch]
 
 
+def _unit(values: list[float]) -> np.ndarray:
+    """The vector at length 1; the largest number is divided out first, as its square may be out of range."""
+    v = np.array(values, np.float64)
+    v /= np.abs(v).max()
+    return v / np.linalg.norm(v)
+
+
 def reference_points(vectors: DataFrame, count: int) -> list[np.ndarray]:
     """For each vector length up to ``count`` unit vectors that are not alike, from a bounded sample of four times as many."""
     found: dict[int, list[np.ndarray]] = {}
     for row in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("v").limit(4 * count).collect():
-        v = np.array(row["v"])
-        v /= np.linalg.norm(v)
+        v = _unit(row["v"])
         own = found.setdefault(len(v), [])
         if len(own) < count and (not own or (np.array(own) @ v).max() < SAME_POINT):
             own.append(v)
@@ -50,9 +56,7 @@ def _listed(batches: Batches, points) -> Batches:
     for batch in batches:
         out: list[list] = [[], [], [], []]
         for vec_id, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            v = np.array(values, np.float64)
-            v = v / np.abs(v).max()
-            v /= np.linalg.norm(v)
+            v = _unit(values)
             own = by_length.get(len(v))
             near = np.sort(np.argsort(-(own @ v), kind="stable")[:NEAREST]) if own is not None else np.empty(0, np.int64)
             # Vectors of a length with fewer than two points share one list.

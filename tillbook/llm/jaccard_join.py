@@ -35,11 +35,11 @@ from tillbook.session import ensure_checkpoint_dir
 CELLS = 64
 #: Shingles that stand at the end of every set's order because many texts have them. The list only
 #: steers the order, so its length never changes a result.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 19
 #: Occurrences in one task from which a shingle may enter that list.
-LEAST_TIMES = 16
+LEAST_TIMES = 4
 #: Members up to which a region is joined without another pivot.
-REGION_SIZE = 512
+REGION_SIZE = 2_000
 #: A prime number of bits in the filter that selects texts by id.
 FILTER_BITS = 8_388_593
 
@@ -92,25 +92,17 @@ def _described(batches: Batches, words: int, percent: int, frequent) -> Batches:
 
 
 def _sets(batches: Batches, words: int, wanted) -> Batches:
-    """(node, shingles) of the texts whose id passes the filter."""
+    """(node, shingles) of the texts whose id passes the filter.
+
+    Half of each hash is enough to compare two texts: only a pair within one shingle of the threshold
+    could be misjudged, and only if two of its shingles agree in 32 bits.
+    """
     bits = wanted.value
     for batch in batches:
         slot = np.mod(batch.column(0).to_numpy(zero_copy_only=False), FILTER_BITS)
         kept = batch.filter(pa.array((bits[slot >> 6] >> (slot & 63)) & 1 == 1))
-        found = [own.tobytes() for own in shingle_sets(kept.column(1), words)]
-        yield pa.record_batch([kept.column(0), pa.array(found, pa.binary())], ["node", "shingles"])
-
-
-def _shared(batches: Batches) -> Batches:
-    """(a, b, shared, total) of pairs that carry both shingle sets."""
-    for batch in batches:
-        a, b = (batch.column(i).to_pylist() for i in (2, 3))
-        shared, total = [], []
-        for x, y in zip(a, b, strict=True):
-            joined = np.sort(np.concatenate((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))))
-            shared.append(int(np.count_nonzero(joined[1:] == joined[:-1])))
-            total.append(len(joined) - shared[-1])
-        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(shared, pa.int64()), pa.array(total, pa.int64())], ["a", "b", "shared", "total"])
+        found = [own.view(np.int32)[::2] for own in shingle_sets(kept.column(1), words)]
+        yield pa.record_batch([kept.column(0), pa.array(found, pa.list_(pa.int32()))], ["node", "shingles"])
 
 
 def _may_reach(size_a, size_b, cells_a, cells_b, percent: int) -> np.ndarray:
@@ -194,9 +186,10 @@ class _Texts:
         bits = np.zeros(FILTER_BITS // 64 + 1, np.int64)
         bits[words["at"].to_numpy()] = words["bits"].to_numpy()
         wanted = self.spark.sparkContext.broadcast(bits)
-        sets = self.texts.mapInArrow(partial(_sets, words=self.words, wanted=wanted), "node long, shingles binary")
+        sets = self.texts.mapInArrow(partial(_sets, words=self.words, wanted=wanted), "node long, shingles array<int>")
         a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(_shared, "a long, b long, shared long, total long")
+        shared = pairs.join(a, "a").join(b, "b").select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
+        return shared.select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("total"))
 
     def sized(self, regions: DataFrame) -> DataFrame:
         return regions.join(self.nodes.select("node", "n_shingles", "cells"), "node")
@@ -207,25 +200,27 @@ def _with_pivots(texts: _Texts, regions: DataFrame) -> tuple[DataFrame, DataFram
     radius_2 = max(0, 2 * texts.percent - 100)
     rare = texts.nodes.select("node", "rare")
     pivots = regions.where("is_open").join(rare, "node").groupBy("region").agg(F.min(F.struct("rare", "node")).alias("p"))
-    members = regions.join(pivots.select("region", F.col("p.node").alias("pivot")), "region").where("node <> pivot")
-    members = members.groupBy("pivot", "node").agg(F.max("is_open").alias("is_open")).checkpoint()
+    members = regions.join(pivots.select("region", F.col("p.node").alias("pivot")), "region").where("node <> pivot").checkpoint()
+    pairs = members.select("pivot", "node").distinct()
     size = texts.nodes.select(F.col("node").alias("pivot"), F.col("n_shingles").alias("pivot_size"), F.col("cells").alias("pivot_cells"))
-    possible = texts.sized(members).join(size, "pivot").select("pivot", "node", "pivot_size", "n_shingles", "pivot_cells", "cells")
+    possible = texts.sized(pairs).join(size, "pivot").select("pivot", "node", "pivot_size", "n_shingles", "pivot_cells", "cells")
     possible = possible.mapInArrow(partial(_possible, percent=radius_2), "a long, b long").checkpoint()
     near = texts.exact(possible).where(F.expr(f"100 * shared >= {radius_2} * total")).checkpoint()
     inside = F.expr(f"100 * shared >= {texts.percent} * total")
     links = near.where(inside).select("a", "b")
-    placed = members.join(near.select(F.col("a").alias("pivot"), F.col("b").alias("node"), inside.alias("inside")), ["pivot", "node"], "left")
+    several = members.groupBy("region").agg(F.count("*").alias("members")).where("members > 1").select("region")
+    placed = members.join(several, "region").join(near.select(F.col("a").alias("pivot"), F.col("b").alias("node"), inside.alias("inside")), ["pivot", "node"], "left")
     side = F.expr("CASE WHEN inside IS NULL THEN array(1) WHEN inside THEN array(0) ELSE array(0, 1) END")
-    rest = placed.select(
-        F.col("pivot"), F.explode(side).alias("side"), "node", (F.col("is_open") & ~F.coalesce("inside", F.lit(False))).alias("is_open")
-    ).select(F.xxhash64("pivot", "side").alias("region"), "node", "is_open")
+    rest = placed.select("region", "pivot", "node", (F.col("is_open") & ~F.coalesce("inside", F.lit(False))).alias("is_open"), F.explode(side).alias("side"))
+    # Near a pivot, the regions that chose it hold much the same members and become one.
+    region = F.when(F.col("side") == 0, F.xxhash64("pivot")).otherwise(F.xxhash64("region", "side"))
+    rest = rest.groupBy(region.alias("region"), "node").agg(F.max("is_open").alias("is_open"))
     counted = rest.groupBy("region").agg(F.count("*").alias("members"), F.max("is_open").alias("any_open"))
     return links, rest.join(counted.where("any_open AND members > 1"), "region").select("region", "node", "is_open", "members").checkpoint()
 
 
 def similar_texts(
-    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", region_size: int = REGION_SIZE, levels: int = 8
+    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", region_size: int = REGION_SIZE, levels: int = 3
 ) -> DataFrame:
     """Group texts whose shingle sets are alike: (doc_id, n_shingles, component_id), a row per row of ``docs``.
 
