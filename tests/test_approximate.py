@@ -37,8 +37,8 @@ def test_approximate_order_value_percentiles_within_rank_error(spark, data_dir):
     exact = jobs.order_value_stats_job(spark, data_dir).first()
     assert got["mean"] == exact["mean"]
     # The sketch returns one of the values; reported figures are rounded to cents.
-    assert _rank_ok(values, got["median"] + 0.005, 0.5) or _rank_ok(values, got["median"] - 0.005, 0.5)
-    assert _rank_ok(values, got["p99"] + 0.005, 0.99) or _rank_ok(values, got["p99"] - 0.005, 0.99)
+    assert _rank_ok(values, got["median"], 0.5)
+    assert _rank_ok(values, got["p99"], 0.99)
 
 
 def test_approximate_product_median_within_rank_error(spark, data_dir):

@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 # Accepted text layouts of a raw date or time: 'YYYY-MM-DD', optionally
 # followed by a blank or 'T' and 'HH:MM:SS'. Anything else parses to NULL.
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?\z"
 
 # Money in the analytics layer: two decimals, eighteen digits.
 MONEY = "decimal(18,2)"

@@ -3,8 +3,7 @@ delimiter leaks, key checks and value minimums.
 
 Each profile is one aggregate per table (or per column, for distinct
 counts), combined with ``unionByName`` into one small result; nothing but
-the final summary reaches the driver. Whole tables are profiled by default;
-``sample=n`` profiles only ``n`` rows for a quick look.
+the final summary reaches the driver. Whole tables are always profiled.
 """
 
 from __future__ import annotations
@@ -13,17 +12,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    FloatType,
+    NumericType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tillbook.functions.columns import as_timestamp, missing
 from tillbook.functions.sql_text import sql_time
 from tillbook.tables import RAW_COLUMNS
 
 
-def _sampled(df: DataFrame, sample: int | None) -> DataFrame:
-    return df if sample is None else df.limit(sample)
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -82,11 +85,11 @@ def _unpivot_counts(row: DataFrame, columns: list[str], value_name: str) -> Data
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
-def null_profile(tables: dict[str, DataFrame], sample: int | None = None) -> DataFrame:
+def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Missing values (NULL, or NaN in floating columns) per table and column."""
     frames = []
     for name, df in tables.items():
-        d = _sampled(df, sample)
+        d = df
         frames.append(
             _unpivot_counts(_null_counts_row(d), d.columns, "nulls").select(
                 F.lit(name).alias("table_name"), "column_name", F.col("position").cast("int"), "nulls"
@@ -100,22 +103,11 @@ def _distinct_expr(df: DataFrame, name: str) -> Column:
     return F.count_distinct(F.when(_present(df, name), F.col(f"`{name}`")))
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """Distinct non-missing values per column, as (column_name, position, distinct_values).
-
-    All columns are counted in one aggregate: Spark expands each row once per
-    column and de-duplicates (column, value) pairs in a single shuffle, with
-    map-side pre-aggregation, instead of running one job per column.
-    """
-    row = df.agg(*[_distinct_expr(df, c).alias(c) for c in df.columns])
-    return _unpivot_counts(row, df.columns, "distinct_values")
-
-
-def unique_columns(tables: dict[str, DataFrame], sample: int | None = None) -> DataFrame:
+def unique_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: distinct non-null count and whether it equals the row count."""
     frames = []
     for name, df in tables.items():
-        d = _sampled(df, sample)
+        d = df
         row = d.agg(F.count(F.lit(1)).alias("__rows"), *[_distinct_expr(d, c).alias(c) for c in d.columns])
         counts = row.select(
             "__rows",
@@ -136,17 +128,18 @@ def unique_columns(tables: dict[str, DataFrame], sample: int | None = None) -> D
 
 # Every character that can occur in the text form of a number, boolean, date
 # or timestamp ("-1.5E10", "NaN", "-Infinity", "true", "2024-01-02 03:04:05.6").
+_PLAIN_TYPES = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 _NON_TEXT_CHARACTERS = set("0123456789+-.:E TNaInfinityruefals")
 
 
 def _token_count(df: DataFrame, name: str, token: str) -> Column:
     """Values of one column whose text form contains ``token``.
 
-    Only text columns can hold a token with characters that never occur in
-    the text of numbers, booleans, dates or timestamps; other columns are
-    counted as 0 without casting every value to text.
+    Numbers, booleans, dates and timestamps can't hold a token with characters
+    that never occur in their text; such columns count as 0 without casting
+    every value. All others, nested ones included, are read.
     """
-    if not isinstance(df.schema[name].dataType, StringType) and not set(token) <= _NON_TEXT_CHARACTERS:
+    if isinstance(df.schema[name].dataType, _PLAIN_TYPES) and not set(token) <= _NON_TEXT_CHARACTERS:
         return F.lit(0).cast("bigint")
     return F.count_if(F.col(f"`{name}`").cast("string").contains(token))
 
@@ -156,12 +149,12 @@ def _token_counts_row(df: DataFrame, token: str) -> DataFrame:
 
 
 def delimiter_in_values(
-    tables: dict[str, DataFrame], token: str = ";", sample: int | None = None
+    tables: dict[str, DataFrame], token: str = ";"
 ) -> DataFrame:
     """Per table and column: how many values, as text, contain ``token``."""
     frames = []
     for name, df in tables.items():
-        d = _sampled(df, sample)
+        d = df
         frames.append(
             _unpivot_counts(_token_counts_row(d, token), d.columns, "rows_with_token").select(
                 F.lit(name).alias("table_name"),
@@ -174,7 +167,7 @@ def delimiter_in_values(
 
 
 def audit_summary(
-    tables: dict[str, DataFrame], token: str = ";", sample: int | None = None
+    tables: dict[str, DataFrame], token: str = ";"
 ) -> DataFrame:
     """One row per table: rows, a column -> missing count map and notes.
 
@@ -183,7 +176,7 @@ def audit_summary(
     """
     frames = []
     for name, df in tables.items():
-        d = _sampled(df, sample)
+        d = df
         cols = d.columns
         one = d.agg(
             F.count(F.lit(1)).alias("rows"),

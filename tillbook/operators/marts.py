@@ -192,7 +192,7 @@ def customer_summary(fact_orders: DataFrame, as_of=None) -> DataFrame:
         F.max(F.col("order_date").cast("date")).alias("last_order_date"),
     )
     avg = F.round(
-        F.try_divide(F.col("total_spend").cast("decimal(38,2)"), F.col("orders_count").cast("decimal(20,0)")), 2
+        F.try_divide(F.col("total_spend"), F.col("orders_count").cast("decimal(19,0)")), 2
     ).cast(MONEY)
     return agg.select(
         "user_id",

@@ -233,11 +233,9 @@ def order_value_stats(orders: DataFrame, approx_accuracy: int | None = None) ->
         pct = values.agg(F.percentile_approx("v", [0.5, 0.99], approx_accuracy).alias("p")).select(
             F.col("p")[0].cast("double").alias("median"), F.col("p")[1].cast("double").alias("p99")
         )
-    return mean.crossJoin(pct).select(
-        F.round("mean", 2).alias("mean"),
-        F.round("median", 2).alias("median"),
-        F.round("p99", 2).alias("p99"),
-    )
+    # A sketch returns amounts that occur; only interpolated percentiles are rounded.
+    shown = [F.col(c) if approx_accuracy else F.round(c, 2).alias(c) for c in ("median", "p99")]
+    return mean.crossJoin(pct).select(F.round("mean", 2).alias("mean"), *shown)
 
 
 # DuckDB statements over the raw tables that state each statistic.

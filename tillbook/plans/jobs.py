@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tillbook.session import new_work_dir
 from tillbook.sources import catalog, csv
 from tillbook.streaming import events as events_stream
 from tillbook.streaming import orders as orders_stream
-from tillbook.streaming.sources import parquet_stream
+from tillbook.streaming.sources import parquet_stream, table_files
 from tillbook.tables import RAW_TABLES, read_raw_tables, read_table
 
 AS_OF = _dt.date(2025, 8, 8)
@@ -83,14 +84,17 @@ def raw_audit_report_job(spark, data_dir):
 
 def clean_layer_build_job(spark, data_dir):
     """Clean the raw tables into a fresh clean database and return the manifest."""
-    return layers.build_clean_layer(
-        spark, read_raw_tables(spark, data_dir), _database("clean"), new_work_dir(spark, "clean")
-    )
+    return layers.build_clean_layer(spark, _raw_readers(spark, data_dir), _database("clean"), new_work_dir(spark, "clean"))
+
+
+def _raw_readers(spark, data_dir):
+    """A function for each raw table that opens it, so that a missing one stops only its own step."""
+    return {name: partial(read_table, spark, data_dir, name) for name in RAW_TABLES}
 
 
 def _built_clean_layer(spark, data_dir):
     db = _database("clean")
-    layers.build_clean_layer(spark, read_raw_tables(spark, data_dir), db, new_work_dir(spark, "clean"))
+    layers.build_clean_layer(spark, _raw_readers(spark, data_dir), db, new_work_dir(spark, "clean"))
     return db, layers.clean_layer(spark, db)
 
 
@@ -188,7 +192,7 @@ def events_stream_clean_job(spark, data_dir):
     """Stream web events through the key-filling rule into a clean events table."""
     (events,) = _raw(spark, data_dir, "web_events")
     work = new_work_dir(spark, "events-stream")
-    stream = parquet_stream(spark, data_dir, events.schema, file_glob="web_events.parquet")
+    stream = parquet_stream(spark, table_files(data_dir, "web_events"), events.schema)
     events_stream.start_events_clean(stream, f"{work}/table", f"{work}/progress").awaitTermination()
     return spark.read.parquet(f"{work}/table")
 
@@ -197,7 +201,7 @@ def orders_stream_monthly_revenue_job(spark, data_dir):
     """Stream orders into a continuously updated monthly revenue table."""
     (orders,) = _raw(spark, data_dir, "shop_orders")
     work = new_work_dir(spark, "orders-stream")
-    stream = parquet_stream(spark, data_dir, orders.schema, file_glob="shop_orders.parquet")
+    stream = parquet_stream(spark, table_files(data_dir, "shop_orders"), orders.schema)
     orders_stream.start_snapshots(
         orders_stream.monthly_revenue_updates(stream), f"{work}/table", f"{work}/progress"
     ).awaitTermination()
@@ -208,7 +212,7 @@ def orders_stream_critical_nulls_job(spark, data_dir):
     """Stream orders into continuously updated missing-value counts."""
     (orders,) = _raw(spark, data_dir, "shop_orders")
     work = new_work_dir(spark, "nulls-stream")
-    stream = parquet_stream(spark, data_dir, orders.schema, file_glob="shop_orders.parquet")
+    stream = parquet_stream(spark, table_files(data_dir, "shop_orders"), orders.schema)
     orders_stream.start_snapshots(
         orders_stream.critical_null_updates(stream), f"{work}/table", f"{work}/progress"
     ).awaitTermination()
@@ -454,9 +458,15 @@ def revenue_consistency_job(spark, data_dir):
 
 
 def enforce_mart_grain_job(spark, data_dir):
-    """Grain violations of the order facts mart (repeated order ids block publishing)."""
+    """Publish the order facts mart only if no order id repeats; return the repeated ids."""
     fo, fi, _ = _facts(spark, data_dir)
-    return quality.grain_violations(marts.order_facts(fo, fi), ["order_id"])
+    mart, database = marts.order_facts(fo, fi), _database("grain")
+    catalog.ensure_database(spark, database, new_work_dir(spark, "grain"))
+    try:
+        warehouse.store_mart(spark, mart, database, "order_facts")
+    except quality.GrainViolation:
+        pass  # nothing was published; the list below says why
+    return quality.grain_violations(mart, ["order_id"])
 
 
 # ---- report measures and datasets ------------------------------------------------

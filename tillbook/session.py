@@ -50,7 +50,7 @@ def cluster_settings(input_bytes: int | None = None) -> dict[str, str]:
     data turns out smaller.
     """
     advisory = 256 * 1024 * 1024
-    partitions = 2000 if input_bytes is None else max(200, min(100_000, input_bytes // advisory + 1))
+    partitions = 2000 if input_bytes is None else max(200, input_bytes // advisory + 1)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -24,8 +24,14 @@ TIMESTAMP_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 _UNQUOTED_EMPTY = "\u0000"
 
 
-def timestamp_text(col: Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS', with '.ffffff' appended only when the time has microseconds."""
+def timestamp_text(col: Column, zoned: bool = True) -> Column:
+    """'YYYY-MM-DD HH:MM:SS', with '.ffffff' appended only when the time has microseconds.
+
+    ``zoned`` is False for times without a time zone, which no session zone may shift.
+    """
+    if not zoned:
+        text = col.cast("string")
+        return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
     whole = F.date_format(col, TIMESTAMP_TEXT_FORMAT)
     return F.when(
         F.date_format(col, "SSSSSS") == "000000", whole
@@ -42,7 +48,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, mode: str = "errorife
     """
     out = df.select(
         *[
-            timestamp_text(F.col(f"`{f.name}`")).alias(f.name)
+            timestamp_text(F.col(f"`{f.name}`"), isinstance(f.dataType, TimestampType)).alias(f.name)
             if isinstance(f.dataType, (TimestampType, TimestampNTZType))
             else F.col(f"`{f.name}`")
             for f in df.schema.fields
@@ -62,18 +68,22 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, mode: str = "errorife
     )
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read a CSV file or folder with a header, with a given schema or inferred types.
 
     A leading byte-order mark is removed from the first column name, quoted
     fields may hold separators, quotes and line breaks, empty fields read as
-    NULL and a quoted empty string ("") reads as an empty string.
+    NULL and a quoted empty string ("") reads as an empty string. Pass
+    ``multi_line=False`` when no value holds a line break: Spark then splits
+    large files between tasks.
     """
     reader = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("timestampFormat", TIMESTAMP_READ_FORMAT)

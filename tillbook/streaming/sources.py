@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """A path pattern that only the table ``name`` matches, stored as one file or as a folder of files.
+
+    A stream lists whatever its path matches; the pattern makes it accept a single file too.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def parquet_stream(
     spark: SparkSession,
     folder: str,
