@@ -32,7 +32,7 @@ from tillbook.llm.shingles import shingle_sets
 from tillbook.session import ensure_checkpoint_dir
 
 #: Cells whose shingle counts bound the distance of two sets from below.
-CELLS = 64
+CELLS = 256
 #: Shingles that stand at the end of every set's order because many texts have them. The list only
 #: steers the order, so its length never changes a result.
 FREQUENT = 1 << 19
