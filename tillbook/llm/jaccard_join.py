@@ -69,26 +69,40 @@ def _cells(own: np.ndarray) -> bytes:
     return np.minimum(np.bincount((own & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
 
 
-def _described(batches: Batches, words: int, percent: int, frequent) -> Batches:
-    """Per text: size, digest, cell counts, number of rare shingles and the rarest shingles."""
+def _described(batches: Batches, words: int, frequent) -> Batches:
+    """Per text: size, digest, cell counts and number of rare shingles."""
+    known, _ = frequent.value
+    for batch in batches:
+        out: list[list] = [[], [], [], []]
+        for own in shingle_sets(batch.column(1), words):
+            rare = len(own) - int(_places(own, known)[1].sum())
+            for column, value in zip(out, (len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), _cells(own), rare), strict=True):
+                column.append(value)
+        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int64())
+        arrays = [batch.column(0), *(pa.array(x, kind) for x, kind in zip(out, kinds, strict=True))]
+        yield pa.record_batch(arrays, ["doc_id", "n_shingles", "digest", "cells", "rare"])
+
+
+def _places(own: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each shingle stands in the list of frequent ones, and whether it is in it."""
+    at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
+    return at, known[at] == own if len(known) else np.zeros(len(own), bool)
+
+
+def _rarest(batches: Batches, words: int, percent: int, frequent) -> Batches:
+    """(node, rarest): so many of a text's rarest shingles that every similar text has one of its own among them."""
     known, times = frequent.value
     for batch in batches:
-        out: list[list] = [[], [], [], [], []]
+        found = []
         for own in shingle_sets(batch.column(1), words):
-            at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
-            common = known[at] == own if len(known) else np.zeros(len(own), bool)
-            rare = own[~common]
+            at, common = _places(own, known)
             length = len(own) + (percent * len(own) // -100) + 1 if len(own) else 0
-            first = rare[:length]
+            first = own[~common][:length]
             if len(first) < length:
                 rest = own[common]
                 first = np.concatenate((first, rest[np.lexsort((rest, times[at[common]]))][: length - len(first)]))
-            row = (len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), _cells(own), len(rare), first.view(np.int64))
-            for column, value in zip(out, row, strict=True):
-                column.append(value)
-        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
-        arrays = [batch.column(0), *(pa.array(x, kind) for x, kind in zip(out, kinds, strict=True))]
-        yield pa.record_batch(arrays, ["doc_id", "n_shingles", "digest", "cells", "rare", "rarest"])
+            found.append(first.view(np.int64))
+        yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["node", "rarest"])
 
 
 def _sets(batches: Batches, words: int, wanted) -> Batches:
@@ -171,13 +185,17 @@ class _Texts:
         top = often.groupBy("shingle").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(FREQUENT).toArrow()
         known, times = top["shingle"].to_numpy().view(np.uint64), top["times"].to_numpy()
         order = np.argsort(known)
-        frequent = self.spark.sparkContext.broadcast((known[order], times[order]))
+        self.frequent = self.spark.sparkContext.broadcast((known[order], times[order]))
         self.described = texts.mapInArrow(
-            partial(_described, words=words, percent=percent, frequent=frequent),
-            "doc_id long, n_shingles long, digest binary, cells binary, rare long, rarest array<long>",
+            partial(_described, words=words, frequent=self.frequent), "doc_id long, n_shingles long, digest binary, cells binary, rare long"
         ).checkpoint()
         same = self.described.where("n_shingles > 0").groupBy("digest")
-        self.nodes = same.agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "cells", "rare", "rarest"))).checkpoint()
+        self.nodes = same.agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "cells", "rare"))).checkpoint()
+
+    def regions(self) -> DataFrame:
+        """(region, node): a region per rare shingle. Hashing the texts again costs less than storing these rows."""
+        rarest = self.texts.mapInArrow(partial(_rarest, words=self.words, percent=self.percent, frequent=self.frequent), "node long, rarest array<long>")
+        return rarest.join(self.nodes.select("node"), "node", "left_semi").select(F.explode("rarest").alias("region"), "node")
 
     def exact(self, pairs: DataFrame) -> DataFrame:
         """(a, b, shared, total) of pairs (a, b)."""
@@ -233,7 +251,7 @@ def similar_texts(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = _Texts(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL"), words, percent)
-    regions = texts.nodes.select(F.explode("rarest").alias("region"), "node")
+    regions = texts.regions()
     several = regions.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
     regions = regions.join(several, "region").select("region", "node", F.lit(True).alias("is_open"))
     links, small = [], []
