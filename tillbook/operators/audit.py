@@ -383,20 +383,21 @@ def referential_integrity(tables: dict[str, DataFrame], links=TABLE_LINKS) -> Da
     """Per documented link: rows that carry a key and how many point to no parent row.
 
     NULL keys and the -1 placeholder are missing keys and are not checked.
-    Each link is an anti join of the child's keys against the parent's
-    distinct keys; Spark broadcasts the parent when it is small (products,
-    sellers) and shuffles both sides otherwise.
+    The child's rows are counted per key before they meet the parent's
+    distinct keys, so a hot key is one row in the join, and one join gives
+    both figures.
     """
     frames = []
     for child, ccol, parent, pcol in links:
-        c = tables[child]
-        key = F.col(ccol)
-        keyed = c.select(key.alias("k")).where(_keyed(F.col("k")))
-        parents = tables[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull()).distinct()
-        orphans = keyed.join(parents, "k", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
-        checked = keyed.agg(F.count(F.lit(1)).alias("keyed_rows"))
+        rows = tables[child].select(F.col(ccol).alias("k")).where(_keyed(F.col("k"))).groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
+        parents = tables[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull()).distinct().withColumn("known", F.lit(True))
         frames.append(
-            checked.crossJoin(orphans).select(
+            rows.join(parents, "k", "left")
+            .agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).alias("keyed_rows"),
+                F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0)).alias("orphan_rows"),
+            )
+            .select(
                 F.lit(child).alias("child_table"),
                 F.lit(ccol).alias("child_column"),
                 F.lit(parent).alias("parent_table"),

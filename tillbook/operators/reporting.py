@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.binning import equal_width_histogram
-from tillbook.functions.columns import MONEY
-from tillbook.functions.sql_text import histogram_sql, sql_cents, sql_decimal_ratio
+from tillbook.functions.columns import MONEY, month_start
+from tillbook.functions.sql_text import histogram_sql, sql_cents, sql_decimal_ratio, sql_month
 from tillbook.operators.marts import (
     calendar_attributes,
     DIM_DATE_SQL,
@@ -20,8 +20,9 @@ from tillbook.operators.marts import (
     ORDER_FACTS_SQL,
     PRODUCT_UNITS_SQL,
     SELLER_UNITS_SQL,
+    order_facts,
 )
-from tillbook.operators.model import FACTS_CTE
+from tillbook.operators.model import FACT_ORDERS_SQL, FACTS_CTE
 from tillbook.operators.rfm import RFM_SEGMENTS_SQL
 
 # Page titles of the product details page.
@@ -56,32 +57,39 @@ def revenue_measure(order_facts: DataFrame, by=(), where: Column | None = None)
     return rows.groupBy(*by).agg(agg).orderBy(*[F.col(c).asc_nulls_last() for c in by])
 
 
-def revenue_prev_month(order_facts: DataFrame, where: Column | None = None) -> DataFrame:
+def revenue_prev_month(order_facts: DataFrame, where: Column | None = None, by=()) -> DataFrame:
     """Each calendar month's revenue next to the previous calendar month's and the change.
 
     Months run from the first to the last order date, months without orders
     included. The previous month is found by shifting the month key by one
     calendar month, so a month without orders is never bridged to an older one.
-    ``where`` (a filter on ``month``) applies after the shift, so the first
-    selected month still shows the revenue of the month before it.
+    ``by`` names columns to group by; every group then has a row for every month.
+    ``where`` (a filter on ``month`` or a group) applies after the shift, so the
+    first selected month still shows the revenue of the month before it.
     """
-    revenue = (
-        order_facts.where(F.col("order_date").isNotNull())
-        .groupBy(F.trunc("order_date", "month").alias("month"))
-        .agg(F.sum("total_amount").cast(MONEY).alias("revenue"))
+    by = list(by)
+    monthly = order_facts.groupBy(*by, F.trunc("order_date", "month").alias("month")).agg(
+        F.sum("total_amount").cast(MONEY).alias("revenue")
     )
+    revenue = monthly.where(F.col("month").isNotNull())
     # The first and last order months bound the calendar's months; derived
     # from the (small) monthly table, so the orders are scanned once.
     months = revenue.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
-    prev = revenue.select(
-        F.add_months("month", 1).alias("month"), F.col("revenue").alias("revenue_prev_month")
-    )
+    if by:
+        months = monthly.select(*by).distinct().crossJoin(F.broadcast(months))
+    shifted = revenue.select(*by, F.add_months("month", 1).alias("month"), F.col("revenue").alias("revenue_prev_month"))
+    # Each group and month has at most one row of each kind; NULL groups match like any other.
     rows = (
-        months.join(revenue, "month", "left")
-        .join(prev, "month", "left")
+        months.withColumn("listed", F.lit(True))
+        .unionByName(revenue, allowMissingColumns=True)
+        .unionByName(shifted, allowMissingColumns=True)
+        .groupBy(*by, "month")
+        .agg(*[F.max(c).alias(c) for c in ("listed", "revenue", "revenue_prev_month")])
+        .where("listed")
         .select(
+            *by,
             "month",
             "revenue",
             "revenue_prev_month",
@@ -90,7 +98,18 @@ def revenue_prev_month(order_facts: DataFrame, where: Column | None = None) -> D
     )
     if where is not None:
         rows = rows.where(where)
-    return rows.orderBy("month")
+    return rows.orderBy(*by, "month")
+
+
+def segment_revenue_trend(fact_orders: DataFrame, rfm_segments: DataFrame) -> DataFrame:
+    """Monthly revenue per customer segment, the month before and the change.
+
+    Orders are summed per customer and month before they meet the segments;
+    orders without a user belong to the segment of the NULL user.
+    """
+    monthly = fact_orders.groupBy("user_id", month_start("order_date").alias("order_date")).agg(F.sum("total_amount").alias("total_amount"))
+    segments = rfm_segments.select(F.col("user_id").alias("member"), "rfm_segment")
+    return revenue_prev_month(monthly.join(segments, F.col("user_id").eqNullSafe(F.col("member"))), by=["rfm_segment"])
 
 
 def selected_product(v_products: DataFrame, where: Column | None = None) -> DataFrame:
@@ -196,6 +215,12 @@ def customer_drillthrough(order_facts: DataFrame, user_id, where: Column | None
     )
 
 
+def orders_of_customer(fact_orders: DataFrame, fact_items: DataFrame, user_id) -> DataFrame:
+    """The order facts of one customer; only the lines of that customer's orders are summed."""
+    own = fact_orders.where(F.col("user_id") == F.lit(user_id))
+    return order_facts(own, fact_items.join(own.select("order_id"), "order_id", "left_semi"))
+
+
 def product_lines(fact_items: DataFrame, order_facts: DataFrame) -> DataFrame:
     """Lines paired with every order row of their order id (a line with none appears once)."""
     orders = order_facts.where(F.col("order_id").isNotNull()).select("order_id", "order_date", "user_id")
@@ -234,6 +259,17 @@ FROM months m LEFT JOIN rev r ON r.month = m.month
 LEFT JOIN rev p ON p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
 ORDER BY 1"""
 
+SEGMENT_REVENUE_TREND_SQL = f"""WITH s AS ({RFM_SEGMENTS_SQL}),
+o AS (SELECT user_id, {sql_month('order_date')} AS month, total_amount FROM ({FACT_ORDERS_SQL})),
+rev AS (SELECT s.rfm_segment, o.month, CAST(sum(o.total_amount) AS DECIMAL(18,2)) AS revenue
+        FROM o JOIN s ON s.user_id IS NOT DISTINCT FROM o.user_id WHERE o.month IS NOT NULL GROUP BY 1, 2),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM o),
+g AS (SELECT DISTINCT rfm_segment, months.month FROM s CROSS JOIN months)
+SELECT g.rfm_segment, g.month, r.revenue, p.revenue AS revenue_prev_month, CAST(r.revenue - p.revenue AS DECIMAL(18,2)) AS mom_change
+FROM g LEFT JOIN rev r ON r.rfm_segment = g.rfm_segment AND r.month = g.month
+LEFT JOIN rev p ON p.rfm_segment = g.rfm_segment AND p.month = CAST(g.month - INTERVAL 1 MONTH AS DATE)
+ORDER BY 1, 2"""
+
 SELECTED_PRODUCT_SQL = f"""WITH n AS (SELECT count(DISTINCT product_name) AS k, max(product_name) AS name
                   FROM products WHERE product_id = 1 AND product_name IS NOT NULL)
 SELECT CASE WHEN k = 1 THEN name END AS selected_name,

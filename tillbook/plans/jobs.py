@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import audit, cleaning, marts, model, quality, reporting, rfm, stats
+from tillbook.operators import accounts, audit, cleaning, marts, model, quality, reporting, rfm, stats, visits
 from tillbook.plans import layers, layout, warehouse
 from tillbook.session import new_work_dir
 from tillbook.sources import catalog, csv
@@ -486,6 +486,28 @@ def revenue_prev_month_job(spark, data_dir):
     return reporting.revenue_prev_month(fo)
 
 
+def segment_revenue_trend_job(spark, data_dir):
+    """Monthly revenue of each customer segment, the month before and the change."""
+    fo, _, _ = _facts(spark, data_dir)
+    return reporting.segment_revenue_trend(fo, rfm_segments_job(spark, data_dir))
+
+
+def events_funnel_monthly_job(spark, data_dir):
+    """Visits per month that viewed a product, added to the cart, began checkout and purchased."""
+    return visits.events_funnel_monthly(*_raw(spark, data_dir, "web_sessions", "web_events"))
+
+
+def traffic_source_revenue_job(spark, data_dir):
+    """Orders and revenue by the traffic source of the buyer's last visit before the order."""
+    return visits.traffic_source_revenue(*_raw(spark, data_dir, "shop_orders", "web_sessions"))
+
+
+def duplicate_customer_accounts_job(spark, data_dir):
+    """Accounts that share an email address, with their combined orders and spend."""
+    users, orders = _raw(spark, data_dir, "users", "shop_orders")
+    return accounts.duplicate_customer_accounts(users, model.fact_orders(orders))
+
+
 def selected_product_job(spark, data_dir):
     """Product page title for product 1."""
     (products,) = _raw(spark, data_dir, "products")
@@ -530,7 +552,7 @@ def discrepancy_histogram_job(spark, data_dir):
 def customer_drillthrough_job(spark, data_dir):
     """Orders of customer 1 with date, amount and units."""
     fo, fi, _ = _facts(spark, data_dir)
-    return reporting.customer_drillthrough(marts.order_facts(fo, fi), 1)
+    return reporting.customer_drillthrough(reporting.orders_of_customer(fo, fi, 1), 1)
 
 
 def product_drillthrough_job(spark, data_dir):

@@ -9,7 +9,7 @@ jobs in ``tillbook.plans.jobs``. Queries whose result depends on the run
 
 from __future__ import annotations
 
-from tillbook.operators import audit, cleaning, marts, model, quality, reporting, rfm, stats
+from tillbook.operators import accounts, audit, cleaning, marts, model, quality, reporting, rfm, stats, visits
 from tillbook.plans import warehouse
 
 
@@ -69,6 +69,10 @@ def reference_sql() -> dict[str, str]:
         "quality_check_run": quality.QUALITY_CHECK_RUN_SQL,
         "revenue_measure": reporting.REVENUE_MEASURE_SQL,
         "revenue_prev_month": reporting.REVENUE_PREV_MONTH_SQL,
+        "segment_revenue_trend": reporting.SEGMENT_REVENUE_TREND_SQL,
+        "events_funnel_monthly": visits.EVENTS_FUNNEL_MONTHLY_SQL,
+        "traffic_source_revenue": visits.TRAFFIC_SOURCE_REVENUE_SQL,
+        "duplicate_customer_accounts": accounts.DUPLICATE_CUSTOMER_ACCOUNTS_SQL,
         "selected_product": reporting.SELECTED_PRODUCT_SQL,
         "overview_kpis": reporting.OVERVIEW_KPIS_SQL,
         "segment_activity": reporting.SEGMENT_ACTIVITY_SQL,
