@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.components import connected_components
 from tillbook.llm.shingles import shingle_sets
-from tillbook.session import ensure_checkpoint_dir
+from tillbook.session import ensure_checkpoint_dir, new_work_dir
 
 #: Cells whose shingle counts bound the distance of two sets from below.
 CELLS = 256
@@ -90,7 +90,10 @@ def _places(own: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _rarest(batches: Batches, words: int, percent: int, frequent) -> Batches:
-    """(node, rarest): so many of a text's rarest shingles that every similar text has one of its own among them."""
+    """(node, rarest): so many of a text's rarest shingles that every similar text has one of its own among them.
+
+    48 bits of each hash name a region; where two shingles agree in them, their regions are one.
+    """
     known, times = frequent.value
     for batch in batches:
         found = []
@@ -101,7 +104,7 @@ def _rarest(batches: Batches, words: int, percent: int, frequent) -> Batches:
             if len(first) < length:
                 rest = own[common]
                 first = np.concatenate((first, rest[np.lexsort((rest, times[at[common]]))][: length - len(first)]))
-            found.append(first.view(np.int64))
+            found.append((first >> np.uint64(16)).view(np.int64))
         yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["node", "rarest"])
 
 
@@ -176,6 +179,13 @@ def _compared(batches: Batches, percent: int) -> Batches:
         yield from pairs(held)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read back; cell counts take a third of a checkpoint's space."""
+    path = new_work_dir(rows.sparkSession, "similar-texts")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 class _Texts:
     """Shingle sets of one corpus and the exact comparison of pairs of them."""
 
@@ -186,11 +196,11 @@ class _Texts:
         known, times = top["shingle"].to_numpy().view(np.uint64), top["times"].to_numpy()
         order = np.argsort(known)
         self.frequent = self.spark.sparkContext.broadcast((known[order], times[order]))
-        self.described = texts.mapInArrow(
-            partial(_described, words=words, frequent=self.frequent), "doc_id long, n_shingles long, digest binary, cells binary, rare long"
-        ).checkpoint()
+        self.described = _stored(
+            texts.mapInArrow(partial(_described, words=words, frequent=self.frequent), "doc_id long, n_shingles long, digest binary, cells binary, rare long")
+        )
         same = self.described.where("n_shingles > 0").groupBy("digest")
-        self.nodes = same.agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "cells", "rare"))).checkpoint()
+        self.nodes = _stored(same.agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "cells", "rare"))))
 
     def regions(self) -> DataFrame:
         """(region, node): a region per rare shingle. Hashing the texts again costs less than storing these rows."""
