@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, marts, model
-from tillbook.plans import jobs, layers, layout, warehouse
+from tillbook.plans import jobs, layers, layout, views, warehouse
 from tillbook.sources import catalog, csv, jdbc
 
 SELLERS = "seller_id bigint, seller_name string, location string, rating double, city string, join_date string"
@@ -106,6 +106,27 @@ def test_warehouse_build_keeps_and_refresh_switches(spark, scratch, data_root):
     assert sorted(now.collect(), key=str) == sorted(marts.topline_monthly(fo, fi).collect(), key=str)
 
 
+def test_another_session_reads_the_views(spark, scratch, data_root):
+    raw = jobs.read_raw_tables(spark, f"{data_root}/odd", ["shop_orders", "order_items", "products", "sellers"])
+    layers.build_clean_layer(spark, raw, "views_clean_test", f"{scratch}/c")
+    views.define_catalog_views(spark, "views_clean_test", "views_test")
+    fo, fi = model.fact_orders(raw["shop_orders"]), model.fact_items(raw["order_items"], raw["products"])
+    expected = {
+        "v_orders": model.v_orders(raw["shop_orders"]),
+        "v_order_items": model.v_order_items(raw["order_items"]),
+        "v_products": model.v_products(raw["products"]),
+        "v_sellers": model.v_sellers(raw["sellers"]),
+        "fact_orders": fo,
+        "fact_items": fi,
+        "v_order_anomalies": marts.order_anomalies(fo, fi, 50),
+    }
+    other = spark.newSession()
+    for name, df in expected.items():
+        got = other.table(f"views_test.{name}")
+        assert got.dtypes == df.dtypes, name
+        assert sorted(got.collect(), key=str) == sorted(df.collect(), key=str), name
+
+
 def test_layout_rewrite_keeps_rows(spark, scratch, data_root):
     orders = cleaning.clean_table("shop_orders", spark.read.parquet(f"{data_root}/odd/shop_orders.parquet"))
     stored = layout.layout_orders(spark, orders, "layout_test", "orders", f"{scratch}/layout", buckets=4)

@@ -106,17 +106,19 @@ def clean_csv_export_job(spark, data_dir):
 
 def analytics_layer_build_job(spark, data_dir):
     """Build the clean layer and a fresh analytics layer over it."""
-    _, clean = _built_clean_layer(spark, data_dir)
+    source, clean = _built_clean_layer(spark, data_dir)
     return warehouse.build_analytics(
-        spark, clean, _database("analytics"), reset=True, location=new_work_dir(spark, "analytics"), as_of=AS_OF
+        spark, clean, _database("analytics"), reset=True, location=new_work_dir(spark, "analytics"), as_of=AS_OF, clean_database=source
     )
 
 
 def mart_refresh_job(spark, data_dir):
     """Build the analytics layer, then refresh every mart from the current clean layer."""
-    _, clean = _built_clean_layer(spark, data_dir)
+    source, clean = _built_clean_layer(spark, data_dir)
     db = _database("analytics")
-    warehouse.build_analytics(spark, clean, db, reset=True, location=new_work_dir(spark, "analytics"), as_of=AS_OF)
+    warehouse.build_analytics(
+        spark, clean, db, reset=True, location=new_work_dir(spark, "analytics"), as_of=AS_OF, clean_database=source
+    )
     return warehouse.refresh_marts(spark, clean, db, as_of=AS_OF)
 
 

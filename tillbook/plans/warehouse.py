@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import marts as M
 from tillbook.operators.model import fact_items, fact_orders, v_order_items, v_orders, v_products, v_sellers
 from tillbook.operators.quality import MART_KEYS, grain_violations
+from tillbook.plans.views import define_catalog_views
 from tillbook.sources.catalog import ensure_database, quote
 
 # The stored marts, in build order.
@@ -124,9 +125,14 @@ def build_analytics(
     location: str | None = None,
     as_of=None,
     layout_buckets: int | None = None,
+    clean_database: str | None = None,
 ) -> DataFrame:
     """Define the views and store every mart that does not exist yet.
 
+    With ``clean_database``, the database that stores the clean tables, the
+    views are defined in the analytics database for every session to query;
+    without it they are temporary and carry the database's name as a prefix.
+
     With ``reset`` the analytics database is dropped first. Each new mart is
     written as a version and published only when its key is unique; a mart
     with a repeated key is marked 'rejected' and not published. With
@@ -139,7 +145,10 @@ def build_analytics(
     ensure_database(spark, database, location)
     root = database_location(spark, database)
     clean = _laid_out(spark, clean, database, layout_buckets)
-    define_views(clean, prefix=f"{database}_")
+    if clean_database:
+        define_catalog_views(spark, clean_database, database)
+    else:
+        define_views(clean, prefix=f"{database}_")
     manifest = []
     for mart, query in mart_queries(clean, as_of).items():
         if table_exists(spark, database, mart):

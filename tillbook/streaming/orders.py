@@ -68,8 +68,9 @@ def start_snapshots(
 def latest_snapshot(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The most recent complete result written by ``start_snapshots``."""
     snaps = spark.read.parquet(sink_dir)
-    latest = snaps.agg(F.max("batch_id").alias("_latest"))
-    return snaps.crossJoin(latest).where(F.col("batch_id") == F.col("_latest")).drop("batch_id", "_latest")
+    # One number; as a literal it lets the scan open that snapshot's folder only.
+    latest = snaps.agg(F.max("batch_id")).first()[0]
+    return snaps.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
 
 
 def monthly_revenue_table(spark: SparkSession, sink_dir: str) -> DataFrame:
