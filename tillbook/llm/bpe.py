@@ -274,7 +274,7 @@ def bpe_coder(texts: DataFrame, tokenizer_file: str, text_col: str = "text") ->
         tokens = _merges(description.value).token_bytes
         out = []
         for ids in column:
-            own = ids.values.to_pylist() if ids.is_valid else []
+            own = ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else []
             out.append(b"".join(map(tokens.__getitem__, own)).decode("utf-8", "replace"))
         return pa.array(out, pa.string())
 
