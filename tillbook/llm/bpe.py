@@ -11,19 +11,20 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.pieces import PieceEncoder, pieces
+from tillbook.llm.pieces import KNOWN_LENGTH, PieceEncoder, joined, pieces, ranges, slices
 from tillbook.session import new_work_dir
 
 #: How byte-level BPE tokenizers cut text into words before merging.
@@ -32,6 +33,8 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 LEXICON_WORDS = 50_000
 #: Occurrences in one task from which a word may enter the lexicon.
 LEAST_TIMES = 8
+#: Ids that are decoded at a time, unless one text has more.
+DECODED_IDS = 2_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -58,39 +61,58 @@ class Merges:
         self.results = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         back = {s: b for b, s in enumerate(symbols)}
         self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
-        self.token_bytes = {i: bytes(back[c] for c in t) for t, i in vocabulary.items() if i not in self.special.values()}
-        self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
-
-    def apply(self, words: list[bytes]) -> list[np.ndarray]:
-        """The ids of each word: in every round each word merges its pair of lowest rank wherever it occurs."""
-        none = len(self.results)
+        token_bytes = {i: bytes(back[c] for c in t) for t, i in vocabulary.items() if i not in self.special.values()}
+        token_bytes |= {i: t.encode() for t, i in self.special.items()}
+        #: The bytes of every id; the last entry, which is empty, stands for ids that no token has.
+        self.tokens = pa.array([token_bytes.get(i, b"") for i in range(max(token_bytes) + 2)], pa.large_binary())
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of each pair in the merge list, or its length."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+        return np.where(self.keys[at] == pair, self.ranks[at], len(self.keys))
+
+    def apply(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and where each word's begin, with the end of the last.
+
+        In every round each word merges its pair of lowest rank wherever it occurs.
+        """
+        none = len(self.keys)
         lengths = np.array([len(w) for w in words], np.int64)
         ids = self.first[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), lengths)
-        done_ids, done_owner = [], []
+        # The rank of each id with the next one; a word's last has none.
+        rank = np.full(len(ids), none)
+        inner = np.flatnonzero(owner[1:] == owner[:-1])
+        rank[inner] = self._ranks(ids[inner], ids[inner + 1])
+        done_ids, done_owner = [ids[:0]], [owner[:0]]
         while len(ids):
-            pair = np.append(ids[:-1] << 32 | ids[1:], -1)
-            pair[:-1][owner[1:] != owner[:-1]] = -1
-            at = np.minimum(np.searchsorted(self.keys, pair), none - 1)
-            rank = np.where(self.keys[at] == pair, self.ranks[at], none)
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             size = np.diff(np.append(starts, len(ids)))
-            lowest = np.minimum.reduceat(rank, starts)
-            over = np.repeat(lowest == none, size)
-            done_ids.append(ids[over])
-            done_owner.append(owner[over])
-            chosen = np.flatnonzero((rank == np.repeat(lowest, size)) & ~over)
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), size)
+            gone = lowest == none
+            done_ids.append(ids[gone])
+            done_owner.append(owner[gone])
+            chosen = np.flatnonzero((rank == lowest) & ~gone)
             # Of pairs that overlap, as in "aaa", the first, third and so on merge.
             run = np.flatnonzero(np.append(True, np.diff(chosen) != 1)) if len(chosen) else chosen
             chosen = chosen[(np.arange(len(chosen)) - np.repeat(run, np.diff(np.append(run, len(chosen))))) % 2 == 0]
             ids[chosen] = self.results[rank[chosen]]
-            over[chosen + 1] = True
-            ids, owner = ids[~over], owner[~over]
-        if not done_ids:
-            return [np.empty(0, np.int64) for _ in words]
+            gone[chosen + 1] = True
+            merged = np.zeros(len(ids), bool)
+            merged[chosen] = True
+            ids, owner, rank, merged = ids[~gone], owner[~gone], rank[~gone], merged[~gone]
+            # Only pairs with a new id have a new rank.
+            changed = merged.copy()
+            changed[:-1] |= merged[1:]
+            rank[changed] = none
+            changed[:-1] &= owner[1:] == owner[:-1]
+            changed[-1:] = False
+            at = np.flatnonzero(changed)
+            rank[at] = self._ranks(ids[at], ids[at + 1])
         ids, owner = np.concatenate(done_ids), np.concatenate(done_owner)
         order = np.argsort(owner, kind="stable")
-        return np.split(ids[order], np.searchsorted(owner[order], np.arange(1, len(words))))
+        return ids[order], np.searchsorted(owner[order], np.arange(len(words) + 1))
 
 
 @dataclass
@@ -109,8 +131,8 @@ class Lexicon:
     ids: np.ndarray
 
     @classmethod
-    def build(cls, words: list[bytes], outputs: list[np.ndarray]) -> Lexicon:
-        """``words`` ascend without repeats."""
+    def build(cls, words: list[bytes], ids: np.ndarray, offsets: np.ndarray) -> Lexicon:
+        """``words`` ascend without repeats; the ids of word i are ``ids[offsets[i]:offsets[i + 1]]``."""
         known: dict[tuple, int] = {}
         states: list[tuple[bool, tuple]] = []
         path: list[list] = [[False, []]]
@@ -145,8 +167,7 @@ class Lexicon:
                 count += below[target]
             below[n] = count
         table = np.array(rows, np.int64).reshape(-1, 3)
-        offsets = np.concatenate(([0], np.cumsum([len(o) for o in outputs], dtype=np.int64)))
-        return cls(*table.T.copy(), np.array([s[0] for s in states]), offsets, np.concatenate([*outputs, np.empty(0, np.int64)]))
+        return cls(*table.T.copy(), np.array([s[0] for s in states]), offsets, ids)
 
     def places(self, words: list[bytes]) -> np.ndarray:
         """The place of each word in the lexicon, or -1; all words walk the automaton side by side."""
@@ -194,11 +215,11 @@ class Lexicon:
 
 def _word_counts(batches: Batches) -> Batches:
     for batch in batches:
-        counts = Counter()
-        for text in batch.column(0).to_pylist():
-            counts.update(pieces(text or ""))
-        often = [(p, n) for p, n in counts.items() if n >= LEAST_TIMES and len(p) < 40]
-        yield pa.record_batch([pa.array([p for p, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], ["piece", "times"])
+        for texts in slices(batch.column(0)):
+            counts = pieces(texts)[0].value_counts()
+            often = pc.and_(pc.greater_equal(counts.field(1), LEAST_TIMES), pc.less(pc.binary_length(counts.field(0)), KNOWN_LENGTH))
+            counts = counts.filter(often)
+            yield pa.record_batch([counts.field(0).cast(pa.string()), counts.field(1)], ["piece", "times"])
 
 
 def frequent_words(texts: DataFrame, text_col: str = "text", words: int = LEXICON_WORDS) -> list[bytes]:
@@ -216,28 +237,34 @@ def _merges(description: str) -> Merges:
     return Merges(description)
 
 
-def _encode_pieces(new: list[str], merges: Merges, lexicon: Lexicon) -> Iterable[bytes]:
+def _cut_words(piece: str, special: dict[str, int]) -> list[str]:
+    """The words of a piece and the special tokens between them."""
+    parts = regex.split("|".join(f"({regex.escape(s)})" for s in sorted(special, key=len, reverse=True)), piece)
+    return [w for p in parts if p for w in ([p] if p in special else WORDS.findall(p))]
+
+
+def _encode_pieces(new: list[str], merges: Merges, lexicon: Lexicon) -> list[bytes]:
     """The ids of each piece as 32-bit numbers."""
-    special = regex.compile("|".join(regex.escape(s) for s in sorted(merges.special, key=len, reverse=True)) or r"(?!)")
-    cut = []
-    for piece in new:
-        words, at = [], 0
-        if special.search(piece):
-            for m in special.finditer(piece):
-                words += [*WORDS.findall(piece[at : m.start()]), merges.special[m[0]]]
-                at = m.end()
-        cut.append([*words, *WORDS.findall(piece[at:])])
-    distinct = list({w for words in cut for w in words if isinstance(w, str)})
-    data = [w.encode("utf-8", "replace") for w in distinct]
+    whole = "\0".join(new)
+    special = {s: i for s, i in merges.special.items() if s in whole}
+    cut = [_cut_words(p, special) for p in new] if special else list(map(WORDS.findall, new))
+    number: dict[str, int] = {}
+    words = np.array([number.setdefault(w, len(number)) for own in cut for w in own], np.int64)
+    data = [w.encode("utf-8", "replace") for w in number]
     place = lexicon.places(data)
-    known = {}
-    for word, p in zip(distinct, place.tolist(), strict=True):
-        if p >= 0:
-            known[word] = lexicon.ids[lexicon.offsets[p] : lexicon.offsets[p + 1]].astype(np.int32).tobytes()
-    unseen = [i for i, p in enumerate(place.tolist()) if p < 0]
-    for i, ids in zip(unseen, merges.apply([data[i] for i in unseen]), strict=True):
-        known[distinct[i]] = ids.astype(np.int32).tobytes()
-    return [b"".join(known[w] if isinstance(w, str) else np.int32(w).tobytes() for w in words) for words in cut]
+    unseen = np.flatnonzero(place < 0)
+    ids, starts = merges.apply([data[i] for i in unseen])
+    # All lists of ids behind one another: the lexicon's, the merged ones, then those of special tokens.
+    values = [(lexicon.ids, lexicon.offsets), (ids, starts), (np.array(list(special.values()), np.int64), np.arange(len(special) + 1))]
+    place[unseen] = len(lexicon.offsets) - 1 + np.arange(len(unseen))
+    for n, token in enumerate(special):
+        if token in number:
+            place[number[token]] = len(lexicon.offsets) - 1 + len(unseen) + n
+    lists = pa.concat_arrays([pa.LargeListArray.from_arrays(pa.array(o, pa.int64()), pa.array(v, pa.int64())) for v, o in values])
+    found = lists.take(pa.array(place[words]))
+    ends = found.offsets.to_numpy()[np.cumsum([0, *map(len, cut)])] * 4
+    joined = found.flatten().to_numpy().astype(np.int32)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(ends), pa.py_buffer(joined)]).to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -251,31 +278,39 @@ def bpe_coder(texts: DataFrame, tokenizer_file: str, text_col: str = "text") ->
     The lexicon is compiled from the most frequent words of ``texts`` and affects speed only: ids equal
     those of the tokenizers library for the byte-level BPE described by ``tokenizer_file`` (JSON), with the
     strings of its special tokens read as these tokens and nothing added. Null and empty texts have no ids,
-    null and empty id lists give an empty text, and bytes that are not UTF-8 decode to U+FFFD.
+    null and empty id lists give an empty text, ids that no token has are left out, and bytes that are
+    not UTF-8 decode to U+FFFD.
     """
     spark = texts.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         content = file.read()
     merges, words = _merges(content), frequent_words(texts, text_col)
-    saved = Lexicon.build(words, merges.apply(words)).save(new_work_dir(spark, "bpe-lexicon"))
+    saved = Lexicon.build(words, *merges.apply(words)).save(new_work_dir(spark, "bpe-lexicon"))
     spark.sparkContext.addFile(saved)
     name, description = os.path.basename(saved), spark.sparkContext.broadcast(content)
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        coder, out = _encoder(description.value, name), []
-        for at in range(0, len(column), 1_000):
-            out += coder([t or "" for t in column.slice(at, 1_000).to_pylist()])
-        ends = np.cumsum([0, *(len(x) // 4 for x in out)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
+        coder, out = _encoder(description.value, name), [pa.array([], pa.list_(pa.int32()))]
+        for part in slices(column):
+            data, starts = coder(part)
+            out.append(pa.ListArray.from_arrays(pa.array(starts // 4, pa.int32()), pa.array(np.frombuffer(data, np.int32))))
+        return pa.concat_arrays(out)
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        tokens = _merges(description.value).token_bytes
-        out = []
-        for ids in column:
-            own = ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else []
-            out.append(b"".join(map(tokens.__getitem__, own)).decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+        tokens = _merges(description.value).tokens
+        lengths = pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+        out = [pa.array([], pa.string())]
+        for a, b in ranges(lengths, DECODED_IDS):
+            ids = column.slice(a, b - a).flatten().fill_null(-1).to_numpy()
+            data, starts = joined(tokens, np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1), np.cumsum([0, *lengths[a:b]]))
+            texts = pa.LargeStringArray.from_buffers(b - a, pa.py_buffer(starts), data)
+            try:
+                texts.validate(full=True)
+            except pa.ArrowInvalid:
+                texts = pa.array([t.decode("utf-8", "replace") for t in texts.view(pa.large_binary()).to_pylist()], pa.large_string())
+            out.append(texts.cast(pa.string()))
+        return pa.concat_arrays(out)
 
     return encode, decode

@@ -2,25 +2,69 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
-#: Distinct pieces whose encoding a task keeps, and their length at most; others are encoded again in each batch.
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+#: Distinct pieces whose encoding a task keeps, and their length at most; others are encoded again in each slice.
 KNOWN_PIECES, KNOWN_LENGTH = 1_000_000, 40
+#: Bytes of text that are cut at a time, unless one text is longer.
+SLICE_BYTES = 8 << 20
+
+BLANK = ord(" ")
+#: Bytes that surely begin a visible character; the others may begin white space, as C2, E1, E2 and E3 do in UTF-8.
+_VISIBLE = np.arange(256) > BLANK
+_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+
+
+def ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive items whose sizes add up to ``limit`` at most, or single larger ones: (first, behind the last)."""
+    ends = np.cumsum(sizes)
+    at = 0
+    while at < len(sizes):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, side="right")))
+        yield at, to
+        at = to
+
+
+def slices(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
+    """Consecutive texts of about SLICE_BYTES together; null texts become empty ones."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    for a, b in ranges(pc.binary_length(texts).to_numpy(zero_copy_only=False), SLICE_BYTES):
+        yield texts.slice(a, b - a)
+
 
-_LONG_SPACE = re.compile(r" \s")
+def joined(values: pa.LargeBinaryArray, places: np.ndarray, ends: np.ndarray) -> tuple[pa.Buffer, np.ndarray]:
+    """The values at ``places`` joined to one run of bytes, and where in it the places counted by ``ends`` begin."""
+    found = values.take(pa.array(places))
+    if not len(found):
+        return pa.py_buffer(b""), np.zeros(len(ends), np.int64)
+    _, offsets, data = found.buffers()
+    starts = np.frombuffer(offsets, np.int64)[ends]
+    return (data or pa.py_buffer(b""))[: int(starts[-1])], starts
 
 
-def pieces(text: str) -> list[str]:
-    """The parts of ``text`` with a cut before every blank, or the whole text where that isn't safe.
+def pieces(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The pieces of all texts one after another, and for each text the number of pieces up to its end.
 
-    A blank before a visible character always starts a token. How longer white space after a blank is
-    split depends on what follows, so a text with such a place stays whole.
+    A blank before a visible character always starts a token, so the texts are cut there.
     """
-    if _LONG_SPACE.search(text) or text[-2:-1].isspace() and text[-1] == " ":
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *(" " + p for p in rest)]
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    first, last = int(ends[0]), int(ends[-1])
+    if first == last:
+        return pa.array([], pa.large_string()), np.zeros(len(texts), np.int64)
+    text = np.frombuffer(data, np.uint8)[first:last]
+    cut = np.zeros(len(text) + 1, bool)
+    cut[:-2] = (text[:-1] == BLANK) & _VISIBLE[text[1:]]
+    # What follows a text's last blank belongs to the next text.
+    cut[ends[1:][np.diff(ends) > 0] - first - 1] = False
+    cut[ends - first] = True
+    starts = np.flatnonzero(cut)
+    found = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts + first), data)
+    return found, np.searchsorted(starts, ends[1:] - first)
 
 
 class PieceEncoder:
@@ -30,14 +74,15 @@ class PieceEncoder:
         self.encode = encode
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """For each text the joined values of its pieces."""
-        cut = [pieces(t) for t in texts]
-        known = self.known
-        new = list({p for parts in cut for p in parts if p not in known})
-        other = {}
-        for piece, value in zip(new, self.encode(new), strict=True):
-            (known if len(known) < KNOWN_PIECES and len(piece) < KNOWN_LENGTH else other)[piece] = value
-        if not other:
-            return [b"".join(map(known.__getitem__, parts)) for parts in cut]
-        return [b"".join([known[p] if p in known else other[p] for p in parts]) for parts in cut]
+    def __call__(self, texts: pa.LargeStringArray) -> tuple[pa.Buffer, np.ndarray]:
+        """The values of all pieces of all texts joined, and where each text's begin, with the end of the last."""
+        found, upto = pieces(texts)
+        coded = found.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        values = list(map(self.known.get, distinct))
+        new = [i for i, v in enumerate(values) if v is None]
+        for i, value in zip(new, self.encode([distinct[i] for i in new]), strict=True):
+            values[i] = value
+            if len(self.known) < KNOWN_PIECES and len(distinct[i]) < KNOWN_LENGTH:
+                self.known[distinct[i]] = value
+        return joined(pa.array(values, pa.large_binary()), coded.indices.to_numpy(), np.append(0, upto))

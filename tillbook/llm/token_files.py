@@ -20,6 +20,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import islice
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.llm.id_ranges import with_range
-from tillbook.llm.pieces import PieceEncoder
+from tillbook.llm.pieces import PieceEncoder, slices
 from tillbook.session import new_work_dir
 
 MAGIC = b"TBTOKENS"
@@ -126,7 +127,7 @@ def _store(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(path)
 
 
-def write_token_file(path: str, doc_ids: list[int], ends: list[int], chunks: list[bytes], width: int) -> None:
+def write_token_file(path: str, doc_ids: list[int], ends: list[int], chunks: list[bytes | pa.Buffer], width: int) -> None:
     """Write a file under another name and give it its own once it is whole, so a repeated task does no harm."""
     lists = [RisingList.of(np.array(x, np.int64)) for x in (doc_ids, ends)]
     parts = [x.parts() for x in lists]
@@ -170,16 +171,16 @@ def _written(batches: Batches, folder: str, tokenizer, width: int, end_id: int)
         return pa.record_batch([[part], [path], [len(doc_ids)], [size]], ["part", "path", "documents", "tokens"])
 
     for batch in batches:
-        for at in range(0, len(batch), 1_000):
-            rows = batch.slice(at, 1_000)
-            values = encode([t or "" for t in rows.column(2).to_pylist()])
-            for own, doc_id, ids in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), values, strict=True):
+        rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+        for texts in slices(batch.column(2)):
+            data, starts = encode(texts)
+            for (own, doc_id), a, b in zip(islice(rows, len(texts)), starts[:-1].tolist(), starts[1:].tolist(), strict=True):
                 if own != part:
                     if part is not None:
                         yield finished()
                     part, doc_ids, ends, chunks, size = own, [], [], [], 0
-                chunks += [ids, end]
-                size += len(ids) // width + 1
+                chunks += [data[a:b], end]
+                size += (b - a) // width + 1
                 doc_ids.append(doc_id)
                 ends.append(size)
     if part is not None:
