@@ -42,10 +42,19 @@ LEAST_TIMES = 4
 REGION_SIZE = 2_000
 #: A prime number of bits in the filter that selects texts by id.
 FILTER_BITS = 8_388_593
+#: Texts whose shingles a task holds at a time.
+PORTION = 1_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def _portions(batches: Batches) -> Batches:
+    """The same rows in batches of PORTION at most, so that a task holds few texts' shingles at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), PORTION):
+            yield batch.slice(at, PORTION)
+
+
 def _frequent_shingles(batches: Batches, words: int) -> Batches:
     """(shingle, times) of what occurs in many of the task's texts."""
     held, size = [], 0
@@ -72,7 +81,7 @@ def _cells(own: np.ndarray) -> bytes:
 def _described(batches: Batches, words: int, frequent) -> Batches:
     """Per text: size, digest, cell counts and number of rare shingles."""
     known, _ = frequent.value
-    for batch in batches:
+    for batch in _portions(batches):
         out: list[list] = [[], [], [], []]
         for own in shingle_sets(batch.column(1), words):
             rare = len(own) - int(_places(own, known)[1].sum())
@@ -95,7 +104,7 @@ def _rarest(batches: Batches, words: int, percent: int, frequent) -> Batches:
     48 bits of each hash name a region; where two shingles agree in them, their regions are one.
     """
     known, times = frequent.value
-    for batch in batches:
+    for batch in _portions(batches):
         found = []
         for own in shingle_sets(batch.column(1), words):
             at, common = _places(own, known)
@@ -115,10 +124,10 @@ def _sets(batches: Batches, words: int, wanted) -> Batches:
     could be misjudged, and only if two of its shingles agree in 32 bits.
     """
     bits = wanted.value
-    for batch in batches:
+    for batch in _portions(batches):
         slot = np.mod(batch.column(0).to_numpy(zero_copy_only=False), FILTER_BITS)
         kept = batch.filter(pa.array((bits[slot >> 6] >> (slot & 63)) & 1 == 1))
-        found = [own.view(np.int32)[::2] for own in shingle_sets(kept.column(1), words)]
+        found = [own.view(np.int32)[::2].copy() for own in shingle_sets(kept.column(1), words)]
         yield pa.record_batch([kept.column(0), pa.array(found, pa.list_(pa.int32()))], ["node", "shingles"])
 
 

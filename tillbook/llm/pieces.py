@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Distinct pieces whose encoding a task keeps, and their length at most; others are encoded again in each slice.
-KNOWN_PIECES, KNOWN_LENGTH = 1_000_000, 40
+KNOWN_PIECES, KNOWN_LENGTH = 200_000, 40
 #: Bytes of text that are cut at a time, unless one text is longer.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 BLANK = ord(" ")
 #: Bytes that surely begin a visible character; the others may begin white space, as C2, E1, E2 and E3 do in UTF-8.
