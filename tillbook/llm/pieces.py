@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct pieces whose encoding a task keeps, and their length at most; others are encoded again in each slice.
+#: Distinct pieces whose encoding a task keeps unless told otherwise, and their length at most; others are encoded again in each slice.
 KNOWN_PIECES, KNOWN_LENGTH = 200_000, 40
 #: Bytes of text that are cut at a time, unless one text is longer.
 SLICE_BYTES = 4 << 20
@@ -68,10 +68,13 @@ def pieces(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece with ``encode``, which takes distinct strings and returns a value for each."""
+    """Encodes texts piece by piece with ``encode``, which takes distinct strings and returns a value for each.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
-        self.encode = encode
+    The values of ``keep`` pieces at most stay in memory.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], keep: int = KNOWN_PIECES) -> None:
+        self.encode, self.keep = encode, keep
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.LargeStringArray) -> tuple[pa.Buffer, np.ndarray]:
@@ -83,6 +86,6 @@ class PieceEncoder:
         new = [i for i, v in enumerate(values) if v is None]
         for i, value in zip(new, self.encode([distinct[i] for i in new]), strict=True):
             values[i] = value
-            if len(self.known) < KNOWN_PIECES and len(distinct[i]) < KNOWN_LENGTH:
+            if len(self.known) < self.keep and len(distinct[i]) < KNOWN_LENGTH:
                 self.known[distinct[i]] = value
         return joined(pa.array(values, pa.large_binary()), coded.indices.to_numpy(), np.append(0, upto))

@@ -37,6 +37,8 @@ from tillbook.session import new_work_dir
 MAGIC = b"TBTOKENS"
 #: Ones between two entries of a select table.
 STEP = 256
+#: Distinct pieces of text whose ids a writing task keeps; the library takes long to encode them again.
+KEPT_PIECES = 1_000_000
 HEADER = struct.Struct("<8s13q")
 
 Batches = Iterator[pa.RecordBatch]
@@ -157,7 +159,7 @@ def _encoder(tokenizer: str, width: int) -> PieceEncoder:
             for found in library.encode_batch_fast(new[i : i + 10_000], add_special_tokens=False):
                 yield np.array(found.ids, f"<u{width}").tobytes()
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, KEPT_PIECES)
 
 
 def _written(batches: Batches, folder: str, tokenizer, width: int, end_id: int) -> Batches:
