@@ -61,6 +61,16 @@ def test_similar_texts_equal_brute_force(spark, words, percent, region_size):
     assert len(got) == len(rows)
 
 
+def test_texts_linked_with_different_pivots_still_link_with_each_other(spark):
+    # Invented texts: 4, 3 and 2 are shortened copies of 1 that only lack words which many others have.
+    words = [f"w{i}" for i in range(1000)]
+    rows = [(i, " ".join(words[:n])) for i, n in [(1, 1000), (2, 810), (3, 860), (4, 910)]]
+    rows += [(i, " ".join(words[810:] + [f"x{i}y{j}" for j in range(300)])) for i in range(11, 19)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: r["component_id"] for r in similar_texts(docs, 1, 90, region_size=2).collect()}
+    assert got == {i: 1 if i < 5 else i for i, _ in rows}
+
+
 def test_similar_texts_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert similar_texts(empty).count() == 0

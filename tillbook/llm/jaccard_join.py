@@ -11,7 +11,9 @@ members can still be near each other:
 - *outside*, beyond: cannot be near any inside member.
 
 Inside with boundary and boundary with outside form two smaller regions that are joined in the
-same way with pivots of their own, until a region is small enough to compare its members. A cheap
+same way with pivots of their own, until a region is small enough to compare its members. Each
+member carries the pivot it is linked with (``linked_to``, null before there is one), and only
+members linked with the same one are spared the comparison. A cheap
 bound on the distance, from counts of shingles in fixed cells, spares most exact comparisons.
 No pair above the threshold is lost at any step.
 """
@@ -159,7 +161,7 @@ def _compared(batches: Batches, percent: int) -> Batches:
     held = None
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        region, node, is_open, size = (table.column(i).to_numpy() for i in range(4))
+        region, node, linked_to, size = (table.column(i).to_numpy() for i in range(4))
         cells = _matrix(table.column(4))
         left, lag = np.arange(len(region)), 0
         while True:
@@ -170,7 +172,7 @@ def _compared(batches: Batches, percent: int) -> Batches:
                 return
             for part in np.array_split(left, len(left) // 100_000 + 1):
                 right = part + lag
-                keep = (is_open[part] | is_open[right]) & _may_reach(size[part], size[right], cells[part], cells[right], percent)
+                keep = (linked_to[part] != linked_to[right]) & _may_reach(size[part], size[right], cells[part], cells[right], percent)
                 if keep.any():
                     x, y = node[part[keep]], node[right[keep]]
                     yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
@@ -233,10 +235,10 @@ class _Texts:
 
 
 def _with_pivots(texts: _Texts, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links of every region's pivot, and the smaller regions (region, node, is_open, members) left to join."""
+    """Links of every region's pivot, and the smaller regions (region, node, linked_to, members) left to join."""
     radius_2 = max(0, 2 * texts.percent - 100)
     rare = texts.nodes.select("node", "rare")
-    pivots = regions.where("is_open").join(rare, "node").groupBy("region").agg(F.min(F.struct("rare", "node")).alias("p"))
+    pivots = regions.join(rare, "node").groupBy("region").agg(F.min(F.struct(F.expr("linked_to IS NOT NULL"), "rare", "node")).alias("p"))
     members = regions.join(pivots.select("region", F.col("p.node").alias("pivot")), "region").where("node <> pivot").checkpoint()
     pairs = members.select("pivot", "node").distinct()
     size = texts.nodes.select(F.col("node").alias("pivot"), F.col("n_shingles").alias("pivot_size"), F.col("cells").alias("pivot_cells"))
@@ -248,12 +250,12 @@ def _with_pivots(texts: _Texts, regions: DataFrame) -> tuple[DataFrame, DataFram
     several = members.groupBy("region").agg(F.count("*").alias("members")).where("members > 1").select("region")
     placed = members.join(several, "region").join(near.select(F.col("a").alias("pivot"), F.col("b").alias("node"), inside.alias("inside")), ["pivot", "node"], "left")
     side = F.expr("CASE WHEN inside IS NULL THEN array(1) WHEN inside THEN array(0) ELSE array(0, 1) END")
-    rest = placed.select("region", "pivot", "node", (F.col("is_open") & ~F.coalesce("inside", F.lit(False))).alias("is_open"), F.explode(side).alias("side"))
+    rest = placed.select("region", "pivot", "node", F.expr("IF(inside, pivot, linked_to)").alias("linked_to"), F.explode(side).alias("side"))
     # Near a pivot, the regions that chose it hold much the same members and become one.
     region = F.when(F.col("side") == 0, F.xxhash64("pivot")).otherwise(F.xxhash64("region", "side"))
-    rest = rest.groupBy(region.alias("region"), "node").agg(F.max("is_open").alias("is_open"))
-    counted = rest.groupBy("region").agg(F.count("*").alias("members"), F.max("is_open").alias("any_open"))
-    return links, rest.join(counted.where("any_open AND members > 1"), "region").select("region", "node", "is_open", "members").checkpoint()
+    rest = rest.groupBy(region.alias("region"), "node").agg(F.max("linked_to").alias("linked_to"))
+    counted = rest.groupBy("region").agg(F.count("*").alias("members"), F.expr("min(coalesce(linked_to, node)) <> max(coalesce(linked_to, node))").alias("unlinked"))
+    return links, rest.join(counted.where("unlinked"), "region").select("region", "node", "linked_to", "members").checkpoint()
 
 
 def similar_texts(
@@ -272,7 +274,7 @@ def similar_texts(
     texts = _Texts(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL"), words, percent)
     regions = texts.regions()
     several = regions.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
-    regions = regions.join(several, "region").select("region", "node", F.lit(True).alias("is_open"))
+    regions = regions.join(several, "region").select("region", "node", F.lit(None).cast("long").alias("linked_to"))
     links, small = [], []
     for level in range(levels):
         found, rest = _with_pivots(texts, regions)
@@ -282,8 +284,10 @@ def similar_texts(
         regions = rest.where(large).drop("members")
         if regions.isEmpty():
             break
-    last = _union(small).select("region", "node", "is_open")
-    rows = texts.sized(last).select("region", "node", "is_open", "n_shingles", "cells").repartition("region").sortWithinPartitions("region")
+    last = _union(small).select("region", "node", "linked_to")
+    rows = texts.sized(last).select("region", "node", "linked_to", "n_shingles", "cells").repartition("region").sortWithinPartitions("region")
+    # A member without a pivot stands for itself: another one linked to it needs no comparison either.
+    rows = rows.withColumn("linked_to", F.coalesce("linked_to", "node"))
     possible = rows.mapInArrow(partial(_compared, percent=percent), "a long, b long").distinct().checkpoint()
     links.append(texts.exact(possible).where(F.expr(f"100 * shared >= {percent} * total")).select("a", "b"))
     groups = connected_components(_union(links))
