@@ -49,9 +49,7 @@ def _entry_counts(batches: Batches) -> Batches:
         counts = (Counter(), Counter())
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             counts[int(label)].update(_entries(text))
-        entries = [e for e in counts[1]]
-        rest = [e for e, n in counts[0].items() if n > 1 and e not in counts[1]]
-        both = entries + rest
+        both = list(counts[0] | counts[1])
         yield pa.record_batch([pa.array(both, pa.string()), pa.array([counts[1][e] for e in both], pa.int64()), pa.array([counts[0][e] for e in both], pa.int64())], ["entry", "toxic", "clean"])
 
 
