@@ -1,5 +1,8 @@
 """Toxicity lexicon and language models on small invented texts."""
 
+import random
+
+from tillbook.llm.language import fit_language_models, predict_language
 from tillbook.llm.toxicity import learn_lexicon
 
 
@@ -10,3 +13,14 @@ def test_lexicon_does_not_depend_on_how_the_texts_are_spread(spark):
     spread = learn_lexicon(spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), sample.schema))
     assert set(spread) == {"vile"}
     assert spread == learn_lexicon(sample.coalesce(1))
+
+
+def test_a_large_language_leaves_the_model_of_a_small_one_whole(spark):
+    # Invented texts: random letters with over a million different sequences, each twice, and one short sentence.
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 251)]
+    junk = "".join(random.Random(1).choices(letters, k=1_200_000))
+    rows = [(1, junk, "large"), (2, junk, "large"), (3, "the small language has few words", "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = fit_language_models(docs)
+    assert models.languages == ["large", "small"]
+    assert {r["doc_id"]: r["lang_pred"] for r in predict_language(docs, models).collect()} == {1: "large", 2: "large", 3: "small"}

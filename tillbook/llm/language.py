@@ -1,27 +1,34 @@
-"""Language identification with interpolated Kneser-Ney character models in sorted hash arrays."""
+"""Language identification with interpolated Kneser-Ney character models.
+
+The counts of all languages lie in two flat files in the cluster's shared folder: character sequences,
+sorted within each language and length, and the running sum of their counts. Processes map these files,
+so the models may be larger than anyone's memory.
+"""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from tillbook.session import new_work_dir
+
 #: Characters that a model looks at: the one it predicts and those before it.
 ORDER = 4
 #: Letters count modulo this prime, which keeps the Latin ones apart; 0 stands for everything between letters.
 LETTERS = 251
 #: What Kneser-Ney takes off every count.
 DISCOUNT = 0.75
-#: Distinct character sequences over all languages that the models keep, the most frequent first.
-MODEL_SIZE = 1 << 20
 #: Texts on which the rejection limits are calibrated.
 CALIBRATION_ROWS = 5_000
 #: Nats that a text may cost per letter beyond the calibrated limit.
@@ -83,63 +90,89 @@ def _counts(batches: Batches) -> Batches:
                 yield pa.record_batch([pa.array([lang] * len(gram), pa.string()), pa.array(gram.astype(np.int64)), pa.array(times)], ["lang", "gram", "times"])
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of ``wanted`` in sorted ``keys``, and whether they are there."""
-    at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
-    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
-
-
-class _Model:
-    """One language: for each order the counts of sequences and of their contexts, in sorted arrays."""
-
-    def __init__(self, grams: np.ndarray, times: np.ndarray) -> None:
-        self.levels = []
-        for order in range(ORDER, 0, -1):
-            contexts, first, kinds = np.unique(grams >> np.uint32(8), return_index=True, return_counts=True)
-            totals = np.add.reduceat(times, first) if len(first) else times
-            self.levels.append((grams, times, contexts, totals, kinds))
-            # Lower orders count in how many different places a sequence continues, not how often it occurs.
-            grams, times = np.unique(grams & np.uint32((1 << 8 * (order - 1)) - 1), return_counts=True)
-
-    def chance(self, wanted: np.ndarray, level: int = 0) -> np.ndarray:
-        """The interpolated probability of each sequence's last code after the others."""
-        if level == ORDER:
-            return np.full(len(wanted), 1 / (LETTERS + 1))
-        grams, times, contexts, totals, kinds = self.levels[level]
-        lower = self.chance(wanted & np.uint32((1 << 8 * (ORDER - level - 1)) - 1), level + 1)
-        at, seen = _find(grams, wanted)
-        own = np.where(seen, times[at] - DISCOUNT, 0) if len(grams) else np.zeros(len(wanted))
-        at, known = _find(contexts, wanted >> np.uint32(8))
-        if not len(contexts):
-            return lower
-        return np.where(known, (own + DISCOUNT * kinds[at] * lower) / totals[at], lower)
+@lru_cache(maxsize=4)
+def _mapped(path: str, kind: str) -> np.ndarray:
+    """The numbers in a file: mapped if its folder is mounted, else read."""
+    store, name = pyarrow.fs.FileSystem.from_uri(path)
+    if isinstance(store, pyarrow.fs.LocalFileSystem):
+        return np.memmap(name, kind, "r")
+    with store.open_input_file(name) as file:
+        return np.frombuffer(file.read_buffer(), kind)
 
 
 @dataclass
 class LanguageModels:
-    """Models of several languages over one sorted array of sequences, and their rejection limits."""
+    """Models of several languages over the files in ``folder``, and their rejection limits.
+
+    ``sections`` has the start and end of each language's sequences of ORDER codes, of one less, and so on.
+    """
 
     languages: list[str]
-    models: list[_Model]
-    keys: np.ndarray
-    costs: np.ndarray
+    folder: str
+    sections: np.ndarray
     limits: np.ndarray
 
-    def entropies(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per slice of texts the letters and blanks scored, and the cost of one in every language."""
+    def chances(self, wanted: np.ndarray, of: list[int], level: int = 0) -> np.ndarray:
+        """For each language in ``of`` the interpolated probability of each sequence's last code after the others."""
+        if level == ORDER:
+            return np.full((len(of), len(wanted)), 1 / (LETTERS + 1))
+        shorter, where = np.unique(wanted & np.uint32((1 << 8 * (ORDER - level - 1)) - 1), return_inverse=True)
+        found = self.chances(shorter, of, level + 1)[:, where]
+        grams, sums = _mapped(f"{self.folder}/grams", "<u4"), _mapped(f"{self.folder}/sums", "<i8")
+        contexts, context = np.unique(wanted & np.uint32(0xFFFFFF00), return_inverse=True)
+        for row, i in zip(found, of, strict=True):
+            start, end = self.sections[i, level]
+            own = grams[start:end]
+            first, last = (start + np.searchsorted(own, x) for x in (contexts, contexts + np.uint32(256)))
+            total, kinds = (sums[last] - sums[first])[context], (last - first)[context]
+            at = np.minimum(start + np.searchsorted(own, wanted), end - 1)
+            times = np.where(grams[at] == wanted, sums[at + 1] - sums[at] - DISCOUNT, 0)
+            row[:] = np.where(total > 0, (times + DISCOUNT * kinds * row) / np.maximum(total, 1), row)
+        return found
+
+    def entropies(self, texts: pa.Array, of: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per slice of texts the letters and blanks scored, and the cost of one in every language, or in those in ``of``."""
+        of = list(range(len(self.languages))) if of is None else of
         for grams, starts in _grams(texts):
-            at, seen = _find(self.keys, grams)
-            sums = np.empty((len(starts) - 1, len(self.languages)))
-            new, where = np.unique(grams[~seen], return_inverse=True)
-            for i, model in enumerate(self.models):
-                cost = self.costs[i][at] if len(self.keys) else np.zeros(len(grams), np.float32)
-                cost[~seen] = -np.log(model.chance(new))[where]
-                total = np.concatenate(([0.0], np.cumsum(cost, dtype=np.float64)))
+            kinds, where = np.unique(grams, return_inverse=True)
+            sums = np.empty((len(starts) - 1, len(of)))
+            for i, cost in enumerate(-np.log(self.chances(kinds, of))):
+                total = np.concatenate(([0.0], np.cumsum(cost[where])))
                 sums[:, i] = total[starts[1:]] - total[starts[:-1]]
             size = np.diff(starts)
             yield size, sums / np.maximum(size, 1)[:, None]
 
 
+def _stored_models(counted: DataFrame) -> LanguageModels:
+    """Models of all counted sequences (lang, gram, times), without limits."""
+    folder = new_work_dir(counted.sparkSession, "language-models")
+    counted.write.parquet(f"{folder}/counted")
+    level, levels = counted.sparkSession.read.parquet(f"{folder}/counted"), []
+    for order in range(ORDER, 0, -1):
+        levels.append(level.select("lang", F.lit(ORDER - order).alias("level"), "gram", "times"))
+        # Lower orders count in how many different places a sequence continues, not how often it occurs.
+        level = level.groupBy("lang", F.col("gram").bitwiseAND((1 << 8 * (order - 1)) - 1).alias("gram")).agg(F.count("*").alias("times"))
+    reduce(DataFrame.unionByName, levels).orderBy("lang", "level", "gram").write.parquet(f"{folder}/sorted")
+    rows = counted.sparkSession.read.parquet(f"{folder}/sorted")
+    sizes = rows.groupBy("lang", "level").count().orderBy("lang", "level").collect()
+    ends = np.cumsum([r["count"] for r in sizes], dtype=np.int64)
+    sections = np.stack((np.concatenate(([0], ends))[: len(ends)], ends), axis=1).reshape(-1, ORDER, 2)
+    store, name = pyarrow.fs.FileSystem.from_uri(folder)
+    parts = sorted(f.path for f in store.get_file_info(pyarrow.fs.FileSelector(f"{name}/sorted")) if f.path.endswith(".parquet"))
+    with store.open_output_stream(f"{name}/grams") as grams, store.open_output_stream(f"{name}/sums") as sums:
+        done = np.zeros(1, "<i8")
+        sums.write(done.tobytes())
+        for part in parts:
+            with store.open_input_file(part) as file:
+                for batch in pq.ParquetFile(file).iter_batches(columns=["gram", "times"]):
+                    grams.write(batch.column(0).to_numpy().astype("<u4").tobytes())
+                    running = done[-1] + np.cumsum(batch.column(1).to_numpy(), dtype="<i8")
+                    sums.write(running.tobytes())
+                    done = running if len(running) else done
+    languages = [r["lang"] for r in sizes[::ORDER]]
+    return LanguageModels(languages, folder, sections, np.full((len(languages), 2), np.inf))
+
+
 def _predicted(batches: Batches, models, text_at: int, kept: list[int]) -> Batches:
     """Per text: the language of least cost, its share of the likelihood, its cost, letters, and whether it is rejected."""
     known: LanguageModels = models.value
@@ -166,17 +199,10 @@ def fit_language_models(texts: DataFrame, text_col: str = "text", lang_col: str
     """
     known = texts.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
     counted = known.mapInArrow(_counts, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
-    table = counted.orderBy(F.desc("times"), "lang", "gram").limit(MODEL_SIZE).toArrow()
-    languages = sorted(pc.unique(table["lang"]).to_pylist())
-    models = []
-    for lang in languages:
-        own = table.filter(pc.equal(table["lang"], lang)).sort_by("gram")
-        models.append(_Model(own["gram"].to_numpy().astype(np.uint32), own["times"].to_numpy()))
-    keys = np.unique(table["gram"].to_numpy()).astype(np.uint32)
-    costs = np.array([-np.log(m.chance(keys)) for m in models], np.float32).reshape(len(models), len(keys))
-    found = LanguageModels(languages, models, keys, costs, np.full((len(languages), 2), np.inf))
+    found = _stored_models(counted)
+    languages = found.languages
     sample = known.orderBy(F.xxhash64("text"), "lang").limit(CALIBRATION_ROWS).toArrow().combine_chunks()
-    if not len(sample):
+    if not languages:
         return found
     texts_ = sample["text"].combine_chunks() if isinstance(sample["text"], pa.ChunkedArray) else sample["text"]
     texts_ = texts_.chunk(0) if isinstance(texts_, pa.ChunkedArray) else texts_
