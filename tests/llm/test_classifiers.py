@@ -24,3 +24,20 @@ def test_a_large_language_leaves_the_model_of_a_small_one_whole(spark):
     models = fit_language_models(docs)
     assert models.languages == ["large", "small"]
     assert {r["doc_id"]: r["lang_pred"] for r in predict_language(docs, models).collect()} == {1: "large", 2: "large", 3: "small"}
+
+
+def test_texts_of_a_rare_language_are_not_rejected(spark):
+    # Invented texts: words over two alphabets, one of them in 40 of 20,000 texts, and one text in neither.
+    rnd = random.Random(2)
+
+    def text(letters):
+        return " ".join("".join(rnd.choices(letters, k=rnd.randint(2, 6))) for _ in range(rnd.randint(1, 12)))
+
+    rows = [(i, text("nopqrstu"), "rare") if i % 500 == 0 else (i, text("abcdefgh"), "common") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = fit_language_models(docs)
+    more = spark.createDataFrame([(-1, "жшщ " * 50)], "doc_id long, text string")
+    found = {r["doc_id"]: r["rejected"] for r in predict_language(docs.drop("lang").unionByName(more), models).collect()}
+    assert found[-1]
+    assert not any(found[i] for i in range(0, 20_000, 500))
+    assert sum(found.values()) <= 40

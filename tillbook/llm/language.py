@@ -29,8 +29,8 @@ ORDER = 4
 LETTERS = 251
 #: What Kneser-Ney takes off every count.
 DISCOUNT = 0.75
-#: Texts on which the rejection limits are calibrated.
-CALIBRATION_ROWS = 5_000
+#: Texts from which a language has a rejection limit of its own; with fewer, no thousandth can be told.
+ENOUGH_TEXTS = 1_000
 #: Nats that a text may cost per letter beyond the calibrated limit.
 MARGIN = 0.25
 #: The prediction for texts without letters.
@@ -191,30 +191,48 @@ def _predicted(batches: Batches, models, text_at: int, kept: list[int]) -> Batch
         yield pa.record_batch([*(batch.column(i) for i in kept), *arrays], [*(batch.schema.names[i] for i in kept), *FOUND])
 
 
+def _own_costs(batches: Batches, models) -> Batches:
+    """(lang, letters, cost) per text with letters: what one costs in the text's own language."""
+    known: LanguageModels = models.value
+    for batch in batches:
+        for lang in pc.unique(batch.column(0)).to_pylist():
+            if lang in known.languages:
+                own = batch.filter(pc.equal(batch.column(0), lang)).column(1)
+                for size, cost in known.entropies(own, [known.languages.index(lang)]):
+                    some = size > 0
+                    yield pa.record_batch([pa.array([lang] * int(some.sum()), pa.string()), pa.array(size[some], pa.int64()), pa.array(cost[some, 0])], ["lang", "letters", "cost"])
+
+
+def _limits(known: DataFrame, models: LanguageModels) -> np.ndarray:
+    """Per language the limit of long texts, and what short ones may cost beyond it times the root of their letters."""
+    path = f"{models.folder}/costs"
+    shared = known.sparkSession.sparkContext.broadcast(models)
+    known.mapInArrow(partial(_own_costs, models=shared), "lang string, letters long, cost double").write.parquet(path)
+    costs = known.sparkSession.read.parquet(path)
+    middles = costs.groupBy("lang").agg(F.expr("percentile_approx(cost, 0.5)").alias("middle"), F.expr("percentile_approx(letters, 0.5)").alias("long"))
+    over = costs.join(F.broadcast(middles), "lang").withColumn("over", F.expr("greatest(cost - middle, 0)"))
+    rows = over.rollup("lang").agg(
+        F.count("*").alias("texts"),
+        F.expr("percentile_approx(middle, 0.5)").alias("middle"),
+        F.expr("percentile_approx(IF(letters >= long, over, NULL), 0.999, 100000)").alias("long"),
+        F.expr("percentile_approx(over * sqrt(letters), 0.999, 100000)").alias("short"),
+    )
+    found = {r["lang"]: (r["texts"], np.array([r["middle"] + r["long"] + MARGIN, r["short"]])) for r in rows.collect()}
+    common = found[None][1]
+    return np.array([own if texts >= ENOUGH_TEXTS else np.maximum(own, common) for texts, own in map(found.get, models.languages)])
+
+
 def fit_language_models(texts: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModels:
     """Count character sequences over all rows with a text and a language, and calibrate the rejection.
 
     A language's limit lies above the cost per letter of all but a thousandth of its own texts,
-    more so for short ones.
+    more so for short ones. With few texts it is at least the limit of all languages together.
     """
     known = texts.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
     counted = known.mapInArrow(_counts, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
     found = _stored_models(counted)
-    languages = found.languages
-    sample = known.orderBy(F.xxhash64("text"), "lang").limit(CALIBRATION_ROWS).toArrow().combine_chunks()
-    if not languages:
-        return found
-    texts_ = sample["text"].combine_chunks() if isinstance(sample["text"], pa.ChunkedArray) else sample["text"]
-    texts_ = texts_.chunk(0) if isinstance(texts_, pa.ChunkedArray) else texts_
-    size, cost = (np.concatenate(x) for x in zip(*found.entropies(texts_), strict=True))
-    labels = np.array(sample["lang"].to_pylist(), dtype=object)
-    for i, lang in enumerate(languages):
-        own = (labels == lang) & (size > 0)
-        if own.any():
-            middle = np.median(cost[own, i])
-            over = np.maximum(cost[own, i] - middle, 0)
-            long = size[own] >= np.median(size[own])
-            found.limits[i] = middle + np.quantile(over[long], 0.999) + MARGIN, np.quantile(over * np.sqrt(size[own]), 0.999)
+    if found.languages:
+        found.limits = _limits(known, found)
     return found
 
 
