@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.bpe import bpe_coder
+from tillbook.llm.centroid_clusters import cluster_vectors
 from tillbook.llm.embedding_links import link_embeddings
 from tillbook.llm.jaccard_join import similar_texts
 from tillbook.llm.labelled import crc32_remainder
 from tillbook.llm.language import fit_language_models, predict_language
 from tillbook.llm.mixing import mix_sources
 from tillbook.llm.quality import quality_scores
+from tillbook.llm.repeated_passages import remove_repeated
 from tillbook.llm.secret_scan import BASE_RULES, find_secrets
 from tillbook.llm.token_files import read_token_files, write_token_files
 from tillbook.llm.toxicity import toxicity_scores
+from tillbook.llm.whitening import whiten
 from tillbook.tables import read_table
 
 #: Score from which a text counts as toxic, and as good.
@@ -100,3 +103,25 @@ def document_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, with the distance of every vector from its centroid."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=8, rounds=10)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents after removal of passages of 200 bytes that stand in more than one place."""
+    cut = remove_repeated(read_table(spark, data_dir, "documents"), length=200)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every embedding along the four directions of largest variance, each scaled to variance 1."""
+    return whiten(read_table(spark, data_dir, "embeddings"), components=4)

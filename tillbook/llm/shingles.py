@@ -46,7 +46,7 @@ _VALUES = _byte_values()
 _tables: dict[str, np.ndarray] = {"up": _powers(_BASE, 1), "down": _powers(_BASE, 1)}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_tables["up"]) < n:
         size = max(n, SLICE_BYTES + (SLICE_BYTES >> 2))
         _tables["up"] = _powers(_BASE, size)
@@ -54,7 +54,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _tables["up"], _tables["down"]
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def byte_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The bytes and the offsets of consecutive texts, about SLICE_BYTES at a time."""
     texts = texts.fill_null("").cast(pa.large_string())
     if not len(texts):
@@ -73,7 +73,7 @@ def _word_hashes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """The hash of every word, and the index of each text's first word (one more at the end)."""
     if not len(text):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    up, down = _power_tables(len(text))
+    up, down = power_tables(len(text))
     values = _VALUES[text]
     inside = values != 0
     before = np.empty(len(text), dtype=bool)
@@ -93,7 +93,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     A text with fewer words has one shingle, its whole word sequence; a text without words,
     empty or null, has none.
     """
-    for text, offsets in _slices(texts):
+    for text, offsets in byte_slices(texts):
         hashes, first = _word_hashes(text, offsets)
         mixed = np.zeros(len(hashes), np.uint64)
         for j in range(words):
