@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import accounts, audit, cleaning, marts, model, quality, reporting, rfm, stats, visits
+from tillbook.operators import accounts, audit, baskets, cleaning, marts, model, quality, quarantine, reporting, rfm, stats, visits
 from tillbook.plans import layers, layout, warehouse
 from tillbook.session import new_work_dir
 from tillbook.sources import catalog, csv
@@ -471,6 +471,12 @@ def enforce_mart_grain_job(spark, data_dir):
     return quality.grain_violations(mart, ["order_id"])
 
 
+def raw_rows_quarantine_job(spark, data_dir):
+    """Faulty raw rows of orders, lines and products with their reasons; they and the accepted rows are stored apart."""
+    tables = read_raw_tables(spark, data_dir, quarantine.KEYS)
+    return quarantine.quarantine_raw_rows(spark, tables, _database("quarantine"), new_work_dir(spark, "quarantine"))
+
+
 # ---- report measures and datasets ------------------------------------------------
 
 
@@ -536,6 +542,11 @@ def top_n_ranking_job(spark, data_dir):
     )
 
 
+def products_bought_together_job(spark, data_dir):
+    """The five products bought with each product more often than chance explains."""
+    return baskets.products_bought_together(*_raw(spark, data_dir, "order_items", "products"))
+
+
 def seller_performance_distribution_job(spark, data_dir):
     """Sellers binned by units sold (10 bins)."""
     return reporting.seller_performance_distribution(seller_units_job(spark, data_dir), 10)
