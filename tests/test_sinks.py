@@ -88,7 +88,7 @@ def test_warehouse_build_keeps_and_refresh_switches(spark, scratch, data_root):
     db = "wh_test"
     first = {r["mart"]: r for r in warehouse.build_analytics(spark, clean, db, reset=True, location=f"{scratch}/wh", as_of="2025-08-08").collect()}
     assert first["topline_monthly"]["action"] == "created"
-    assert first["order_facts"]["action"] in ("created", "rejected")
+    assert first["order_facts"]["action"] == "rejected"  # some raw order ids repeat
     again = {r["mart"]: r["action"] for r in warehouse.build_analytics(spark, clean, db, as_of="2025-08-08").collect()}
     assert again["topline_monthly"] == "kept"
 
@@ -156,9 +156,9 @@ def test_refresh_stopped_part_way_leaves_whole_marts_and_reruns_cleanly(spark, s
     newer["shop_orders"] = clean["shop_orders"].where(~F.col("order_id").endswith("3"))
     real = warehouse.mart_queries
 
-    def failing(c, as_of=None):
+    def failing(c, as_of=None, lines=None):
         # Stands in for a job that dies while computing the fourth mart.
-        q = real(c, as_of)
+        q = real(c, as_of, lines)
         q["seller_units"] = q["seller_units"].withColumn("units_sold", F.assert_true(F.lit(False)).cast("bigint"))
         return q
 

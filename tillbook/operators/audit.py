@@ -176,32 +176,26 @@ def audit_summary(
     """
     frames = []
     for name, df in tables.items():
-        d = df
-        cols = d.columns
-        one = d.agg(
+        cols = df.columns
+        counts = df.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.create_map(
-                *[x for c in cols for x in (F.lit(c), F.count_if(missing(F.col(f"`{c}`"), d.schema[c].dataType)))]
-            ).alias("null_counts"),
-            F.array(*[_token_count(d, c, token) for c in cols]).alias("token_counts"),
-            F.array(*[_distinct_expr(d, c) for c in cols]).alias("distinct_counts"),
-        )
+            F.array(*[F.count_if(missing(F.col(f"`{c}`"), df.schema[c].dataType)) for c in cols]).alias("nulls"),
+            F.array(*[_token_count(df, c, token) for c in cols]).alias("tokens"),
+        ).first()
+        # A missing value rules out that all are distinct, so only full columns are worth the distinct count.
+        full = [c for c, nulls in zip(cols, counts["nulls"], strict=True) if nulls == 0]
+        distinct = df.agg(*[_distinct_expr(df, c).alias(f"d{i}") for i, c in enumerate(full)], F.lit(0).alias("one_row"))
         notes = []
-        for i, c in enumerate(cols):
-            notes.append(
-                F.when(
-                    F.col("distinct_counts")[i] == F.col("rows"),
-                    F.lit(f"Column '{c}' has unique values"),
-                )
-            )
-            notes.append(
-                F.when(F.col("token_counts")[i] > 0, F.lit(f"Column '{c}' contains a semicolon"))
-            )
+        for c, tokens in zip(cols, counts["tokens"], strict=True):
+            if c in full:
+                notes.append(F.when(F.col(f"d{full.index(c)}") == counts["rows"], F.lit(f"Column '{c}' has unique values")))
+            if tokens:
+                notes.append(F.lit(f"Column '{c}' contains a semicolon"))
         frames.append(
-            one.select(
+            distinct.select(
                 F.lit(name).alias("table_name"),
-                "rows",
-                "null_counts",
+                F.lit(counts["rows"]).cast("bigint").alias("rows"),
+                F.create_map(*[x for c, n in zip(cols, counts["nulls"], strict=True) for x in (F.lit(c), F.lit(n).cast("bigint"))]).alias("null_counts"),
                 F.concat_ws("; ", *notes).alias("notes"),
             )
         )

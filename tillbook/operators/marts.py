@@ -22,6 +22,15 @@ from tillbook.functions.sql_text import sql_cents, sql_decimal_ratio, sql_month
 from tillbook.operators.model import FACTS_CTE, v_products, v_sellers
 
 
+def line_sums(fact_items: DataFrame) -> DataFrame:
+    """Quantity and estimated revenue per (order_id, product_id), a NULL order id included.
+
+    Every mart built from these sums equals the one built from the lines themselves. Stored once, they
+    spare each mart of a build from reading and joining the lines again.
+    """
+    return fact_items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity"), F.sum("est_revenue").alias("est_revenue"))
+
+
 def _units_per_order(fact_items: DataFrame) -> DataFrame:
     """Units per order id over the known-product lines (NULL ids never join)."""
     return (

@@ -134,6 +134,18 @@ def check_month_count(topline: DataFrame, fact_orders: DataFrame) -> DataFrame:
     )
 
 
+def all_checks(stored: dict[str, DataFrame], orders: DataFrame, items: DataFrame, fact_orders: DataFrame) -> dict[str, DataFrame]:
+    """Every check over clean orders and lines, the order fact and the stored marts, by name."""
+    keyed = [stored[name] for name in ("order_facts", "product_units", "seller_units", "customer_summary")]
+    return {
+        "check_critical_nulls": check_critical_nulls(orders),
+        "check_duplicate_keys": check_duplicate_keys(*keyed),
+        "check_monthly_revenue": check_monthly_revenue(stored["topline_monthly"], fact_orders),
+        "check_product_units": check_product_units(stored["product_units"], items),
+        "check_month_count": check_month_count(stored["topline_monthly"], fact_orders),
+    }
+
+
 def revenue_consistency(orders: DataFrame, items: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Order revenue against line totals x quantity, and whether they agree within ``tolerance``.
 

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import accounts, audit, baskets, cleaning, marts, model, quality, quarantine, reporting, rfm, stats, visits
-from tillbook.plans import layers, layout, warehouse
-from tillbook.session import new_work_dir
+from tillbook.plans import dashboard, layers, layout, warehouse
+from tillbook.session import ensure_checkpoint_dir, new_work_dir, remove_folder
 from tillbook.sources import catalog, csv
 from tillbook.streaming import events as events_stream
 from tillbook.streaming import orders as orders_stream
@@ -122,6 +122,12 @@ def mart_refresh_job(spark, data_dir):
     return warehouse.refresh_marts(spark, clean, db, as_of=AS_OF)
 
 
+def dashboard_build_job(spark, data_dir):
+    """From the raw tables to everything the dashboard reads, in one run."""
+    raw = read_raw_tables(spark, data_dir, dashboard.SOURCES)
+    return dashboard.build_dashboard(spark, raw, _database("dashboard"), AS_OF, new_work_dir(spark, "dashboard"), ANOMALY_THRESHOLD)
+
+
 def _stored_marts(spark, data_dir, names):
     """Build and store the named marts (without a grain gate, so checks can see repeats)."""
     fo, fi, products = _facts(spark, data_dir)
@@ -143,15 +149,7 @@ def quality_check_run_job(spark, data_dir):
     )
     (orders, items) = _raw(spark, data_dir, "shop_orders", "order_items")
     clean_orders = cleaning.clean_table("shop_orders", orders)
-    checks = {
-        "check_critical_nulls": quality.check_critical_nulls(clean_orders),
-        "check_duplicate_keys": quality.check_duplicate_keys(
-            stored["order_facts"], stored["product_units"], stored["seller_units"], stored["customer_summary"]
-        ),
-        "check_monthly_revenue": quality.check_monthly_revenue(stored["topline_monthly"], fo),
-        "check_product_units": quality.check_product_units(stored["product_units"], items),
-        "check_month_count": quality.check_month_count(stored["topline_monthly"], fo),
-    }
+    checks = quality.all_checks(stored, clean_orders, items, fo)
     return quality_run_summary(checks)
 
 
@@ -462,13 +460,16 @@ def revenue_consistency_job(spark, data_dir):
 def enforce_mart_grain_job(spark, data_dir):
     """Publish the order facts mart only if no order id repeats; return the repeated ids."""
     fo, fi, _ = _facts(spark, data_dir)
-    mart, database = marts.order_facts(fo, fi), _database("grain")
+    database, key = _database("grain"), quality.MART_KEYS["order_facts"]
     catalog.ensure_database(spark, database, new_work_dir(spark, "grain"))
-    try:
-        warehouse.store_mart(spark, mart, database, "order_facts")
-    except quality.GrainViolation:
-        pass  # nothing was published; the list below says why
-    return quality.grain_violations(mart, ["order_id"])
+    path, stored = warehouse.write_version(spark, marts.order_facts(fo, fi), warehouse.database_location(spark, database), "order_facts")
+    ensure_checkpoint_dir(spark)
+    repeated = quality.grain_violations(stored, key).checkpoint()
+    if repeated.isEmpty():
+        warehouse.publish(spark, database, "order_facts", path)
+    else:
+        remove_folder(spark, path)
+    return repeated
 
 
 def raw_rows_quarantine_job(spark, data_dir):

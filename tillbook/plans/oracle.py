@@ -10,7 +10,7 @@ jobs in ``tillbook.plans.jobs``. Queries whose result depends on the run
 from __future__ import annotations
 
 from tillbook.operators import accounts, audit, baskets, cleaning, marts, model, quality, quarantine, reporting, rfm, stats, visits
-from tillbook.plans import warehouse
+from tillbook.plans import dashboard, warehouse
 
 
 def reference_sql() -> dict[str, str]:
@@ -54,6 +54,7 @@ def reference_sql() -> dict[str, str]:
         "dim_date": marts.DIM_DATE_SQL,
         "order_anomalies": marts.ORDER_ANOMALIES_SQL,
         "analytics_layer_build": warehouse.ANALYTICS_LAYER_BUILD_SQL,
+        "dashboard_build": dashboard.DASHBOARD_BUILD_SQL,
         "mart_refresh": warehouse.MART_REFRESH_SQL,
         "rfm_scores": rfm.RFM_SCORES_SQL,
         "rfm_segments": rfm.RFM_SEGMENTS_SQL,

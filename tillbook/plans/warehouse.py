@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from tillbook.operators import marts as M
 from tillbook.operators.model import fact_items, fact_orders, v_order_items, v_orders, v_products, v_sellers
 from tillbook.operators.quality import MART_KEYS, grain_violations
 from tillbook.plans.views import define_catalog_views
+from tillbook.session import remove_folder
 from tillbook.sources.catalog import ensure_database, quote
 
 # The stored marts, in build order.
@@ -35,6 +37,9 @@ MART_NAMES = (
     "dim_date",
 )
 
+# Repeated keys that a refusal names.
+REPORTED_KEYS = 3
+
 BUILD_MANIFEST = "mart string, rows bigint, action string"
 REFRESH_MANIFEST = "mart string, rows bigint, outcome string"
 
@@ -57,10 +62,13 @@ def define_views(clean: dict[str, DataFrame], prefix: str = "") -> dict[str, Dat
     return views
 
 
-def mart_queries(clean: dict[str, DataFrame], as_of=None) -> dict[str, DataFrame]:
-    """Each mart's defining query over the clean tables, as lazy DataFrames."""
+def mart_queries(clean: dict[str, DataFrame], as_of=None, lines: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Each mart's defining query over the clean tables, as lazy DataFrames.
+
+    ``lines`` may give the stored sums of the order lines (``marts.line_sums``) to read instead of these.
+    """
     fo = fact_orders(clean["shop_orders"])
-    fi = fact_items(clean["order_items"], clean["products"])
+    fi = fact_items(clean["order_items"], clean["products"]) if lines is None else lines
     products, sellers = clean["products"], clean["sellers"]
     return {
         "topline_monthly": M.topline_monthly(fo, fi),
@@ -107,6 +115,24 @@ def _grain_ok(stored: DataFrame, mart: str) -> bool:
     return grain_violations(stored, MART_KEYS[mart]).limit(1).count() == 0
 
 
+def new_versions(spark: SparkSession, clean: dict[str, DataFrame], root: str, names, as_of=None) -> Iterator[tuple[str, str, DataFrame, int, bool]]:
+    """Write a version of each named mart: (mart, path, stored rows, their number, whether its key is unique).
+
+    The order lines are joined and summed once for all of them. After a version has been handled, it is removed
+    if its key repeats, as nobody may publish it.
+    """
+    fi = fact_items(clean["order_items"], clean["products"])
+    sums, lines = write_version(spark, M.line_sums(fi), root, "line_sums")
+    queries = mart_queries(clean, as_of, lines)
+    for mart in names:
+        path, stored = write_version(spark, queries[mart], root, mart)
+        unique = _grain_ok(stored, mart)
+        yield mart, path, stored, stored.count(), unique
+        if not unique:
+            remove_folder(spark, path)
+    remove_folder(spark, sums)
+
+
 def _laid_out(spark: SparkSession, clean: dict[str, DataFrame], database: str, buckets: int | None):
     """The clean tables, with orders and lines bucketed by order id when ``buckets`` is given."""
     if not buckets:
@@ -150,17 +176,15 @@ def build_analytics(
     else:
         define_views(clean, prefix=f"{database}_")
     manifest = []
-    for mart, query in mart_queries(clean, as_of).items():
-        if table_exists(spark, database, mart):
-            manifest.append((mart, spark.table(f"{quote(database)}.{quote(mart)}").count(), "kept"))
-            continue
-        path, stored = write_version(spark, query, root, mart)
-        rows = stored.count()
-        if _grain_ok(stored, mart):
+    kept = [mart for mart in MART_NAMES if table_exists(spark, database, mart)]
+    for mart in kept:
+        manifest.append((mart, spark.table(f"{quote(database)}.{quote(mart)}").count(), "kept"))
+    new = [mart for mart in MART_NAMES if mart not in kept]
+    for mart, path, _, rows, unique in new_versions(spark, clean, root, new, as_of) if new else ():
+        if unique:
             publish(spark, database, mart, path)
-            manifest.append((mart, rows, "created"))
-        else:
-            manifest.append((mart, rows, "rejected"))
+        manifest.append((mart, rows, "created" if unique else "rejected"))
+    manifest.sort(key=lambda row: MART_NAMES.index(row[0]))
     return spark.createDataFrame(manifest, BUILD_MANIFEST)
 
 
@@ -181,16 +205,11 @@ def refresh_marts(
     ensure_database(spark, database)
     root = database_location(spark, database)
     clean = _laid_out(spark, clean, database, layout_buckets)
-    queries = mart_queries(clean, as_of)
     manifest = []
-    for mart in marts:
-        path, stored = write_version(spark, queries[mart], root, mart)
-        rows = stored.count()
-        if _grain_ok(stored, mart):
+    for mart, path, _, rows, unique in new_versions(spark, clean, root, marts, as_of):
+        if unique:
             publish(spark, database, mart, path)
-            manifest.append((mart, rows, "switched"))
-        else:
-            manifest.append((mart, rows, "rejected"))
+        manifest.append((mart, rows, "switched" if unique else "rejected"))
     return spark.createDataFrame(manifest, REFRESH_MANIFEST)
 
 
@@ -206,7 +225,7 @@ def stored_marts(spark: SparkSession, database: str) -> dict[str, DataFrame]:
 def store_mart(spark: SparkSession, df: DataFrame, database: str, mart: str, keys: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of ``mart``, publish it if its key is unique, and return it.
 
-    Raises ``GrainViolation`` (and publishes nothing) when a key repeats.
+    Raises ``GrainViolation`` with some of the keys when any repeats; then nothing is published or left behind.
     """
     from tillbook.operators.quality import GrainViolation
 
@@ -214,8 +233,9 @@ def store_mart(spark: SparkSession, df: DataFrame, database: str, mart: str, key
     root = database_location(spark, database)
     path, stored = write_version(spark, df, root, mart)
     keys = keys or MART_KEYS[mart]
-    if grain_violations(stored, keys).limit(1).count() > 0:
-        raise GrainViolation(f"{mart}: repeated {keys}")
+    if repeated := grain_violations(stored, keys).limit(REPORTED_KEYS).collect():
+        remove_folder(spark, path)
+        raise GrainViolation(f"{mart}: repeated {keys}, such as {[tuple(r)[:-1] for r in repeated]}")
     publish(spark, database, mart, path)
     return spark.table(f"{quote(database)}.{quote(mart)}")
 
