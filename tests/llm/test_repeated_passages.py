@@ -43,7 +43,7 @@ def made_up(seed, count=120):
     return texts
 
 
-@pytest.mark.parametrize("kinds,shard,length", [(2_000, 1 << 18, 200), (3, 1 << 18, 200), (2_000, 2_000, 50)])
+@pytest.mark.parametrize("kinds,shard,length", [(2_000, 1 << 17, 200), (3, 1 << 17, 200), (2_000, 2_000, 50)])
 def test_removal_equals_plain_count(spark, monkeypatch, kinds, shard, length):
     monkeypatch.setattr(repeated_passages, "KINDS", kinds)
     monkeypatch.setattr(bwt, "SHARD", shard)

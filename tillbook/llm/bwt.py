@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Places of a shard at most; three numbers below it fit one 64-bit value.
-SHARD = 1 << 18
+SHARD = 1 << 17
 
 
 def _dense(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,23 +56,27 @@ def merged(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.nd
     ``common`` is cut at ``rounds``. Within a shard the order stays as it is.
     """
     joined = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    common = np.full(len(joined), rounds)
+    size = len(joined)
+    shard = np.repeat(np.arange(len(transforms), dtype=np.uint8 if len(transforms) < 256 else np.uint32), [len(t) for t in transforms])
+    common = np.full(size, rounds, np.int16)
     common[0] = 0
-    block, low = np.zeros(len(joined), np.int64), np.uint64((1 << 32) - 1)
-    places = np.arange(len(joined), dtype=np.uint64)
+    block, places, low = np.zeros(size, np.int32), np.arange(size, dtype=np.uint64), np.uint64((1 << 32) - 1)
+    before = np.empty(size, np.uint64)
+    parted = np.ones(size, bool)
     for known in range(rounds):
-        before = np.empty(len(joined), np.uint64)
         before[np.argsort(shard, kind="stable")] = joined
-        before = np.sort(before << np.uint64(32) | places)
-        order = (before & low).astype(np.int64)
-        shard, block, symbol = shard[order], block[order], before >> np.uint64(32)
-        parted = np.concatenate(([True], (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])))
+        before <<= np.uint64(32)
+        before |= places
+        before.sort()
+        order = (before & low).view(np.int64)
+        before >>= np.uint64(32)
+        shard, block = shard[order], block[order]
+        parted[1:] = (before[1:] != before[:-1]) | (block[1:] != block[:-1])
         new = parted & (common == rounds)
         if known and not new.any():
             break
         common[new] = known
-        block = np.cumsum(parted)
+        np.cumsum(parted, out=block)
     return shard, common
 
 

@@ -23,7 +23,7 @@ from tillbook.session import ensure_checkpoint_dir
 #: Different segments under one key up to which one task merges them; beyond, their strings are grouped one by one.
 KINDS = 2_000
 #: Bytes of segments that are merged in one go, unless one key has more.
-TASK_BYTES = 1 << 19
+TASK_BYTES = 1 << 18
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,7 +49,7 @@ def _whole_keys(batches: Batches) -> Iterator[pa.Table]:
     for batch in _with_end(batches):
         if batch is not None:
             held.append(batch)
-            if sum(b.nbytes for b in held) < 4 * TASK_BYTES:
+            if sum(b.nbytes for b in held) < 16 * TASK_BYTES:
                 continue
         if not held:
             return
