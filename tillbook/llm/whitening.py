@@ -23,7 +23,11 @@ LARGEST = 1 << 31
 #: Vectors that are stored together in one row.
 ROWS = 1 << 12
 #: Steps of MINRES for one correction at most, and rounds of corrections at most.
-INNER, OUTER = 6, 60
+INNER, OUTER = 4, 60
+#: Directions that are corrected at a time, for each that is wanted.
+WIDER = 4
+#: Distinct vectors that one task multiplies in each pass.
+TASK_ROWS = 1 << 16
 
 Batches = Iterator[pa.RecordBatch]
 Product = Callable[[np.ndarray], np.ndarray]
@@ -72,7 +76,7 @@ def _orthonormal(new: np.ndarray, *others: np.ndarray) -> np.ndarray:
     return kept
 
 
-def leading_eigenvectors(product: Product, size: int, count: int, space: int = 48) -> tuple[np.ndarray, np.ndarray]:
+def leading_eigenvectors(product: Product, size: int, count: int, space: int = 96) -> tuple[np.ndarray, np.ndarray]:
     """(eigenvalues, eigenvectors as columns) of a symmetric positive semidefinite matrix, largest first.
 
     ``product`` multiplies the matrix with the columns of an array. An eigenvector is locked once its residual
@@ -99,9 +103,10 @@ def leading_eigenvectors(product: Product, size: int, count: int, space: int = 4
             basis, images, theta = basis[:, 1:], images[:, 1:], theta[1:]
         if len(values) == count or not basis.shape[1]:
             break
-        wanted = min(count - len(values), basis.shape[1])
+        # A product costs a pass over the data, however many directions it serves, so further ones are corrected too.
+        wanted = min(WIDER * count, basis.shape[1])
         if basis.shape[1] + wanted > space:
-            basis, images, theta = basis[:, : 3 * count], images[:, : 3 * count], theta[: 3 * count]
+            basis, images, theta = (x[..., : WIDER * count] for x in (basis, images, theta))
         near, shift = np.column_stack((locked, basis[:, :wanted])), theta[:wanted]
 
         def projected(t: np.ndarray, near: np.ndarray = near, shift: np.ndarray = shift) -> np.ndarray:
@@ -209,7 +214,8 @@ def whiten(vectors: DataFrame, components: int = 4, scale: int = 256, id_col: st
         return spark.createDataFrame([], columns)
     size = lengths["size"]
     whole = rows.where(F.size("v") == size).select("vec_id", F.expr(f"transform(v, c -> CAST(floor({scale}D * c) AS INT))").alias("x"))
-    blocks = whole.select("x").distinct().mapInArrow(_blocks, "block binary").checkpoint()
+    tasks = -(-lengths["count"] // TASK_ROWS)
+    blocks = whole.select("x").distinct().coalesce(tasks).mapInArrow(_blocks, "block binary").checkpoint()
     *sums, n = map(int, _summed(blocks, size, _counts, "long"))
     mean = np.array([s / n for s in sums])
 
