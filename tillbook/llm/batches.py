@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 #: Spark's limit for the data that a Python worker gets at a time, and ours.
@@ -16,3 +17,8 @@ def bound_batches(spark: SparkSession) -> None:
     """
     if LIMIT not in spark.conf.getAll:
         spark.conf.set(LIMIT, BATCH_BYTES)
+
+
+def return_memory() -> None:
+    """Give memory that Arrow has freed back to the system, as workers live on through later stages."""
+    pa.default_memory_pool().release_unused()

@@ -24,6 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.batches import return_memory
 from tillbook.llm.pieces import KNOWN_LENGTH, PieceEncoder, joined, pieces, ranges, slices
 from tillbook.session import new_work_dir
 
@@ -295,6 +296,8 @@ def bpe_coder(texts: DataFrame, tokenizer_file: str, text_col: str = "text") ->
         for part in slices(column):
             data, starts = coder(part)
             out.append(pa.ListArray.from_arrays(pa.array(starts // 4, pa.int32()), pa.array(np.frombuffer(data, np.int32))))
+            del data, starts
+        return_memory()
         return pa.concat_arrays(out)
 
     @F.arrow_udf("string")

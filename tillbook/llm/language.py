@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from tillbook.llm.batches import return_memory
 from tillbook.session import new_work_dir
 
 #: Characters that a model looks at: the one it predicts and those before it.
@@ -189,6 +190,7 @@ def _predicted(batches: Batches, models, text_at: int, kept: list[int]) -> Batch
         best, share, least, size, rejected = (np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.empty(0, int),) * 5
         arrays = [pa.array(names[best], pa.string()), pa.array(share, pa.float64()), pa.array(least, pa.float64()), pa.array(size, pa.int64()), pa.array(rejected.astype(bool))]
         yield pa.record_batch([*(batch.column(i) for i in kept), *arrays], [*(batch.schema.names[i] for i in kept), *FOUND])
+    return_memory()
 
 
 def _own_costs(batches: Batches, models) -> Batches:

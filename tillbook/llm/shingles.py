@@ -11,7 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+#: Bytes of text that are hashed at a time, unless one text is longer; arrays of eight times this size arise.
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 5
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
