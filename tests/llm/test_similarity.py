@@ -108,3 +108,14 @@ def test_embedding_links_equal_brute_force_and_skip_unusable_vectors(spark):
     assert [got[10_000 + i]["n_links"] for i in range(10)] == [0] * 6 + [1] * 4
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got.values())
     assert len(got) == len(rows)
+
+
+def test_very_long_texts_at_the_threshold_are_linked(spark):
+    """Among a million shingles some agree in half of their hash; the link must not depend on them."""
+    words = [f"w{i}" for i in range(1_000_002)]
+    # 1,000,000 and 900,000 shingles, all of the second in the first: exactly nine tenths; one fewer is below.
+    texts = [(1, " ".join(words)), (2, " ".join(words[:900_002])), (3, " ".join(words[:900_001]))]
+    got = {r.doc_id: r.component_id for r in similar_texts(spark.createDataFrame(texts[:2], "doc_id long, text string"), words=3, percent=90).collect()}
+    assert got == {1: 1, 2: 1}
+    got = {r.doc_id: r.component_id for r in similar_texts(spark.createDataFrame(texts[::2], "doc_id long, text string"), words=3, percent=90).collect()}
+    assert got == {1: 1, 3: 3}

@@ -119,18 +119,15 @@ def _rarest(batches: Batches, words: int, percent: int, frequent) -> Batches:
         yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["node", "rarest"])
 
 
-def _sets(batches: Batches, words: int, wanted) -> Batches:
-    """(node, shingles) of the texts whose id passes the filter.
-
-    Half of each hash is enough to compare two texts: only a pair within one shingle of the threshold
-    could be misjudged, and only if two of its shingles agree in 32 bits.
-    """
+def _sets(batches: Batches, words: int, wanted, whole: bool) -> Batches:
+    """(node, shingles) of the texts whose id passes the filter, as half of each hash or as ``whole`` ones."""
     bits = wanted.value
+    kind, step = (np.int64, 1) if whole else (np.int32, 2)
     for batch in _portions(batches):
         slot = np.mod(batch.column(0).to_numpy(zero_copy_only=False), FILTER_BITS)
         kept = batch.filter(pa.array((bits[slot >> 6] >> (slot & 63)) & 1 == 1))
-        found = [own.view(np.int32)[::2].copy() for own in shingle_sets(kept.column(1), words)]
-        yield pa.record_batch([kept.column(0), pa.array(found, pa.list_(pa.int32()))], ["node", "shingles"])
+        found = [own.view(kind)[::step].copy() for own in shingle_sets(kept.column(1), words)]
+        yield pa.record_batch([kept.column(0), pa.array(found, pa.list_(pa.from_numpy_dtype(kind)))], ["node", "shingles"])
 
 
 def _may_reach(size_a, size_b, cells_a, cells_b, percent: int) -> np.ndarray:
@@ -219,15 +216,26 @@ class _Texts:
         return rarest.join(self.nodes.select("node"), "node", "left_semi").select(F.explode("rarest").alias("region"), "node")
 
     def exact(self, pairs: DataFrame) -> DataFrame:
-        """(a, b, shared, total) of pairs (a, b)."""
+        """(a, b, shared, total) of pairs (a, b), on the right side of every limit.
+
+        Half of each hash tells most pairs apart. Where shingles that agree in it could decide, which takes
+        a pair very near a limit or two very long texts, the whole hashes are compared.
+        """
+        rough = self._compared(pairs, whole=False).checkpoint()
+        limits = [f"abs(100 * shared - {p} * total)" for p in (self.percent, max(0, 2 * self.percent - 100))]
+        near = f"least({', '.join(limits)}) <= 200 * (2 + pow(shared + total, 2) / pow(2, 31))"
+        again = rough.where(near).select("a", "b")
+        return rough if again.isEmpty() else rough.where(f"NOT {near}").unionByName(self._compared(again, whole=True))
+
+    def _compared(self, pairs: DataFrame, whole: bool) -> DataFrame:
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.pmod("node", F.lit(FILTER_BITS)).alias("slot"))
         words = ends.groupBy(F.expr("slot div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits")).toArrow()
         bits = np.zeros(FILTER_BITS // 64 + 1, np.int64)
         bits[words["at"].to_numpy()] = words["bits"].to_numpy()
         wanted = self.spark.sparkContext.broadcast(bits)
-        sets = self.texts.mapInArrow(partial(_sets, words=self.words, wanted=wanted), "node long, shingles array<int>")
+        sets = self.texts.mapInArrow(partial(_sets, words=self.words, wanted=wanted, whole=whole), f"node long, shingles array<{'long' if whole else 'int'}>")
         a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-        shared = pairs.join(a, "a").join(b, "b").select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
+        shared = pairs.join(a, "a").join(b, "b").select("a", "b", F.size(F.array_intersect("set_a", "set_b")).cast("long").alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
         return shared.select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("total"))
 
     def sized(self, regions: DataFrame) -> DataFrame:

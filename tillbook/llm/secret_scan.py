@@ -1,7 +1,7 @@
 """Secrets in texts, found through a trigram index of each batch of documents.
 
-Every rule is a regular expression whose matches must contain certain strings. Their trigrams form
-a Boolean query: all trigrams of one string, for any of the strings. A batch of documents is
+Every rule is a regular expression; its parsed form tells which strings a match must contain. Their trigrams
+form a Boolean query: all trigrams of one string, for any of the strings. A batch of documents is
 indexed by the trigrams that some rule asks for, each with the ascending list of documents that
 hold it; a rule runs only on the documents that its query selects. Rules without such a string run
 on every document.
@@ -10,9 +10,11 @@ on every document.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from re import _constants as C
+from re import _parser
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,10 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. ``needs``: small-letter strings, one of which every match contains whatever its case.
-
-    ``group`` and ``least``: the group whose length counts, and how many characters it has at least.
-    """
+    """A kind of secret. ``group`` and ``least``: the group whose length counts, and how many characters it has at least."""
 
     kind: str
     pattern: str
-    needs: tuple[str, ...] = ()
     group: int = 0
     least: int = 0
 
@@ -44,28 +42,67 @@ BASE_RULES = (
     Rule(
         "assign",
         r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        ("password", "passwd", "secret", "token", "apikey", "api_key"),
         2,
         8,
     ),
-    Rule("access", r"AKIA[A-Z0-9]+", ("akia",), 0, 16),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}"),
 )
 #: Further kinds with a fixed beginning.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", ("private key",)),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", ("eyj",)),
-    Rule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 RULES = BASE_RULES + MORE_RULES
+#: Different strings up to which a part of a pattern is spelt out.
+WORDINGS = 16
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def trigram_query(needs: Sequence[str]) -> list[list[int]]:
-    """The strings' trigrams as numbers: a match has all of one inner list."""
-    data = [n.encode() for n in needs]
-    return [[b[i] << 16 | b[i + 1] << 8 | b[i + 2] for i in range(len(b) - 2)] for b in data if len(b) > 2] if all(len(b) > 2 for b in data) else []
+def _wordings(parsed: Iterable) -> set[str] | None:
+    """All small-letter strings that part of a parsed pattern can match, or None if they are too many."""
+    out = {""}
+    for kind, value in parsed:
+        if kind is C.LITERAL:
+            own = {chr(value).lower()}
+        elif kind is C.IN and all(k is C.LITERAL for k, _ in value):
+            own = {chr(v).lower() for _, v in value}
+        elif kind is C.BRANCH:
+            branches = [_wordings(b) for b in value[1]]
+            own = None if None in branches else set().union(*branches)
+        elif kind is C.SUBPATTERN:
+            own = _wordings(value[-1])
+        elif kind is C.MAX_REPEAT and value[:2] == (0, 1):
+            own = _wordings(value[2])
+            own = own and own | {""}
+        else:
+            own = {""} if kind in (C.ASSERT, C.ASSERT_NOT, C.AT) else None
+        if own is None or len(out) * len(own) > WORDINGS:
+            return None
+        out = {a + b for a in out for b in own}
+    return out
+
+
+def mandatory_strings(pattern: str) -> list[str]:
+    """Small-letter strings of three characters or more, one of which every match of ``pattern`` contains; none if it has no such."""
+    parsed, best, at = list(_parser.parse(pattern)), [], 0
+    while at < len(parsed):
+        to, found = at, None
+        while to < len(parsed) and (more := _wordings(parsed[at : to + 1])) is not None:
+            to, found = to + 1, more if min(map(len, more)) >= min(map(len, found or [""])) else found
+        if found and min(map(len, found)) > max(2, min(map(len, best), default=0)):
+            best = sorted(found)
+        at = max(to, at + 1)
+    return best
+
+
+@lru_cache(maxsize=None)
+def trigram_query(pattern: str) -> list[list[int]]:
+    """The trigrams of a pattern's mandatory strings as numbers: a match has all of one inner list."""
+    data = [n.encode() for n in mandatory_strings(pattern)]
+    return [[b[i] << 16 | b[i + 1] << 8 | b[i + 2] for i in range(len(b) - 2)] for b in data]
 
 
 def _small_letters() -> np.ndarray:
@@ -113,7 +150,7 @@ class TrigramIndex:
 
 
 def _scanned(batches: Batches, rules: tuple[Rule, ...]) -> Batches:
-    queries = [trigram_query(r.needs) for r in rules]
+    queries = [trigram_query(r.pattern) for r in rules]
     trigrams = [t for q in queries for every in q for t in every]
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:

@@ -106,8 +106,9 @@ def _features(text: str, automaton: ahocorasick.Automaton) -> list[float]:
             readers.append(end)
     near = 0
     if hits and readers:
-        at = np.array(readers)
-        near = sum(bool(np.abs(at - h).min() <= NEAR) for h in hits)
+        # Both lists ascend; the first reader not too far before a hit decides.
+        at, ends = np.array([*readers, np.inf]), np.array(hits)
+        near = int((at[np.searchsorted(at, ends - NEAR)] <= ends + NEAR).sum())
     bits = _KINDS[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
     size = max(1, len(bits))
     letter = bits & 8 > 0
