@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import accounts, audit, baskets, cleaning, marts, model, quality, quarantine, reporting, rfm, stats, visits
+from tillbook.operators import accounts, audit, baskets, cleaning, demand, marts, model, quality, quarantine, reporting, retention, rfm, stats, visits
 from tillbook.plans import dashboard, layers, layout, warehouse
 from tillbook.session import ensure_checkpoint_dir, new_work_dir, remove_folder
 from tillbook.sources import catalog, csv
@@ -543,6 +543,16 @@ def top_n_ranking_job(spark, data_dir):
     )
 
 
+def customer_retention_curve_job(spark, data_dir):
+    """How long customers take to order again, allowing for those still away."""
+    return retention.customer_retention_curve(model.fact_orders(*_raw(spark, data_dir, "shop_orders")), AS_OF)
+
+
+def category_demand_shifts_job(spark, data_dir):
+    """When daily sales of each category moved lastingly to another level."""
+    return demand.category_demand_shifts(*_facts(spark, data_dir))
+
+
 def products_bought_together_job(spark, data_dir):
     """The five products bought with each product more often than chance explains."""
     return baskets.products_bought_together(*_raw(spark, data_dir, "order_items", "products"))

@@ -9,7 +9,7 @@ jobs in ``tillbook.plans.jobs``. Queries whose result depends on the run
 
 from __future__ import annotations
 
-from tillbook.operators import accounts, audit, baskets, cleaning, marts, model, quality, quarantine, reporting, rfm, stats, visits
+from tillbook.operators import accounts, audit, baskets, cleaning, marts, model, quality, quarantine, reporting, retention, rfm, stats, visits
 from tillbook.plans import dashboard, warehouse
 
 
@@ -76,6 +76,7 @@ def reference_sql() -> dict[str, str]:
         "duplicate_customer_accounts": accounts.DUPLICATE_CUSTOMER_ACCOUNTS_SQL,
         "raw_rows_quarantine": quarantine.RAW_ROWS_QUARANTINE_SQL,
         "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "customer_retention_curve": retention.CUSTOMER_RETENTION_CURVE_SQL,
         "selected_product": reporting.SELECTED_PRODUCT_SQL,
         "overview_kpis": reporting.OVERVIEW_KPIS_SQL,
         "segment_activity": reporting.SEGMENT_ACTIVITY_SQL,
