@@ -70,8 +70,3 @@ def weekday_sunday_zero(col: Column | str) -> Column:
     """Day of week with Sunday = 0 through Saturday = 6."""
     c = F.col(col) if isinstance(col, str) else col
     return (F.dayofweek(c) - 1).cast("int")
-
-
-def round_half_away(col: Column, scale: int, result_type: str) -> Column:
-    """Round a decimal expression half away from zero and fix its type."""
-    return F.round(col, scale).cast(result_type)

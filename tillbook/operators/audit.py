@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tillbook.functions.columns import as_timestamp, missing
+from tillbook.functions.columns import missing
 from tillbook.functions.sql_text import sql_time
 from tillbook.tables import RAW_COLUMNS
 
@@ -250,11 +250,6 @@ def value_minimums(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     )
 
 
-def parsed_order_date_nulls(orders: DataFrame) -> Column:
-    """Count of order rows whose order time is missing or unparsable."""
-    return F.count_if(as_timestamp(orders, "order_date").isNull())
-
-
 # DuckDB statements over the raw tables that state each profile.
 def _sql_missing(col: str, floating: bool) -> str:
     return f"({col} IS NULL OR isnan({col}))" if floating else f"({col} IS NULL)"

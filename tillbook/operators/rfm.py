@@ -13,16 +13,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.ranking import global_row_number, tile_of_rank
 from tillbook.operators.marts import CUSTOMER_SUMMARY_SQL
 
-# Segment labels, first matching rule wins (see rfm_segments).
-SEGMENT_LABELS = (
-    "Champions",
-    "Loyal",
-    "Big Spenders",
-    "Potential Loyalist",
-    "At Risk",
-    "Regular",
-)
-
 
 def rfm_scores(customer_summary: DataFrame, tiles: int = 5, best_is_high: bool = False) -> DataFrame:
     """Recency, frequency and monetary values with a global tile for each.
