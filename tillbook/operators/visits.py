@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -45,6 +45,15 @@ def events_funnel_monthly(sessions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def order_moment(orders: DataFrame) -> Column:
+    """The latest time that an order's date allows: an order dated without a time may be of any moment of its day."""
+    moment = as_timestamp(orders, "order_date")
+    if isinstance(orders.schema["order_date"].dataType, StringType):
+        whole_day = F.length(F.trim("order_date")) == len("YYYY-MM-DD")
+        moment = F.when(whole_day, moment + F.expr("INTERVAL '0 23:59:59.999999' DAY TO SECOND")).otherwise(moment)
+    return moment
+
+
 def traffic_source_revenue(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Orders and revenue by the traffic source of the buyer's last visit before the order.
 
@@ -56,12 +65,8 @@ def traffic_source_revenue(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     is left is summed per user and day and takes the last visit of an earlier
     day. So even a user with a large share of all orders is spread over days.
     """
-    moment = as_timestamp(orders, "order_date")
-    if isinstance(orders.schema["order_date"].dataType, StringType):
-        whole_day = F.length(F.trim("order_date")) == len("YYYY-MM-DD")
-        moment = F.when(whole_day, moment + F.expr("INTERVAL '0 23:59:59.999999' DAY TO SECOND")).otherwise(moment)
     amount = F.coalesce(money("total_amount"), F.lit(0).cast(MONEY))
-    bought = orders.select(F.col("user_id").cast("bigint").alias("user_id"), moment.alias("moment"), amount.alias("amount"), F.lit(1).alias("orders"))
+    bought = orders.select(F.col("user_id").cast("bigint").alias("user_id"), order_moment(orders).alias("moment"), amount.alias("amount"), F.lit(1).alias("orders"))
     datable = F.col("user_id").isNotNull() & F.col("moment").isNotNull()
 
     visits = sessions.select(

@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import accounts, audit, baskets, cleaning, demand, marts, model, quality, quarantine, reporting, retention, rfm, stats, visits
+from tillbook.operators import accounts, allocation, attribution, audit, baskets, cleaning, demand, marts, model, quality, quarantine, reporting, retention, rfm, stats, visits
 from tillbook.plans import dashboard, layers, layout, warehouse
 from tillbook.session import ensure_checkpoint_dir, new_work_dir, remove_folder
 from tillbook.sources import catalog, csv
@@ -511,6 +511,16 @@ def traffic_source_revenue_job(spark, data_dir):
     return visits.traffic_source_revenue(*_raw(spark, data_dir, "shop_orders", "web_sessions"))
 
 
+def traffic_source_attribution_job(spark, data_dir):
+    """Order revenue credited to all traffic sources on the way to it, by the orders that would be lost without each."""
+    return attribution.traffic_source_attribution(*_raw(spark, data_dir, "shop_orders", "web_sessions"))
+
+
+def allocated_product_revenue_job(spark, data_dir):
+    """What customers paid, divided among the products in their orders."""
+    return allocation.allocated_product_revenue(*_raw(spark, data_dir, "shop_orders", "order_items", "products"))
+
+
 def duplicate_customer_accounts_job(spark, data_dir):
     """Accounts that share an email address, with their combined orders and spend."""
     users, orders = _raw(spark, data_dir, "users", "shop_orders")

@@ -9,7 +9,7 @@ jobs in ``tillbook.plans.jobs``. Queries whose result depends on the run
 
 from __future__ import annotations
 
-from tillbook.operators import accounts, audit, baskets, cleaning, marts, model, quality, quarantine, reporting, retention, rfm, stats, visits
+from tillbook.operators import accounts, allocation, audit, baskets, cleaning, marts, model, quality, quarantine, reporting, retention, rfm, stats, visits
 from tillbook.plans import dashboard, warehouse
 
 
@@ -73,6 +73,7 @@ def reference_sql() -> dict[str, str]:
         "segment_revenue_trend": reporting.SEGMENT_REVENUE_TREND_SQL,
         "events_funnel_monthly": visits.EVENTS_FUNNEL_MONTHLY_SQL,
         "traffic_source_revenue": visits.TRAFFIC_SOURCE_REVENUE_SQL,
+        "allocated_product_revenue": allocation.ALLOCATED_PRODUCT_REVENUE_SQL,
         "duplicate_customer_accounts": accounts.DUPLICATE_CUSTOMER_ACCOUNTS_SQL,
         "raw_rows_quarantine": quarantine.RAW_ROWS_QUARANTINE_SQL,
         "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
