@@ -22,6 +22,7 @@ from tillbook.operators import accounts, allocation, attribution, audit, baskets
 from tillbook.plans import dashboard, layers, layout, warehouse
 from tillbook.session import ensure_checkpoint_dir, new_work_dir, remove_folder
 from tillbook.sources import catalog, csv
+from tillbook.streaming import clicks
 from tillbook.streaming import events as events_stream
 from tillbook.streaming import orders as orders_stream
 from tillbook.streaming.sources import parquet_stream, table_files
@@ -219,6 +220,24 @@ def orders_stream_critical_nulls_job(spark, data_dir):
     return orders_stream.critical_nulls_table(spark, f"{work}/table")
 
 
+def _click_streams(spark, data_dir):
+    return [parquet_stream(spark, table_files(data_dir, n), read_table(spark, data_dir, n).schema) for n in ("web_sessions", "web_events")]
+
+
+def visits_with_events_live_job(spark, data_dir):
+    """Stream visits and clicks and join them as they arrive."""
+    work = new_work_dir(spark, "visits-stream")
+    clicks.start_events_with_visits(*_click_streams(spark, data_dir), f"{work}/table", f"{work}/progress").awaitTermination()
+    return clicks.events_with_visits(spark, f"{work}/table")
+
+
+def abandoned_carts_live_job(spark, data_dir):
+    """Stream visits and clicks into the list of abandoned carts, as it is once all visits are over."""
+    work = new_work_dir(spark, "carts-stream")
+    clicks.start_carts(*_click_streams(spark, data_dir), f"{work}/table", f"{work}/progress").awaitTermination()
+    return clicks.abandoned_carts(spark.read.parquet(f"{work}/table"))
+
+
 # ---- audit and cleaning ----------------------------------------------------------
 
 

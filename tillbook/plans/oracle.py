@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from tillbook.operators import accounts, allocation, audit, baskets, cleaning, marts, model, quality, quarantine, reporting, retention, rfm, stats, visits
 from tillbook.plans import dashboard, warehouse
+from tillbook.streaming import clicks
 
 
 def reference_sql() -> dict[str, str]:
@@ -38,6 +39,8 @@ def reference_sql() -> dict[str, str]:
         "clean_layer_build": cleaning.CLEAN_LAYER_BUILD_SQL,
         "table_layout_rewrite": cleaning.TABLE_LAYOUT_REWRITE_SQL,
         "events_stream_clean": cleaning.FILL_EVENT_KEYS_SQL,
+        "visits_with_events_live": clicks.VISITS_WITH_EVENTS_SQL,
+        "abandoned_carts_live": clicks.ABANDONED_CARTS_SQL,
         "v_orders": model.V_ORDERS_SQL,
         "v_order_items": model.V_ORDER_ITEMS_SQL,
         "v_products": model.V_PRODUCTS_SQL,

@@ -38,7 +38,9 @@ def critical_null_updates(orders_stream: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_writer(sink_dir: str):
+def batch_writer(sink_dir: str):
+    """A sink that stores each batch in a partition of its own, which the same batch overwrites if it is repeated."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -58,7 +60,7 @@ def start_snapshots(
     writer = (
         aggregate.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_snapshot_writer(sink_dir))
+        .foreachBatch(batch_writer(sink_dir))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
