@@ -72,8 +72,8 @@ def source_steps(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     return steps.unionByName(paid).groupBy("kind", "known", "from", "to", "bought").agg(F.sum("times").alias("times"), F.sum("amount").alias("amount"))
 
 
-def removal_effects(steps: pd.DataFrame) -> pd.DataFrame:
-    """One row per source with the share of orders lost without it; ``steps`` are those of kind 'step'.
+def removal_effects(steps: pd.DataFrame) -> dict[str | None, float]:
+    """For every source the share of orders lost without it; ``steps`` are those of kind 'step'.
 
     The chance of an order from each source solves a linear system with one unknown per source.
     """
@@ -101,20 +101,19 @@ def removal_effects(steps: pd.DataFrame) -> pd.DataFrame:
         return float(start[keep] @ reach)
 
     whole = chance()
-    effects = [1 - chance(i) / whole if whole > 0 else 0.0 for i in range(n)]
-    return pd.DataFrame({"traffic_source": pd.Series(sources, dtype=object), "effect": effects})
+    return {source: 1 - chance(i) / whole if whole > 0 else 0.0 for i, source in enumerate(sources)}
 
 
 def _credit(counted: pd.DataFrame) -> pd.DataFrame:
     paid = counted[counted["kind"] == "order"]
     revenue = {known: float(sum(paid.loc[paid["known"] == known, "amount"])) for known in (True, False)}
     steps = counted[counted["kind"] == "step"]
-    rows = removal_effects(steps) if len(steps) else pd.DataFrame({"traffic_source": [], "effect": []}, dtype=object)
-    total = rows["effect"].sum()
-    rows = rows.assign(has_visit=True, revenue=revenue[True] * rows["effect"] / total if total else 0.0)
+    effects = removal_effects(steps) if len(steps) else {}
+    total = sum(effects.values())
+    rows = [(True, source, effect, revenue[True] * effect / total if total else 0.0) for source, effect in effects.items()]
     if not paid["known"].all():
-        rows.loc[len(rows)] = {"has_visit": False, "traffic_source": None, "effect": None, "revenue": revenue[False]}
-    return rows[["has_visit", "traffic_source", "effect", "revenue"]]
+        rows.append((False, None, None, revenue[False]))
+    return pd.DataFrame(rows, columns=["has_visit", "traffic_source", "effect", "revenue"])
 
 
 def traffic_source_attribution(orders: DataFrame, sessions: DataFrame) -> DataFrame:
