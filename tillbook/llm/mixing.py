@@ -4,7 +4,8 @@ Every document starts with the same chance within its source. A flight moves the
 the null space of the balancing equations: each step changes the chances of three documents so that
 the expected words and the expected number of documents of their source stay as they are, until one
 chance reaches 0 or 1. At most two documents per block stay undecided; they fly again together, block
-by block, until one block per source is left, whose last two land by a coin with their own chance.
+by block, until one block per source is left. Its last few documents land together on the combination
+whose words come nearest to the target.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ WEIGHTS = (5, 2, 1)
 REPEATS = 3
 #: Documents that one flight decides together.
 BLOCK = 5_000
+#: Documents of a source that land together.
+LANDING = 14
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,15 +65,25 @@ def fly(sizes: Sequence[float], chances: Sequence[float], seed: int) -> list[flo
     return chances
 
 
+def nearest_combination(sizes: Sequence[float], wanted: float) -> list[float]:
+    """0 or 1 for each of a few sizes, so that the sum of those with 1 is as near to ``wanted`` as it can be."""
+    sums = np.zeros(1)
+    for size in sizes:
+        sums = np.concatenate([sums, sums + size])
+    best = int(np.abs(sums - wanted).argmin())
+    return [float(best >> i & 1) for i in range(len(sizes))]
+
+
 def land(sizes: Sequence[float], chances: Sequence[float], seed: int) -> list[float]:
     """Decide every document of one source; ``sizes`` fall.
 
     The longest documents, with half of the words, fly first, and a coin decides the two that they leave.
     What this adds or takes in words is made good by the chances of the others, which then go the same
-    way, so that only the shortest documents leave a difference.
+    way. The last few land on the combination that comes nearest to what is still owed, so even a source of
+    a few long documents comes as near to its target as they allow.
     """
     chances, left, owed = list(chances), [i for i, c in enumerate(chances) if 0 < c < 1], 0.0
-    while left:
+    while len(left) > LANDING:
         ahead = list(accumulate(sizes[i] for i in left))
         cut = 1 + bisect_left(ahead, ahead[-1] / 2)
         now, left = left[:cut], left[cut:]
@@ -87,6 +101,9 @@ def land(sizes: Sequence[float], chances: Sequence[float], seed: int) -> list[fl
             if not words:
                 break
         left = [i for i in left if 0 < chances[i] < 1]
+    last = [sizes[i] for i in left]
+    for i, taken in zip(left, nearest_combination(last, owed + sum(sizes[i] * chances[i] for i in left)), strict=True):
+        chances[i] = taken
     return chances
 
 
