@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tillbook.llm.components import connected_components
-from tillbook.llm.embedding_links import link_embeddings
+from tillbook.llm.embedding_links import NEAREST, _list_keys, _units, link_embeddings
 from tillbook.llm.jaccard_join import one_of_each, similar_texts
 
 
@@ -110,6 +110,32 @@ def test_embedding_links_equal_brute_force_and_skip_unusable_vectors(spark):
     assert len(got) == len(rows)
 
 
+def test_equal_vectors_count_as_links_and_repeated_rows_do_not(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(60, 8)).astype(np.float32)
+    near = base[0] * np.float32(1.5) + np.float32(0.001)
+    rows = [(i, base[i].tolist(), i) for i in range(60)] + [(100 + i, base[0].tolist(), 0) for i in range(2500)] + [(5000, near.tolist(), 0), (5000, near.tolist(), 0)]
+    found = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>, component_id long")).collect()
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found}
+    assert len(found) == len(rows)
+    assert {got[i] for i in (0, 5000, *range(100, 2600))} == {(2501, 0)}
+
+
+def test_links_of_an_empty_table(spark):
+    assert link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("count", [32, 4096])
+def test_pairs_at_the_threshold_share_a_list(count):
+    """Nine of ten pairs are found even at the lowest cosine that links and with the most reference points."""
+    rng = np.random.default_rng(2)
+    points, a, other = (_units(rng.normal(size=(n, 64))) for n in (count, 2000, 2000))
+    aside = _units(other - (other * a).sum(axis=1)[:, None] * a)
+    b = 0.95 * a + (1 - 0.95**2) ** 0.5 * aside
+    keys = [_list_keys(np.argsort(-(v @ points.T), axis=1)[:, :NEAREST]) for v in (a, b)]
+    assert (keys[0][:, :, None] == keys[1][:, None, :]).any(axis=(1, 2)).mean() >= 0.9
+
+
 def test_very_long_texts_at_the_threshold_are_linked(spark):
     """Among a million shingles some agree in half of their hash; the link must not depend on them."""
     words = [f"w{i}" for i in range(1_000_002)]
