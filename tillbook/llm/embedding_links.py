@@ -111,6 +111,8 @@ def _linked(batches: Batches, cosine: float, dtype: str) -> Batches:
                     links += np.bincount(x, weights=copies[y], minlength=len(ids)).astype(np.int64)
                 edges.append((i, j))
         i, j = (np.concatenate(x) for x in zip(*edges, strict=True))
+        if not len(i):
+            continue
         while True:
             lowest = label.copy()
             np.minimum.at(lowest, i, label[j])
