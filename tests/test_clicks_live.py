@@ -40,6 +40,16 @@ def test_clicks_meet_their_visit_whichever_comes_first(spark, scratch):
         assert arrive([("s1", 1, "mobile", None)], [first]) == everything
 
 
+def test_visits_and_clicks_are_kept_in_tables_and_not_in_the_memory_of_tasks(spark, scratch):
+    land(spark, f"{scratch}/visits", [("s1", 1, "mobile", None)], VISITS)
+    land(spark, f"{scratch}/events", [("e1", "s1", "search", at(1), None), ("e2", None, "search", at(1), None)], EVENTS)
+    query = clicks.start_events_with_visits(*streams(spark, scratch), f"{scratch}/out", f"{scratch}/progress")
+    query.awaitTermination()
+    assert [p.stateOperators for p in query.recentProgress] == [[]] * len(query.recentProgress)
+    assert [r.event_id for r in clicks.events_with_visits(spark, f"{scratch}/out").collect()] == ["e1"]
+    assert [r.event_id for r in clicks.events_without_visit(spark, f"{scratch}/out").collect()] == ["e2"]
+
+
 def test_late_events_correct_the_list_of_carts(spark, scratch):
     def arrive(visits, events, now=None):
         land(spark, f"{scratch}/visits", visits, VISITS)

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.session import remove_folder
 from tillbook.streaming.orders import batch_writer
@@ -27,36 +28,54 @@ def _run(stream: DataFrame, write, checkpoint_dir: str, available_now: bool) ->
 def start_events_with_visits(sessions_stream: DataFrame, events_stream: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append each click with its visit to ``joined`` under ``sink_dir`` once both are there; keep the others in ``waiting``.
 
-    Either may come first, and however late the other is, they still meet: Spark keeps both sides in its
-    checkpointed state without a time limit, so that state grows with the distinct visits and clicks. Use the
-    RocksDB state store for it, which holds it on disk. Repeated rows count once.
+    Either may come first, and however late the other is, they still meet: the visits that have arrived are kept
+    in ``visits``, and each batch joins its clicks and the waiting ones with them. Repeated rows count once. What
+    has arrived lies in these tables alone, so no task holds it in memory; a small batch reads the stored ids
+    without shuffling them.
 
-    A batch writes folders named after itself: what it joined, and all clicks that wait after it. A batch
-    that runs again after a stop overwrites its own folders and reads those of the batch before, so nothing
-    is lost or repeated.
+    A batch writes folders named after itself: new visits, what it joined, and all clicks that wait after it. A
+    batch that runs again after a stop overwrites its own folders and reads those of the batches before, so
+    nothing is lost or repeated.
     """
-    clicks = events_stream.select(EVENT_COLUMNS).dropDuplicates(["event_id"])
-    visits = sessions_stream.select("session_id", *VISIT_COLUMNS).dropDuplicates(["session_id"])
-    joined = clicks.join(visits, "session_id").select(F.lit(True).alias("joined"), *EVENT_COLUMNS, *VISIT_COLUMNS)
-    arrived = clicks.select(F.lit(False).alias("joined"), *EVENT_COLUMNS, *(F.lit(None).cast(visits.schema[c].dataType).alias(c) for c in VISIT_COLUMNS))
+    clicks = events_stream.select(F.lit(True).alias("is_click"), *EVENT_COLUMNS)
+    visits = sessions_stream.select(F.lit(False).alias("is_click"), "session_id", *VISIT_COLUMNS)
     written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        met = batch.where("joined").drop("joined")
-        met.write.mode("overwrite").parquet(f"{sink_dir}/joined/batch_id={batch_id}")
-        waiting = batch.where("NOT joined").select(EVENT_COLUMNS)
+        clicks = batch.where("is_click").select(EVENT_COLUMNS).dropDuplicates(["event_id"])
+        visits = batch.where("NOT is_click").select("session_id", *VISIT_COLUMNS).dropDuplicates(["session_id"])
         if batch_id:
-            waiting = waiting.unionByName(spark.read.parquet(_waiting(sink_dir, batch_id - 1)))
-        waiting.join(met.select("event_id"), "event_id", "left_anti").select(EVENT_COLUMNS).write.mode("overwrite").parquet(_waiting(sink_dir, batch_id))
-        batch.unpersist()
+            waiting = spark.read.schema(clicks.schema).parquet(_waiting(sink_dir, batch_id - 1))
+            before = _stored(spark, f"{sink_dir}/joined", clicks.schema).where(F.col("batch_id") < batch_id)
+            clicks = _unseen(clicks, "event_id", before.select("event_id").unionByName(waiting.select("event_id"))).unionByName(waiting)
+            visits = _unseen(visits, "session_id", _stored(spark, f"{sink_dir}/visits", visits.schema).where(F.col("batch_id") < batch_id))
+        visits.write.mode("overwrite").parquet(f"{sink_dir}/visits/batch_id={batch_id}")
+        arrived = _stored(spark, f"{sink_dir}/visits", visits.schema).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        if batch_id:
+            arrived = arrived.join(clicks.select("session_id"), "session_id", "left_semi")
+        met = clicks.join(arrived.withColumn("met", F.lit(True)), "session_id", "left").persist()
+        met.where("met").select(*EVENT_COLUMNS, *VISIT_COLUMNS).write.mode("overwrite").parquet(f"{sink_dir}/joined/batch_id={batch_id}")
+        met.where("met IS NULL").select(EVENT_COLUMNS).write.mode("overwrite").parquet(_waiting(sink_dir, batch_id))
+        met.unpersist()
         # A batch that is repeated needs the one before; readers may still be at that one too.
         written.append(batch_id)
         if len(written) > 3:
             remove_folder(spark, _waiting(sink_dir, written.pop(0)))
 
-    return _run(joined.unionByName(arrived), write, checkpoint_dir, available_now)
+    return _run(clicks.unionByName(visits, allowMissingColumns=True), write, checkpoint_dir, available_now)
+
+
+def _stored(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that batches have stored in ``folder``, with the ``batch_id`` of each."""
+    return spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(folder)
+
+
+def _unseen(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """The rows whose key is not in ``stored``, NULL included. Only keys that are in both meet the rows again."""
+    keys, known = rows.select(F.col(key).alias("new")), stored.select(F.col(key).alias("known"))
+    repeated = known.join(keys, F.col("known").eqNullSafe(F.col("new")), "left_semi")
+    return rows.join(repeated, F.col(key).eqNullSafe(F.col("known")), "left_anti")
 
 
 def _waiting(sink_dir: str, batch_id: int) -> str:
