@@ -66,3 +66,12 @@ def test_month_filter_prunes_layout_partitions(spark, data_root, scratch):
     plan = _plan(march)
     assert "PartitionFilters: [isnotnull(order_month" in plan
     assert march.count() == orders.where(F.trunc(F.col("order_date").cast("date"), "month") == F.lit("2025-03-01").cast("date")).count()
+
+
+def test_distinct_values_are_counted_column_by_column(spark):
+    from tillbook.operators.audit import unique_columns
+
+    found = unique_columns({"t": spark.createDataFrame([(1, "a"), (2, "a")], "id int, name string")})
+    # Several columns in one aggregate would copy every row for each and hold all their values together.
+    assert "Expand" not in _plan(found)
+    assert sorted((r.column_name, r.distinct_values, r.is_unique) for r in found.collect()) == [("id", 2, True), ("name", 1, False)]

@@ -108,21 +108,17 @@ def unique_columns(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
         d = df
-        row = d.agg(F.count(F.lit(1)).alias("__rows"), *[_distinct_expr(d, c).alias(c) for c in d.columns])
-        counts = row.select(
-            "__rows",
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("distinct_values")) for c in d.columns])
-            ).alias("e"),
-        )
-        frames.append(
-            counts.select(
-                F.lit(name).alias("table_name"),
-                "e.column_name",
-                "e.distinct_values",
-                (F.col("e.distinct_values") == F.col("__rows")).alias("is_unique"),
+        # One column at a time: a task then holds the distinct values of one column, not of all together.
+        for c in d.columns:
+            counts = d.agg(F.count(F.lit(1)).alias("rows"), _distinct_expr(d, c).alias("distinct_values"))
+            frames.append(
+                counts.select(
+                    F.lit(name).alias("table_name"),
+                    F.lit(c).alias("column_name"),
+                    "distinct_values",
+                    (F.col("distinct_values") == F.col("rows")).alias("is_unique"),
+                )
             )
-        )
     return _union(frames)
 
 
