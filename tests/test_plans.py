@@ -75,3 +75,12 @@ def test_distinct_values_are_counted_column_by_column(spark):
     # Several columns in one aggregate would copy every row for each and hold all their values together.
     assert "Expand" not in _plan(found)
     assert sorted((r.column_name, r.distinct_values, r.is_unique) for r in found.collect()) == [("id", 2, True), ("name", 1, False)]
+
+
+def test_paths_to_orders_are_followed_once(spark):
+    from tillbook.operators.attribution import source_steps
+
+    orders = spark.createDataFrame([], "user_id bigint, order_date string, total_amount double")
+    sessions = spark.createDataFrame([], "session_id string, user_id bigint, session_start timestamp_ntz, traffic_source string")
+    plan = source_steps(orders, sessions)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("unix_date") == 2  # once for visits, once for orders

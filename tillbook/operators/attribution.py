@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import MONEY, money
 from tillbook.operators.visits import order_moment
+from tillbook.session import shuffle_partitions
 
 RESULT = "has_visit boolean, traffic_source string, effect double, revenue double"
 
@@ -28,12 +29,14 @@ def source_steps(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     amount = F.coalesce(money("total_amount"), F.lit(0).cast(MONEY)).alias("amount")
     bought = orders.select(buyer, order_moment(orders).alias("moment"), amount, F.lit(1).cast("long").alias("orders"))
     datable = F.col("user_id").isNotNull() & F.col("moment").isNotNull()
-    once = sessions.groupBy("session_id").agg(F.min(F.struct("user_id", "session_start", "traffic_source")).alias("v"))
+    # Fixed numbers of partitions: adaptive execution would merge them into few large ones, whose sorts take much memory.
+    width = shuffle_partitions(orders.sparkSession)
+    once = sessions.repartition(width, "session_id").groupBy("session_id").agg(F.min(F.struct("user_id", "session_start", "traffic_source")).alias("v"))
     visits = once.select(F.col("v.user_id").cast("bigint").alias("user_id"), F.col("v.session_start").cast("timestamp_ntz").alias("moment"), "session_id", F.col("v.traffic_source").alias("source"))
 
     both = visits.where(datable).withColumn("orders", F.lit(0).cast("long")).unionByName(bought.where(datable), allowMissingColumns=True)
     is_visit = F.col("session_id").isNotNull()
-    both = both.withColumn("day", F.unix_date(F.col("moment").cast("date"))).withColumn("is_visit", is_visit)
+    both = both.withColumn("day", F.unix_date(F.col("moment").cast("date"))).withColumn("is_visit", is_visit).repartition(width, "user_id", "day")
     day = Window.partitionBy("user_id", "day")
     ahead = F.sum("orders").over(day.orderBy(F.desc("moment")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
     visit = F.struct("moment", "session_id", "source", "ahead")
@@ -52,7 +55,7 @@ def source_steps(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     days = user.orderBy("day")
     later = F.coalesce(F.sum("orders").over(days.rangeBetween(1, Window.unboundedFollowing)), F.lit(0))
     linked = (
-        per_day.withColumn("later", later)
+        per_day.repartition(width, "user_id").withColumn("later", later)
         .withColumn("earlier", F.max("visit").over(days.rangeBetween(Window.unboundedPreceding, -1)))
         .withColumn("ordered", F.max("ordered").over(user))
     )
@@ -62,14 +65,18 @@ def source_steps(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     # The first visit after a user's last order opens a path of its own.
     follows = has_from & (bought_after | ~F.coalesce(from_bought, F.lit(False)))
     came_from = F.when(F.col("known"), F.col("from")).otherwise(F.col("earlier.source"))
-    steps = linked.where("is_visit").select(
-        F.lit("step").alias("kind"), follows.alias("known"), F.when(follows, came_from).alias("from"), F.col("source").alias("to"), bought_after.alias("bought"),
-        F.when(bought_after, F.col("ahead") + F.col("rows") * F.col("later")).otherwise(F.col("rows")).alias("times"), F.lit(0).cast(MONEY).alias("amount"),
+    times = F.when(bought_after, F.col("ahead") + F.col("rows") * F.col("later")).otherwise(F.col("rows"))
+    is_visit, nothing, none_paid = F.col("is_visit"), F.lit(None).cast("string"), F.lit(0).cast(MONEY)
+    # Visits and orders are told apart row by row, so the windows above run once for both.
+    found = linked.select(
+        F.when(is_visit, "step").otherwise("order").alias("kind"), F.when(is_visit, follows).otherwise(has_from).alias("known"),
+        F.when(is_visit & follows, came_from).alias("from"), F.when(is_visit, F.col("source")).alias("to"), (~is_visit | bought_after).alias("bought"),
+        F.when(is_visit, times).otherwise(F.col("orders")).alias("times"), F.when(is_visit, none_paid).otherwise(F.col("amount")).alias("amount"),
     )
-    nothing = F.lit(None).cast("string")
-    found = linked.where("NOT is_visit").select(has_from.alias("known"), "orders", "amount").unionByName(bought.where(~datable).select(F.lit(False).alias("known"), "orders", "amount"))
-    paid = found.select(F.lit("order").alias("kind"), "known", nothing.alias("from"), nothing.alias("to"), F.lit(True).alias("bought"), F.col("orders").alias("times"), "amount")
-    return steps.unionByName(paid).groupBy("kind", "known", "from", "to", "bought").agg(F.sum("times").alias("times"), F.sum("amount").alias("amount"))
+    others = bought.where(~datable).select(
+        F.lit("order").alias("kind"), F.lit(False).alias("known"), nothing.alias("from"), nothing.alias("to"), F.lit(True).alias("bought"), F.col("orders").alias("times"), "amount"
+    )
+    return found.unionByName(others).groupBy("kind", "known", "from", "to", "bought").agg(F.sum("times").alias("times"), F.sum("amount").alias("amount"))
 
 
 def removal_effects(steps: pd.DataFrame) -> dict[str | None, float]:
