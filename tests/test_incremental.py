@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_table
 from tillbook.plans import incremental, warehouse
@@ -75,3 +76,17 @@ def test_stopped_refresh_is_finished_without_counting_twice(spark, tables, scrat
     assert all(half[m] == (want if m in switched else before)[m] for m in warehouse.MART_NAMES)
     reports = [Counter(incremental.refresh_with_load(spark, "loads_stopped", "second", *loads[1], products, sellers).collect()) for _ in range(2)]
     assert stored(spark, "loads_stopped") == want and reports[0] == reports[1]
+
+
+def test_first_load_is_worked_out_once(spark, tables, scratch):
+    products, sellers, loads = tables
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def seen(order_id):
+        worked_out.add(1)
+        return order_id
+
+    orders, items = loads[0]
+    clean = {"shop_orders": orders.withColumn("order_id", F.udf(seen, "string")("order_id")), "order_items": items, "products": products, "sellers": sellers}
+    incremental.first_load(spark, clean, "loads_once", "2025-08-08", location=scratch)
+    assert worked_out.value == len(LOADS[0][0])

@@ -105,10 +105,14 @@ def _recorded(spark: SparkSession, database: str) -> list:
     return spark.table(f"{quote(database)}.{LOADS}").orderBy("number").collect()
 
 
-def _record(spark: SparkSession, database: str, number: int, load: str, as_of, orders: DataFrame, items: DataFrame, bases: dict[str, str]) -> None:
-    """Store the rows of a load and then, in one step, that it exists."""
+def _store_rows(spark: SparkSession, database: str, orders: DataFrame, items: DataFrame) -> list[str]:
+    """Store the orders and lines of a load and return their folders."""
     root = database_location(spark, database)
-    paths = [write_version(spark, rows, root, f"load_{name}")[0] for name, rows in (("orders", orders), ("items", items))]
+    return [write_version(spark, rows, root, f"load_{name}")[0] for name, rows in (("orders", orders), ("items", items))]
+
+
+def _record(spark: SparkSession, database: str, number: int, load: str, as_of, paths: list[str], bases: dict[str, str]) -> None:
+    """Store, in one step, that a load exists whose rows lie in ``paths``."""
     row = spark.createDataFrame([(number, load, as_of, *paths, bases)], "number int, load string, as_of string, orders string, items string, bases map<string, string>")
     row.coalesce(1).write.mode("append").format("parquet").saveAsTable(f"{quote(database)}.{LOADS}")
 
@@ -126,9 +130,14 @@ def first_load(spark: SparkSession, clean: dict[str, DataFrame], database: str,
     """
     ensure_database(spark, database, location)
     root = database_location(spark, database)
-    for mart, query in mart_queries(clean, as_of).items():
+    paths = _store_rows(spark, database, clean["shop_orders"], clean["order_items"])
+    # Every mart reads the stored rows, so that whatever the load is made from is worked out once.
+    stored = clean | {name: spark.read.parquet(path) for name, path in zip(("shop_orders", "order_items"), paths, strict=True)}
+    sums, lines = write_version(spark, M.line_sums(fact_items(stored["order_items"], clean["products"])), root, "line_sums")
+    for mart, query in mart_queries(stored, as_of, lines).items():
         publish(spark, database, mart, write_version(spark, query, root, mart)[0])
-    _record(spark, database, 0, load, as_of, clean["shop_orders"], clean["order_items"], {})
+    remove_folder(spark, sums)
+    _record(spark, database, 0, load, as_of, paths, {})
 
 
 def refresh_with_load(
@@ -148,7 +157,7 @@ def refresh_with_load(
         raise ValueError(f"load {load} was followed by others")
     if load != known[-1]["load"]:
         bases = {mart: _version(spark, database, mart) for mart in MART_NAMES}
-        _record(spark, database, known[-1]["number"] + 1, load, known[0]["as_of"], orders, items, bases)
+        _record(spark, database, known[-1]["number"] + 1, load, known[0]["as_of"], _store_rows(spark, database, orders, items), bases)
         known = _recorded(spark, database)
     newest, root = known[-1], database_location(spark, database)
     if not newest["bases"]:
@@ -157,6 +166,9 @@ def refresh_with_load(
     whole = {name: reduce(DataFrame.unionByName, parts) for name, parts in rows.items()}
     facts = _Load(whole["orders"], whole["items"], rows["orders"][-1], rows["items"][-1], products, sellers, newest["as_of"])
     facts.earlier_orders = fact_orders(reduce(DataFrame.unionByName, rows["orders"][:-1]))
+    # What several marts need is worked out and stored once.
+    sums, facts.items = write_version(spark, M.line_sums(facts.items), root, "line_sums")
+    ids, facts.order_ids = write_version(spark, facts.order_ids, root, "order_ids")
     report = []
     for mart in MART_NAMES:
         change: Change = getattr(facts, mart)(spark.read.parquet(newest["bases"][mart]))
@@ -166,4 +178,6 @@ def refresh_with_load(
         remove_folder(spark, changes)
         publish_mart(spark, database, mart, path)
         report.append((mart, stored.count(), added, removed))
+    for folder in (sums, ids):
+        remove_folder(spark, folder)
     return spark.createDataFrame(report, "mart string, rows bigint, added bigint, removed bigint")
