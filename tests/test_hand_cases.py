@@ -348,3 +348,21 @@ def test_customer_summary_null_groups_and_dates(spark):
     assert rows[4]["orders_count"] == 2 and rows[4]["recency_days"] == 1
     activity = reporting.segment_activity(rfm.rfm_segments(rfm.rfm_scores(marts.customer_summary(fo, "2025-08-08"))))
     assert sum(r["customers"] for r in activity.collect()) == 3
+
+
+def test_customers_who_share_an_order_id_count_once_per_seller(spark):
+    """Order ids, customers and products are made up for the test."""
+    day = dt.datetime(2024, 5, 1)
+    fo = spark.createDataFrame(
+        [("a", 1, day), ("a", 2, day), ("a", 2, day), ("a", None, day), ("b", 2, day), ("c", None, day), (None, 9, day)],
+        "order_id string, user_id bigint, order_date timestamp_ntz",
+    )
+    fi = spark.createDataFrame(
+        [("a", 1, 1), ("a", 2, 2), ("b", 1, 5), ("c", 3, 7), ("none", 1, 9), (None, 1, 9)], "order_id string, product_id bigint, quantity int"
+    )
+    products = spark.createDataFrame(
+        [(1, "P", "C", 1.0, 10), (2, "Q", "C", 1.0, 10), (3, "R", "C", 1.0, 11)], "product_id bigint, product_name string, category string, price double, seller_id bigint"
+    )
+    sellers = spark.createDataFrame([(10, "S", None), (11, "T", None)], "seller_id bigint, seller_name string, location string")
+    got = {r["seller_id"]: (r["units_sold"], r["orders"], r["customers"]) for r in marts.seller_units(fo, fi, products, sellers).collect()}
+    assert got == {10: (4 * 3 + 5, 2, 2), 11: (7, 1, 0)}

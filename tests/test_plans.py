@@ -84,3 +84,14 @@ def test_paths_to_orders_are_followed_once(spark):
     sessions = spark.createDataFrame([], "session_id string, user_id bigint, session_start timestamp_ntz, traffic_source string")
     plan = source_steps(orders, sessions)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("unix_date") == 2  # once for visits, once for orders
+
+
+def test_marts_of_a_build_read_joins_made_once(spark, data_root, scratch):
+    from tillbook.plans import warehouse
+    from tillbook.tables import read_raw_tables
+
+    clean = read_raw_tables(spark, f"{data_root}/sf0.001")
+    queries = warehouse.mart_queries(clean, "2025-08-08", warehouse.store_joined(spark, clean, scratch))
+    for mart in ("topline_monthly", "order_facts", "product_units", "seller_units"):
+        assert not [f for f in queries[mart].inputFiles() if "order_items" in f], mart
+        assert _plan(queries[mart]).count("Exchange hashpartitioning(order_id") <= (2 if mart == "seller_units" else 0), mart

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import month_start
 from tillbook.operators import marts as M
 from tillbook.operators.model import fact_items, fact_orders
-from tillbook.plans.warehouse import MART_NAMES, database_location, mart_queries, publish, write_version
+from tillbook.plans.warehouse import MART_NAMES, database_location, mart_queries, publish, store_joined, write_version
 from tillbook.session import remove_folder
 from tillbook.sources.catalog import ensure_database, quote
 
@@ -133,10 +133,11 @@ def first_load(spark: SparkSession, clean: dict[str, DataFrame], database: str,
     paths = _store_rows(spark, database, clean["shop_orders"], clean["order_items"])
     # Every mart reads the stored rows, so that whatever the load is made from is worked out once.
     stored = clean | {name: spark.read.parquet(path) for name, path in zip(("shop_orders", "order_items"), paths, strict=True)}
-    sums, lines = write_version(spark, M.line_sums(fact_items(stored["order_items"], clean["products"])), root, "line_sums")
-    for mart, query in mart_queries(stored, as_of, lines).items():
+    joined = store_joined(spark, stored, root)
+    for mart, query in mart_queries(stored, as_of, joined).items():
         publish(spark, database, mart, write_version(spark, query, root, mart)[0])
-    remove_folder(spark, sums)
+    for folder in joined.folders:
+        remove_folder(spark, folder)
     _record(spark, database, 0, load, as_of, paths, {})
 
 
